@@ -37,6 +37,26 @@ def is_positive_sale(min_quantity: int = 0, min_unit_price: float = 0) -> Column
     return (F.col("quantity") > F.lit(min_quantity)) & (F.col("unit_price") > F.lit(min_unit_price))
 
 
+def source_prefilter(loaded: DataFrame, keep_undescribed: bool = False) -> DataFrame:
+    """Predicates on the loaded columns implied by the cleaning rules.
+
+    Conformance wraps customer_id and unit_price in NaN handling, which hides
+    them from Parquet filter pushdown.  These plain comparisons are implied by
+    the rules (a NULL customer stays NULL; a price at or below 0 stays at or
+    below 0 after rounding), so applying them before conformance drops only
+    rows the profile drops anyway, and lets the reader skip them by row-group
+    statistics.
+    """
+    cond = (
+        F.col("customer_id").isNotNull()
+        & (F.col("quantity") > F.lit(0))
+        & (F.col("unit_price") > F.lit(0.0))
+    )
+    if not keep_undescribed:
+        cond = cond & has_description()
+    return loaded.filter(cond)
+
+
 def drop_anonymous(raw: DataFrame) -> DataFrame:
     return raw.filter(has_customer())
 

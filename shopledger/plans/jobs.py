@@ -27,11 +27,15 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_lines(raw_lines(spark, data_dir))
+    """Clean lines (full profile); the implied predicates reach the scan."""
+    loaded = cleaning.source_prefilter(tables.read_invoice_lines(spark, data_dir))
+    return cleaning.clean_lines(conform.conform_invoice_lines(loaded))
 
 
 def light(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_lines_light(raw_lines(spark, data_dir))
+    """Light-profile lines; the implied predicates reach the scan."""
+    loaded = cleaning.source_prefilter(tables.read_invoice_lines(spark, data_dir), keep_undescribed=True)
+    return cleaning.clean_lines_light(conform.conform_invoice_lines(loaded))
 
 
 # --- sources ---------------------------------------------------------------
