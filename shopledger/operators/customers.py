@@ -37,9 +37,11 @@ CUSTOMER_STATS_COLUMNS = (
 )
 
 
-def _customer_rows(lines: DataFrame, with_countries: bool = False) -> DataFrame:
+def customer_rows(lines: DataFrame, with_countries: bool = False) -> DataFrame:
     """One row per customer with the exact spend ``_spent`` (decimal) and
-    every per-customer measure the analyses below need."""
+    every per-customer measure the analyses below need.  Orders of magnitude
+    smaller than the lines, so a run can store it once and derive segments,
+    classes and their summaries from it."""
     spent = F.sum(amount_dec())
     n = F.count(F.lit(1))
     aggs = [
@@ -84,15 +86,18 @@ def customer_type_label(
 def customer_stats(lines: DataFrame) -> DataFrame:
     """Lifetime value per customer.  An 'order' is a line with an invoice
     number; avg_order_value is the mean line amount."""
-    return _customer_rows(lines).select(*CUSTOMER_STATS_COLUMNS)
+    return customer_rows(lines).select(*CUSTOMER_STATS_COLUMNS)
 
 
 def customer_segments(lines: DataFrame, high: float = HIGH_VALUE, medium: float = MEDIUM_VALUE) -> DataFrame:
     """customer_stats plus the value segment by exact spend."""
-    return (
-        _customer_rows(lines)
-        .withColumn("segment", segment_label(F.col("_spent"), high, medium))
-        .select(*CUSTOMER_STATS_COLUMNS, "segment")
+    return segments_from_rows(customer_rows(lines), high, medium)
+
+
+def segments_from_rows(rows: DataFrame, high: float = HIGH_VALUE, medium: float = MEDIUM_VALUE) -> DataFrame:
+    """customer_segments from :func:`customer_rows`."""
+    return rows.withColumn("segment", segment_label(F.col("_spent"), high, medium)).select(
+        *CUSTOMER_STATS_COLUMNS, "segment"
     )
 
 
@@ -128,7 +133,13 @@ def customer_retention(
     """Purchase-frequency class per customer.  purchase_count counts lines
     with an invoice number (lines, not invoices); the lifespan counts
     calendar dates between the first and last purchase."""
-    rows = _customer_rows(lines)
+    return retention_from_rows(customer_rows(lines), occasional_max, regular_max)
+
+
+def retention_from_rows(
+    rows: DataFrame, occasional_max: int = OCCASIONAL_MAX, regular_max: int = REGULAR_MAX
+) -> DataFrame:
+    """customer_retention from :func:`customer_rows`."""
     return rows.select(
         "customer_id",
         "purchase_count",
@@ -161,7 +172,7 @@ def customer_profile(
 ) -> DataFrame:
     """Segment, frequency class, spend, lines, lifespan and number of
     countries per customer, from the same single aggregation (no join)."""
-    rows = _customer_rows(lines, with_countries=True)
+    rows = customer_rows(lines, with_countries=True)
     return rows.select(
         "customer_id",
         "total_spent",
@@ -179,7 +190,7 @@ def customer_profile(
 
 def segment_retention_matrix(lines: DataFrame, high: float = HIGH_VALUE, medium: float = MEDIUM_VALUE) -> DataFrame:
     """Customers and spend per (segment, customer_type) cell that has any."""
-    rows = _customer_rows(lines)
+    rows = customer_rows(lines)
     return (
         rows.select(
             segment_label(F.col("_spent"), high, medium).alias("segment"),
@@ -193,7 +204,7 @@ def segment_retention_matrix(lines: DataFrame, high: float = HIGH_VALUE, medium:
 
 def high_value_share(lines: DataFrame, high: float = HIGH_VALUE) -> DataFrame:
     """Percentage of customers labelled 'High Value'; 0 without customers."""
-    rows = _customer_rows(lines)
+    rows = customer_rows(lines)
     return rows.agg(
         F.coalesce(
             F.try_divide(F.lit(100.0) * F.count_if(F.col("_spent") >= F.lit(high)), F.count(F.lit(1))),
@@ -267,7 +278,7 @@ def top_customers(lines: DataFrame, n: int = 20) -> DataFrame:
 
 def top_spenders(lines: DataFrame, n: int = 10) -> DataFrame:
     """Top spend per customer across all countries."""
-    rows = _customer_rows(lines)
+    rows = customer_rows(lines)
     order = [F.col("_spent").desc(), F.col("customer_id").asc_nulls_last()]
     return top_n(rows, n, order).select(
         "rank", "customer_id", "total_spent", "order_count", "unique_products", "avg_order_value"

@@ -16,7 +16,9 @@ from shopledger.operators.cleaning import AMOUNT_SQL, LINES_CTE_SQL
 from shopledger.operators.ranking import top_n
 
 
-def _product_rows(lines: DataFrame) -> DataFrame:
+def product_rows(lines: DataFrame) -> DataFrame:
+    """One row per (stock_code, description) with the exact revenue
+    ``_revenue`` (decimal), units and lines; the input of the rankings."""
     return lines.groupBy("stock_code", "description").agg(
         F.sum(amount_dec()).alias("_revenue"),
         F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
@@ -26,7 +28,7 @@ def _product_rows(lines: DataFrame) -> DataFrame:
 
 def product_sales(lines: DataFrame) -> DataFrame:
     """Revenue, units and lines per (stock_code, description)."""
-    return _product_rows(lines).select(
+    return product_rows(lines).select(
         "stock_code",
         "description",
         F.col("_revenue").cast("double").alias("total_revenue"),
@@ -36,23 +38,35 @@ def product_sales(lines: DataFrame) -> DataFrame:
 
 
 _PRODUCT_COLUMNS = ("rank", "stock_code", "description", "total_revenue", "total_quantity", "order_count")
+
+
 def _keys_asc():
     return [F.col("stock_code").asc_nulls_last(), F.col("description").asc_nulls_last()]
 
 
 def top_products_by_revenue(lines: DataFrame, n: int = 20) -> DataFrame:
-    ranked = top_n(_product_rows(lines), n, [F.col("_revenue").desc(), *_keys_asc()])
-    return ranked.withColumn("total_revenue", F.col("_revenue").cast("double")).select(*_PRODUCT_COLUMNS)
+    return rank_by_revenue(product_rows(lines), n)
 
 
 def top_products_by_quantity(lines: DataFrame, n: int = 20) -> DataFrame:
-    ranked = top_n(_product_rows(lines), n, [F.col("total_quantity").desc(), *_keys_asc()])
+    return rank_by_quantity(product_rows(lines), n)
+
+
+def rank_by_revenue(rows: DataFrame, n: int = 20) -> DataFrame:
+    """Top ``n`` of :func:`product_rows` by exact revenue."""
+    ranked = top_n(rows, n, [F.col("_revenue").desc(), *_keys_asc()])
+    return ranked.withColumn("total_revenue", F.col("_revenue").cast("double")).select(*_PRODUCT_COLUMNS)
+
+
+def rank_by_quantity(rows: DataFrame, n: int = 20) -> DataFrame:
+    """Top ``n`` of :func:`product_rows` by units."""
+    ranked = top_n(rows, n, [F.col("total_quantity").desc(), *_keys_asc()])
     return ranked.withColumn("total_revenue", F.col("_revenue").cast("double")).select(*_PRODUCT_COLUMNS)
 
 
 def top_products_revenue(lines: DataFrame, n: int = 3) -> DataFrame:
     """Combined revenue of the top ``n`` products; 0 when there are none."""
-    ranked = top_n(_product_rows(lines), n, [F.col("_revenue").desc(), *_keys_asc()])
+    ranked = top_n(product_rows(lines), n, [F.col("_revenue").desc(), *_keys_asc()])
     return ranked.agg(F.coalesce(F.sum("_revenue").cast("double"), F.lit(0.0)).alias("total_revenue"))
 
 

@@ -9,6 +9,8 @@ before formatting, so text and numbers agree.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopledger.operators.ranking import top_n
+
 
 def _money(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
@@ -84,8 +86,13 @@ def report_lines(results: dict[str, DataFrame], top: int = 10, name_width: int =
             ).alias("text"),
         )
         sections.append(_section(3, "CUSTOMER SEGMENTS", body, [F.col("segment")]))
-    if "top_countries" in results:
-        c = results["top_countries"].filter(F.col("rank") <= top)
+    countries = results.get("top_countries")
+    if countries is None and "country_analysis" in results:
+        countries = top_n(
+            results["country_analysis"], top, [F.col("total_revenue").desc(), F.col("country").asc_nulls_last()]
+        )
+    if countries is not None:
+        c = countries.filter(F.col("rank") <= top)
         body = c.select(
             "rank",
             F.format_string(

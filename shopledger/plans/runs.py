@@ -48,14 +48,26 @@ LIGHT_RESULTS = (
 )
 
 
-def run_all(lines: DataFrame) -> dict[str, DataFrame]:
-    """The fourteen main results over clean lines, as lazy DataFrames."""
-    segments = customers.customer_segments(lines)
-    retention = customers.customer_retention(lines)
+def run_all(
+    lines: DataFrame, customer_rows: DataFrame | None = None, product_rows: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The fourteen main results over clean lines, as lazy DataFrames.
+
+    ``customer_rows`` and ``product_rows`` (from
+    :func:`shopledger.operators.customers.customer_rows` and
+    :func:`shopledger.operators.products.product_rows`) may be passed in
+    already stored, so the four customer results and the two product
+    rankings read one small table each instead of aggregating the lines
+    again.
+    """
+    cust = customer_rows if customer_rows is not None else customers.customer_rows(lines)
+    prod = product_rows if product_rows is not None else products.product_rows(lines)
+    segments = customers.segments_from_rows(cust)
+    retention = customers.retention_from_rows(cust)
     return {
         "kpis": profiling.kpis(lines),
-        "top_products_by_quantity": products.top_products_by_quantity(lines),
-        "top_products_by_revenue": products.top_products_by_revenue(lines),
+        "top_products_by_quantity": products.rank_by_quantity(prod),
+        "top_products_by_revenue": products.rank_by_revenue(prod),
         "customer_segments": segments,
         "segment_summary": customers.segment_summary(segments),
         "top_customers": customers.top_customers(lines),
@@ -126,11 +138,21 @@ def full_analysis_run(raw: DataFrame, work_dir: str) -> DataFrame:
     """Load or build the clean table, compute the fourteen results, export
     them as JSON Lines, write the text report.  Returns one row per result
     with its row count, read back from the export."""
+    spark = raw.sparkSession
     lines = load_or_build(raw, f"{work_dir}/clean_lines")
     _store_report(profiling.dataset_summary(lines), f"{work_dir}/reports/dataset_summary", "dataset summary")
-    results = run_all(lines)
+    stage = f"{work_dir}/stage"
+    storage.run_concurrently(
+        [
+            lambda: storage.write_table(customers.customer_rows(lines), f"{stage}/customers"),
+            lambda: storage.write_table(products.product_rows(lines), f"{stage}/products"),
+        ]
+    )
+    results = run_all(
+        lines, spark.read.parquet(f"{stage}/customers"), spark.read.parquet(f"{stage}/products")
+    )
     exported = storage.export_json(results, f"{work_dir}/export")
-    write_report(results, f"{work_dir}/reports/report_text")
+    write_report(storage.read_exported(results, f"{work_dir}/export"), f"{work_dir}/reports/report_text")
     return exported.select("result_name", F.col("records").alias("row_count"))
 
 
@@ -144,15 +166,15 @@ def simple_analysis_run(raw: DataFrame, work_dir: str) -> DataFrame:
         f"{work_dir}/reports/light_profile",
         "light profile",
     )
-    counts = []
-    for name, df in run_light(raw).items():
-        path = f"{work_dir}/dashboard/{name}"
-        storage.write_table(df, path)
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("result_name"), "row_count"
-            )
+    results = run_light(raw)
+    paths = {name: f"{work_dir}/dashboard/{name}" for name in results}
+    storage.run_concurrently([lambda n=n, d=d: storage.write_table(d, paths[n]) for n, d in results.items()])
+    counts = [
+        spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("result_name"), "row_count"
         )
+        for name in results
+    ]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -13,6 +13,7 @@ import hashlib
 import logging
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,37 +95,80 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def export_json(results: dict[str, DataFrame], folder: str) -> DataFrame:
+def run_concurrently(actions, max_workers: int = 4) -> list:
+    """Run independent Spark actions (zero-argument callables) from a few
+    driver threads so their jobs overlap; results in input order.  Each job
+    still runs on the executors; the threads only submit and wait."""
+    actions = list(actions)
+    if len(actions) <= 1 or max_workers <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        return list(pool.map(lambda a: a(), actions))
+
+
+def _json_shape(name: str, df: DataFrame) -> DataFrame:
+    if name == "kpis" and "start_date" in df.columns:
+        rest = [c for c in df.columns if c not in ("start_date", "end_date")]
+        return df.select(
+            *rest,
+            F.struct(F.col("start_date").alias("start"), F.col("end_date").alias("end")).alias("date_range"),
+        )
+    return df
+
+
+def write_json(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with JSON Lines: NULLs kept, timestamps as text."""
+    (
+        df.write.mode("overwrite")
+        .option("ignoreNullFields", "false")
+        .option("timestampNTZFormat", JSON_TIMESTAMP_FORMAT)
+        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        .json(path)
+    )
+
+
+def read_json(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a dataset written by :func:`write_json` with its own schema."""
+    return (
+        spark.read.schema(schema)
+        .option("timestampNTZFormat", JSON_TIMESTAMP_FORMAT)
+        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        .json(path)
+    )
+
+
+def export_json(results: dict[str, DataFrame], folder: str, max_workers: int = 4) -> DataFrame:
     """Write each named result as a JSON Lines dataset ``<folder>/<name>``,
     replacing earlier exports.  NULL fields are written as null and
     timestamps as 'yyyy-MM-dd HH:mm:ss' text.  ``kpis`` nests its dates
-    under ``date_range`` as ``start`` and ``end``.
+    under ``date_range`` as ``start`` and ``end``.  The writes are
+    independent jobs and are submitted concurrently.
 
     Returns one row per result with ``records``, counted by reading back the
     written lines.
     """
     spark = next(iter(results.values())).sparkSession
-    counts = []
-    for name, df in results.items():
-        out = df
-        if name == "kpis" and "start_date" in df.columns:
-            rest = [c for c in df.columns if c not in ("start_date", "end_date")]
-            out = df.select(
-                *rest,
-                F.struct(F.col("start_date").alias("start"), F.col("end_date").alias("end")).alias("date_range"),
-            )
-        path = f"{folder.rstrip('/')}/{name}"
-        (
-            out.write.mode("overwrite")
-            .option("ignoreNullFields", "false")
-            .option("timestampNTZFormat", JSON_TIMESTAMP_FORMAT)
-            .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-            .json(path)
-        )
-        counts.append(
-            spark.read.text(path).agg(F.count(F.lit(1)).alias("records")).select(F.lit(name).alias("result_name"), "records")
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in results}
+    run_concurrently(
+        [lambda n=n, d=d: write_json(_json_shape(n, d), paths[n]) for n, d in results.items()], max_workers
+    )
+    counts = [
+        spark.read.text(paths[name]).agg(F.count(F.lit(1)).alias("records")).select(
+            F.lit(name).alias("result_name"), "records"
         )
+        for name in results
+    ]
     combined = counts[0]
     for c in counts[1:]:
         combined = combined.unionByName(c)
     return combined
+
+
+def read_exported(results: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """The exported results read back with their written schemas, so later
+    steps (the text report) reuse them instead of recomputing."""
+    spark = next(iter(results.values())).sparkSession
+    return {
+        name: read_json(spark, f"{folder.rstrip('/')}/{name}", _json_shape(name, df).schema)
+        for name, df in results.items()
+    }
