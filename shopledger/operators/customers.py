@@ -219,15 +219,16 @@ def spend_histogram(light: DataFrame, bins: int = 50) -> DataFrame:
     Bounds lo and hi are the smallest and largest spend (widened by 0.5 each
     way when equal); a customer falls in floor((spend - lo) / w), the maximum
     in the last bin.  Bin numbers are computed in integer ten-thousandths so
-    the comparison is exact.  lo and hi enter as scalar subqueries (one-row
-    aggregates), and bins come from a ``range`` left-joined to the counts,
-    which hold at most ``bins`` rows.
+    the comparison is exact.  lo and hi enter as one scalar subquery (a
+    one-row aggregate, computed once and reused), and bins come from a
+    ``range`` left-joined to the counts, which hold at most ``bins`` rows.
     """
     spend = light.groupBy("customer_id").agg(F.sum(amount_dec()).alias("spend"))
     units = (F.col("spend") * F.lit(10000)).cast("bigint")
     spend_units = spend.select(units.alias("u"))
-    lo_u = spend_units.select(F.min("u")).scalar()
-    hi_u = spend_units.select(F.max("u")).scalar()
+    bounds = spend_units.select(F.struct(F.min("u").alias("lo"), F.max("u").alias("hi"))).scalar()
+    lo_u = bounds.getField("lo")
+    hi_u = bounds.getField("hi")
     same = lo_u == hi_u
     lo = F.when(same, lo_u - F.lit(5000)).otherwise(lo_u)
     hi = F.when(same, hi_u + F.lit(5000)).otherwise(hi_u)
