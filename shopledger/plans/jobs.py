@@ -4,7 +4,9 @@
 ``export_rows.parquet``, ``workbook_files.parquet``).  Jobs that store
 tables (clean table, exports, quarantines, streaming state) write them under
 the shared folder named by ``spark.checkpoint.dir``, in a sub-folder keyed
-by ``data_dir`` (see :func:`shopledger.sources.storage.store_path`).
+by the library version, the source table and its size and modification
+time (see :func:`shopledger.sources.storage.store_path`), so a changed table
+or library never reuses an old stored copy or streaming checkpoint.
 
 Analyses re-derive the clean lines from the raw table on every run: the
 cleaning is a narrow filter-and-project that fuses into the Parquet scan, and
@@ -21,6 +23,10 @@ from shopledger.sources import conform, storage, tables, workbooks
 from shopledger.streaming import jobs as streaming
 
 
+def _table(data_dir: str, name: str) -> str:
+    return tables.table_path(data_dir, name)
+
+
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed raw invoice lines."""
     return conform.conform_invoice_lines(tables.read_invoice_lines(spark, data_dir))
@@ -49,8 +55,8 @@ def conform_export_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the text export; write the quarantine and the typed raw table;
     return the typed rows read back."""
     typed, quarantine = conform.conform_export_rows(tables.read_export_rows(spark, data_dir))
-    typed_path = storage.store_path(spark, data_dir, "export_raw_lines")
-    storage.write_table(quarantine, storage.store_path(spark, data_dir, "export_quarantine"))
+    typed_path = storage.store_path(spark, _table(data_dir, tables.EXPORT_ROWS), "export_raw_lines")
+    storage.write_table(quarantine, storage.store_path(spark, _table(data_dir, tables.EXPORT_ROWS), "export_quarantine"))
     storage.write_table(typed, typed_path)
     return spark.read.parquet(typed_path)
 
@@ -64,14 +70,14 @@ def ingest_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     the lines to the raw lines table and the unreadable files to the error
     table; return this run's lines."""
     decoded = workbooks.decode_workbook_files(tables.read_workbook_files(spark, data_dir))
-    staged_path = storage.store_path(spark, data_dir, "workbook_decoded")
+    staged_path = storage.store_path(spark, _table(data_dir, tables.WORKBOOK_FILES), "workbook_decoded")
     storage.write_table(decoded, staged_path)
     staged = spark.read.parquet(staged_path)
     workbooks.workbook_errors(staged).write.mode("append").parquet(
-        storage.store_path(spark, data_dir, "workbook_errors")
+        storage.store_path(spark, _table(data_dir, tables.WORKBOOK_FILES), "workbook_errors")
     )
     workbooks.workbook_lines(staged).write.mode("append").parquet(
-        storage.store_path(spark, data_dir, "workbook_raw_lines")
+        storage.store_path(spark, _table(data_dir, tables.WORKBOOK_FILES), "workbook_raw_lines")
     )
     return workbooks.workbook_lines(staged)
 
@@ -84,7 +90,7 @@ def validate_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_path(spark: SparkSession, data_dir: str) -> str:
-    return storage.store_path(spark, data_dir, "clean_lines")
+    return storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "clean_lines")
 
 
 def clean_and_store_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,17 +102,17 @@ def load_or_build_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_analysis_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = storage.store_path(spark, data_dir, "full_run")
+    work = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "full_run")
     return runs.full_analysis_run(raw_lines(spark, data_dir), work)
 
 
 def simple_analysis_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = storage.store_path(spark, data_dir, "light_run")
+    work = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "light_run")
     return runs.simple_analysis_run(raw_lines(spark, data_dir), work)
 
 
 def export_results_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = storage.store_path(spark, data_dir, "full_run")
+    work = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "full_run")
     lines = runs.load_or_build(raw_lines(spark, data_dir), f"{work}/clean_lines")
     return storage.export_json(runs.run_all(lines), f"{work}/export")
 
@@ -350,25 +356,25 @@ def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = storage.store_path(spark, data_dir, "stream/clean_lines")
+    table = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/clean_lines")
     streaming.stream_clean_lines(_line_stream(spark, data_dir), table, f"{table}_checkpoint")
     return streaming.read_streamed_clean_lines(spark, table)
 
 
 def stream_hourly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = storage.store_path(spark, data_dir, "stream/hourly_revenue")
+    table = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/hourly_revenue")
     streaming.stream_hourly_revenue(_line_stream(spark, data_dir), table, f"{table}_checkpoint")
     return streaming.read_hourly_revenue(spark, table)
 
 
 def stream_customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = storage.store_path(spark, data_dir, "stream/customer_segments")
+    table = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/customer_segments")
     streaming.stream_customer_segments(_line_stream(spark, data_dir), table, f"{table}_checkpoint")
     return streaming.read_customer_segments(spark, table)
 
 
 def stream_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = storage.store_path(spark, data_dir, "stream/kpis")
+    table = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/kpis")
     streaming.stream_kpis(_line_stream(spark, data_dir), table, f"{table}_checkpoint")
     return streaming.read_kpis(spark, table)
 
@@ -376,6 +382,6 @@ def stream_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, glob = _stream_source(spark, data_dir, tables.WORKBOOK_FILES)
     listing = streaming.read_workbook_listing_stream(spark, folder, glob)
-    base = storage.store_path(spark, data_dir, "stream/workbooks")
+    base = storage.store_path(spark, _table(data_dir, tables.WORKBOOK_FILES), "stream/workbooks")
     streaming.stream_ingest_workbooks(listing, f"{base}/raw_lines", f"{base}/errors", f"{base}/checkpoint")
     return streaming.read_ingested_workbook_lines(spark, f"{base}/raw_lines")

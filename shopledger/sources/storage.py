@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopledger import __version__
 from shopledger.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -48,16 +49,31 @@ def storage_root(spark: SparkSession) -> str:
     return root
 
 
-def dataset_key(source: str) -> str:
-    """A stable folder name for the tables derived from one source path."""
+def dataset_key(source: str, fingerprint: str = "") -> str:
+    """A stable folder name for the tables derived from one source."""
     base = os.path.basename(source.rstrip("/")) or "data"
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
+    digest = hashlib.sha1(f"{source}|{fingerprint}".encode("utf-8")).hexdigest()[:12]
     return f"{base}-{digest}"
 
 
+def source_fingerprint(spark: SparkSession, source: str) -> str:
+    """Bytes, file count and modification time of the source table (one
+    content-summary call, no listing loop on the driver), so tables and
+    streaming checkpoints built from one version of the data are not reused
+    for another."""
+    p, fs = _hadoop_path(spark, source)
+    if not fs.exists(p):
+        return "missing"
+    summary = fs.getContentSummary(p)
+    modified = fs.getFileStatus(p).getModificationTime()
+    return f"{summary.getLength()}-{summary.getFileCount()}-{modified}"
+
+
 def store_path(spark: SparkSession, source: str, name: str) -> str:
-    """``<storage root>/shopledger/<source key>/<name>``."""
-    return f"{storage_root(spark)}/shopledger/{dataset_key(source)}/{name}"
+    """``<storage root>/shopledger/<library version>/<source key>/<name>``,
+    where ``source`` is the input table the stored data derives from."""
+    key = dataset_key(source, source_fingerprint(spark, source))
+    return f"{storage_root(spark)}/shopledger/v{__version__}/{key}/{name}"
 
 
 def _hadoop_path(spark: SparkSession, path: str):

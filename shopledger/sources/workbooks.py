@@ -357,6 +357,11 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 if content is None:
                     raise WorkbookError("no content")
                 wb = Workbook(content)
+                # A first pass reads the whole sheet, so a file damaged part
+                # way through yields no lines at all, only its error record;
+                # memory stays at one row, whatever the file size.
+                for _ in wb.rows():
+                    pass
                 chunk: list[tuple] = []
                 for values in wb.rows():
                     chunk.append(convert_row(values, wb.date1904))
