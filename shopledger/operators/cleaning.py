@@ -17,9 +17,9 @@ whole-stage-codegen stage; the predicates reach the Parquet reader.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.functions.calendar import calendar_parts
+from shopledger.functions.calendar import calendar_parts, year_month
 from shopledger.functions.money import amount_dec
-from shopledger.functions.text import title_case
+from shopledger.functions.text import CATEGORY_PATTERN, category, title_case
 from shopledger.schema import CLEAN_COLUMNS, LIGHT_COLUMNS
 from shopledger.sources.conform import CONFORMED_INVOICE_LINES_SQL
 
@@ -78,6 +78,22 @@ def with_calendar_parts(df: DataFrame) -> DataFrame:
     return df.withColumns(calendar_parts("invoice_ts"))
 
 
+def with_day_name(df: DataFrame) -> DataFrame:
+    """Full English weekday name, Sunday to Saturday; NULL without a time."""
+    return df.withColumn("day_name", F.date_format(F.col("invoice_ts"), "EEEE"))
+
+
+def with_category(lines: DataFrame, pattern: str = CATEGORY_PATTERN) -> DataFrame:
+    """Adds the category (leading capitals of the stock code) and drops
+    lines that have none (codes starting with a digit or lower case)."""
+    return lines.withColumn("category", category("stock_code", pattern)).filter(F.col("category").isNotNull())
+
+
+def with_year_month(df: DataFrame) -> DataFrame:
+    """Adds the 'yyyy-MM' month label."""
+    return df.withColumn("year_month", year_month("invoice_ts"))
+
+
 def normalize_description(df: DataFrame) -> DataFrame:
     return df.withColumn("description", title_case("description"))
 

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.money import amount_dec
-from shopledger.functions.text import category
-from shopledger.operators.cleaning import AMOUNT_SQL, LINES_CTE_SQL
+from shopledger.operators.cleaning import AMOUNT_SQL, LINES_CTE_SQL, with_category
 from shopledger.operators.ranking import top_n
 
 
@@ -101,8 +100,7 @@ def category_analysis(lines: DataFrame) -> DataFrame:
     """Sales per category (leading capitals of the code); lines without a
     category are left out, so revenues need not add up to the total."""
     return (
-        lines.withColumn("category", category("stock_code"))
-        .filter(F.col("category").isNotNull())
+        with_category(lines)
         .groupBy("category")
         .agg(
             F.sum(amount_dec()).cast("double").alias("total_revenue"),

@@ -10,9 +10,8 @@ a busy hour or day costs no more to shuffle than a quiet one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.functions.calendar import year_month
 from shopledger.functions.money import amount_dec
-from shopledger.operators.cleaning import AMOUNT_SQL, LINES_CTE_SQL
+from shopledger.operators.cleaning import AMOUNT_SQL, LINES_CTE_SQL, with_year_month
 from shopledger.operators.ranking import top_n
 
 
@@ -51,8 +50,8 @@ def monthly_trend(light: DataFrame) -> DataFrame:
     """Monthly revenue and active customers over light lines, keyed by a
     'yyyy-MM' label; lines without a time are left out."""
     return (
-        light.filter(F.col("invoice_ts").isNotNull())
-        .groupBy(year_month("invoice_ts").alias("year_month"))
+        with_year_month(light.filter(F.col("invoice_ts").isNotNull()))
+        .groupBy("year_month")
         .agg(
             F.sum(amount_dec()).cast("double").alias("total_revenue"),
             F.count_distinct("customer_id").alias("unique_customers"),

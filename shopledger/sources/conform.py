@@ -24,13 +24,30 @@ def _nan_to_null(col: str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def conform_invoice_lines(df: DataFrame) -> DataFrame:
+# Workbook header names of the eight fields, in column order.
+WORKBOOK_COLUMNS = {
+    "InvoiceNo": "invoice_no",
+    "StockCode": "stock_code",
+    "Description": "description",
+    "Quantity": "quantity",
+    "InvoiceDate": "invoice_ts",
+    "UnitPrice": "unit_price",
+    "CustomerID": "customer_id",
+    "Country": "country",
+}
+
+
+def conform_invoice_lines(df: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
     """Raw lines in the typed schema; one row per input row, none dropped.
 
+    ``columns`` renames source columns to ours first (for example
+    :data:`WORKBOOK_COLUMNS` for frames that carry the workbook headers).
     Text, quantity and time are unchanged.  unit_price: NaN becomes NULL and
     other values are rounded to four places.  customer_id: NaN becomes NULL
     and a whole number becomes that bigint.  After this no NaN remains.
     """
+    if columns:
+        df = df.withColumnsRenamed(columns)
     return df.select(
         F.col("invoice_no").cast("string").alias("invoice_no"),
         F.col("stock_code").cast("string").alias("stock_code"),

@@ -423,3 +423,16 @@ def validate_workbook_files(files: DataFrame) -> DataFrame:
     listing = files.select("path", "content", F.col("length").cast("bigint").alias("length"))
     checked = listing.mapInArrow(_validate_batches, VALIDATION_SCHEMA)
     return checked.select("path", "readable", "sheet_count", "data_rows", "date_system", "bytes")
+
+
+def read_workbooks(spark, landing_dir: str, glob: str = "*.xlsx") -> DataFrame:
+    """Typed raw lines (with source_path) of every workbook in a landing
+    folder, read recursively as a binary-file listing and decoded on the
+    executors; unreadable files give no lines."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(landing_dir)
+    )
+    return workbook_lines(decode_workbook_files(files))

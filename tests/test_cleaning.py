@@ -85,3 +85,18 @@ def test_preview_is_ordered_with_nulls_first(edge_raw):
     assert [r.position for r in rows] == [1, 2, 3]
     assert rows[0].invoice_no is None
     assert rows[1].invoice_no == "1001"
+
+
+def test_single_steps_and_header_mapping(spark, edge_raw):
+    from shopledger.sources.conform import WORKBOOK_COLUMNS, conform_invoice_lines
+
+    named = edge_raw.toDF(*WORKBOOK_COLUMNS.keys())
+    again = conform_invoice_lines(named, columns=WORKBOOK_COLUMNS)
+    assert again.columns == edge_raw.columns and again.count() == edge_raw.count()
+    lines = cleaning.clean_lines(edge_raw)
+    cats = {r.category for r in cleaning.with_category(lines).collect()}
+    assert cats == {"POST", "BANK"}
+    months = {r.year_month for r in cleaning.with_year_month(lines).collect()}
+    assert months == {"2023-12", "2024-01", "2024-02", None}
+    days = {r.day_name for r in cleaning.with_day_name(edge_raw).collect()}
+    assert "Sunday" in days and None in days

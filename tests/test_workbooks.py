@@ -183,3 +183,19 @@ def test_stored_listing_matches_validation(spark, data_root):
             assert per_file.get(r.path, 0) == r.data_rows
         else:
             assert r.path not in per_file
+
+
+def test_read_workbooks_from_landing_folder(spark, scratch):
+    import os
+
+    folder = os.path.join(scratch, "landing", "u001")
+    os.makedirs(folder)
+    content = build_workbook(ROWS[:3])
+    for name in ("a.xlsx", "b.xlsx"):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
+    with open(os.path.join(folder, "broken.xlsx"), "wb") as fh:
+        fh.write(content[:50])
+    lines = workbooks.read_workbooks(spark, os.path.join(scratch, "landing"))
+    per_file = {os.path.basename(r.source_path): r["count"] for r in lines.groupBy("source_path").count().collect()}
+    assert per_file == {"a.xlsx": 3, "b.xlsx": 3}
