@@ -17,7 +17,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import approx, cleaning, customers, geography, insights, products, profiling, reporting, temporal
+from shopledger.operators import (
+    approx,
+    cleaning,
+    customers,
+    geography,
+    insights,
+    products,
+    profiling,
+    reporting,
+    returns,
+    temporal,
+)
 from shopledger.plans import runs
 from shopledger.sources import conform, storage, tables, workbooks
 from shopledger.streaming import jobs as streaming
@@ -124,6 +135,14 @@ def cleaning_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_funnel(raw_lines(spark, data_dir))
 
 
+def returns_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.returns_summary(raw_lines(spark, data_dir))
+
+
+def repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.repeated_lines(raw_lines(spark, data_dir))
+
+
 def clean_lines_light_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return light(spark, data_dir)
 

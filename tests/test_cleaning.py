@@ -100,3 +100,16 @@ def test_single_steps_and_header_mapping(spark, edge_raw):
     assert months == {"2023-12", "2024-01", "2024-02", None}
     days = {r.day_name for r in cleaning.with_day_name(edge_raw).collect()}
     assert "Sunday" in days and None in days
+
+
+def test_returns_and_repeated_lines(edge_raw):
+    from shopledger.operators import returns
+
+    r = returns.returns_summary(edge_raw).collect()
+    assert [(x.year, x.month, x.cancelled_lines, x.returned_units, x.returned_value, x.customers) for x in r] == [
+        (2024, 3, 1, 10, 500.0, 1)
+    ]
+    d = returns.repeated_lines(edge_raw).first()
+    # the two voucher lines of invoice 1006 are the only identical pair
+    assert (d.total_rows, d.distinct_rows, d.repeated_groups, d.extra_copies) == (17, 16, 1, 1)
+    assert abs(d.extra_value - 0.002) < 1e-12
