@@ -363,7 +363,7 @@ def _stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str,
     """(folder, file glob) of a table: its own folder when it is a directory
     of part files, else the data folder filtered to the table's file."""
     path = tables.table_path(data_dir, name)
-    p, fs = storage._hadoop_path(spark, path)
+    p, fs = storage.hadoop_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return path, "*.parquet"
     return data_dir, f"{name}.parquet"

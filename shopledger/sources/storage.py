@@ -61,7 +61,7 @@ def source_fingerprint(spark: SparkSession, source: str) -> str:
     content-summary call, no listing loop on the driver), so tables and
     streaming checkpoints built from one version of the data are not reused
     for another."""
-    p, fs = _hadoop_path(spark, source)
+    p, fs = hadoop_path(spark, source)
     if not fs.exists(p):
         return "missing"
     summary = fs.getContentSummary(p)
@@ -76,14 +76,14 @@ def store_path(spark: SparkSession, source: str, name: str) -> str:
     return f"{storage_root(spark)}/shopledger/v{__version__}/{key}/{name}"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 

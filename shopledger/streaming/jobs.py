@@ -11,6 +11,7 @@ from shopledger.operators.cleaning import AMOUNT_SQL, LINES_CTE_SQL, clean_lines
 from shopledger.operators.customers import CUSTOMER_SEGMENTS_SQL
 from shopledger.operators.customers import segment_label
 from shopledger.schema import CLEAN_SCHEMA, LOADED_SCHEMA
+from shopledger.sources import storage
 from shopledger.sources.conform import conform_invoice_lines
 from shopledger.sources.workbooks import DECODED_SCHEMA, decode_workbook_files
 
@@ -74,23 +75,67 @@ def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQ
     return query
 
 
-def _batch_writer(table: str):
+COMPACT_EVERY = 50
+SNAPSHOT_PREFIX = "upto="
+
+
+def _snapshots(table: str) -> str:
+    return f"{table}_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, table: str, upto: int | None = None) -> int | None:
+    """Batch id of the newest complete snapshot (at most ``upto``), if any."""
+    p, fs = storage.hadoop_path(spark, _snapshots(table))
+    if not fs.exists(p):
+        return None
+    best = None
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(SNAPSHOT_PREFIX)):
+            continue
+        n = int(name[len(SNAPSHOT_PREFIX):])
+        if (upto is None or n <= upto) and storage.is_complete(spark, status.getPath().toString()):
+            best = n if best is None else max(best, n)
+    return best
+
+
+def latest_rows(
+    spark: SparkSession, table: str, keys: list[str], values: list[str], upto: int | None = None
+) -> DataFrame:
+    """Newest row per key of a batch-keyed table: the newest complete
+    snapshot plus the batch folders after it (pruned by partition), folded
+    with ``max_by`` on the batch id."""
+    snap = _latest_snapshot(spark, table, upto)
+    batches = spark.read.parquet(table).select(*keys, *values, BATCH_COLUMN)
+    if upto is not None:
+        batches = batches.filter(F.col(BATCH_COLUMN) <= upto)
+    if snap is not None:
+        batches = batches.filter(F.col(BATCH_COLUMN) > snap).unionByName(
+            spark.read.parquet(f"{_snapshots(table)}/{SNAPSHOT_PREFIX}{snap}")
+            .select(*keys, *values)
+            .withColumn(BATCH_COLUMN, F.lit(snap))
+        )
+    newest = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def _batch_writer(table: str, keys: list[str], values: list[str], compact_every: int = COMPACT_EVERY):
     """foreachBatch function writing a micro-batch to ``<table>/batch_id=N``.
-    A replayed batch overwrites its own folder, so output is exactly once."""
+    A replayed batch overwrites its own folder, so output is exactly once.
+    Every ``compact_every`` batches it also writes the newest row per key as
+    a snapshot, so readers never fold more than ``compact_every`` batch
+    folders on top of it; a replayed batch rewrites the same snapshot."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            snapshot = latest_rows(spark, table, keys, values, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{_snapshots(table)}/{SNAPSHOT_PREFIX}{batch_id}")
 
     return write
 
 
-def latest_rows(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Newest row per key of a batch-keyed table."""
-    df = spark.read.parquet(table)
-    newest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 # ---------------------------------------------------------------------------
 # Jobs
 
@@ -124,6 +169,7 @@ def stream_hourly_revenue(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Running revenue and lines per (invoice_date, hour); no watermark, so
     late lines still count in their own period."""
@@ -136,7 +182,7 @@ def stream_hourly_revenue(
     writer = (
         running.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(table))
+        .foreachBatch(_batch_writer(table, ["invoice_date", "hour"], ["revenue", "order_count"], compact_every))
     )
     return _run(writer, available_now, processing_time)
 
@@ -154,6 +200,7 @@ def stream_customer_segments(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Running spend and lines per customer (state per customer)."""
     running = (
@@ -164,7 +211,7 @@ def stream_customer_segments(
     writer = (
         running.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(table))
+        .foreachBatch(_batch_writer(table, ["customer_id"], ["spent", "order_count"], compact_every))
     )
     return _run(writer, available_now, processing_time)
 
@@ -187,6 +234,7 @@ def stream_kpis(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> list[StreamingQuery]:
     """Running headline totals plus exact distinct customers and products.
 
@@ -205,7 +253,11 @@ def stream_kpis(
         totals.withColumn("_k", F.lit(0))
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/totals")
-        .foreachBatch(_batch_writer(f"{table}/totals")),
+        .foreachBatch(
+            _batch_writer(
+                f"{table}/totals", ["_k"], ["revenue", "total_orders", "start_date", "end_date"], compact_every
+            )
+        ),
         clean.select("customer_id")
         .dropDuplicates(["customer_id"])
         .writeStream.format("parquet")

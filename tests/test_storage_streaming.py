@@ -77,11 +77,11 @@ def test_streams_resume_without_double_counting(spark, data_root, scratch):
         stream = streaming.read_line_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
         streaming.stream_clean_lines(stream, f"{out}/clean", f"{out}/ck_clean")
         stream = streaming.read_line_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
-        streaming.stream_customer_segments(stream, f"{out}/seg", f"{out}/ck_seg")
+        streaming.stream_customer_segments(stream, f"{out}/seg", f"{out}/ck_seg", compact_every=2)
         stream = streaming.read_line_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
-        streaming.stream_hourly_revenue(stream, f"{out}/hourly", f"{out}/ck_hourly")
+        streaming.stream_hourly_revenue(stream, f"{out}/hourly", f"{out}/ck_hourly", compact_every=2)
         stream = streaming.read_line_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
-        streaming.stream_kpis(stream, f"{out}/kpis", f"{out}/ck_kpis")
+        streaming.stream_kpis(stream, f"{out}/kpis", f"{out}/ck_kpis", compact_every=2)
 
     _land(parts[0], landing, 0)
     run_all_streams()
@@ -91,6 +91,8 @@ def test_streams_resume_without_double_counting(spark, data_root, scratch):
     run_all_streams()  # nothing new: a restart must not repeat input
 
     assert _multiset(streaming.read_streamed_clean_lines(spark, f"{out}/clean")) == _multiset(expected_clean)
+    # three arrival batches with compaction every two: a snapshot exists and later batches fold on top
+    assert os.path.isdir(f"{out}/seg_snapshots/upto=1")
     seg = {r.customer_id: (r.total_spent, r.order_count, r.segment) for r in streaming.read_customer_segments(spark, f"{out}/seg").collect()}
     exp = {r.customer_id: (r.total_spent, r.order_count, r.segment) for r in customers.customer_segments(expected_clean).collect()}
     assert seg == exp
