@@ -49,7 +49,6 @@ PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Workbook header of the shop's line sheet, in column order A..H.
 HEADER = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country")
 
-TEXT_FIELDS = {0, 1, 2, 7}
 QUANTITY_FIELD, DATE_FIELD, PRICE_FIELD, CUSTOMER_FIELD = 3, 4, 5, 6
 
 EPOCH_1900 = datetime(1899, 12, 30)  # serial 61 and later (after the phantom 1900-02-29)

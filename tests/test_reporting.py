@@ -80,3 +80,8 @@ def test_stream_ingest_workbooks_resumes(spark, scratch):
     batch = spark.createDataFrame([(p, c, n) for p, c, n in batches[0] + batches[1]], "path string, content binary, length bigint")
     expected = workbooks.workbook_lines(workbooks.decode_workbook_files(batch))
     assert sorted(map(tuple, lines.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_run_result_names(edge_raw):
+    assert tuple(runs.run_all(cleaning.clean_lines(edge_raw))) == runs.MAIN_RESULTS
+    assert tuple(runs.run_light(edge_raw)) == runs.LIGHT_RESULTS
