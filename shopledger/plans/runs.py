@@ -106,8 +106,14 @@ def clean_and_store(raw: DataFrame, path: str) -> DataFrame:
     spark = raw.sparkSession
     storage.write_processed(cleaning.clean_lines(raw), path)
     stored = storage.read_processed(spark, path)
-    _store_report(cleaning.cleaning_funnel(raw), f"{path}_reports/cleaning_funnel", "cleaning funnel")
-    _store_report(profiling.dataset_summary(stored), f"{path}_reports/dataset_summary", "dataset summary")
+    storage.run_concurrently(
+        [
+            lambda: _store_report(cleaning.cleaning_funnel(raw), f"{path}_reports/cleaning_funnel", "cleaning funnel"),
+            lambda: _store_report(
+                profiling.dataset_summary(stored), f"{path}_reports/dataset_summary", "dataset summary"
+            ),
+        ]
+    )
     return stored
 
 

@@ -61,3 +61,9 @@ def test_cleaning_pushes_filters_to_scan(spark, data_root):
     read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "country" not in read_schema and "stock_code" not in read_schema
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_profiles_scan_once(spark, data_root):
+    for job in (jobs.kpis_job, jobs.cleaning_funnel_job, jobs.dataset_summary_job, jobs.basket_summary_job):
+        plan = _plan(job(spark, f"{data_root}/sf0.001"))
+        assert plan.count("FileScan") == 1, job.__name__
