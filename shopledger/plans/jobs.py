@@ -25,6 +25,7 @@ from shopledger.operators import (
     insights,
     products,
     profiling,
+    quality,
     reporting,
     returns,
     temporal,
@@ -143,6 +144,14 @@ def repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.repeated_lines(raw_lines(spark, data_dir))
 
 
+def country_spellings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.country_spellings(raw_lines(spark, data_dir))
+
+
+def product_name_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.product_name_variants(raw_lines(spark, data_dir))
+
+
 def clean_lines_light_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return light(spark, data_dir)
 

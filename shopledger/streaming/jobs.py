@@ -60,6 +60,16 @@ def clean_stream(raw_stream: DataFrame) -> DataFrame:
     return clean_lines(conform_invoice_lines(raw_stream))
 
 
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk (checkpointed to the
+    checkpoint folder) instead of the JVM heap; advisable when state holds
+    millions of customers.  Must be set before a query first starts."""
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Running a query
 
