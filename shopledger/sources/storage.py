@@ -95,7 +95,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def write_processed(lines: DataFrame, path: str, partition_by: tuple[str, ...] = ("year", "month")) -> None:
     """Overwrite the stored clean table.  Partitioned by year and month so
     later period filters prune whole folders; every task writes its own
-    files (no funnel through one task)."""
+    files (no funnel through one task, no shuffle).  Lines arrive roughly in
+    time order, so a task's split covers one or two months and writes one or
+    two files; a month holding a large share of the lines is spread over all
+    the tasks that read it instead of being gathered into one."""
     writer = lines.select(*CLEAN_COLUMNS).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
