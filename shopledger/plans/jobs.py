@@ -67,10 +67,10 @@ def conform_export_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the text export; write the quarantine and the typed raw table;
     return the typed rows read back."""
     typed, quarantine = conform.conform_export_rows(tables.read_export_rows(spark, data_dir))
-    typed_path = storage.store_path(spark, _table(data_dir, tables.EXPORT_ROWS), "export_raw_lines")
-    storage.write_table(quarantine, storage.store_path(spark, _table(data_dir, tables.EXPORT_ROWS), "export_quarantine"))
-    storage.write_table(typed, typed_path)
-    return spark.read.parquet(typed_path)
+    source = _table(data_dir, tables.EXPORT_ROWS)
+    storage.write_table(quarantine, storage.store_path(spark, source, "export_quarantine"))
+    typed_version = storage.write_table(typed, storage.store_path(spark, source, "export_raw_lines"))
+    return spark.read.parquet(typed_version)
 
 
 def export_value_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +83,7 @@ def ingest_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table; return this run's lines."""
     decoded = workbooks.decode_workbook_files(tables.read_workbook_files(spark, data_dir))
     staged_path = storage.store_path(spark, _table(data_dir, tables.WORKBOOK_FILES), "workbook_decoded")
-    storage.write_table(decoded, staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = spark.read.parquet(storage.write_table(decoded, staged_path))
     workbooks.workbook_errors(staged).write.mode("append").parquet(
         storage.store_path(spark, _table(data_dir, tables.WORKBOOK_FILES), "workbook_errors")
     )

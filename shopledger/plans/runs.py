@@ -100,9 +100,10 @@ def run_light(raw: DataFrame) -> dict[str, DataFrame]:
 
 
 def clean_and_store(raw: DataFrame, path: str) -> DataFrame:
-    """Clean raw lines by the full profile and overwrite the stored table at
-    ``path``; the cleaning funnel and the dataset summary are stored beside
-    it (``<path>_reports``) and logged.  Returns the rows read back."""
+    """Clean raw lines by the full profile and store them as the new version
+    of the table at ``path``; the cleaning funnel and the dataset summary are
+    stored beside it (``<path>_reports``) and logged.  Returns the rows read
+    back."""
     spark = raw.sparkSession
     storage.write_processed(cleaning.clean_lines(raw), path)
     stored = storage.read_processed(spark, path)
@@ -118,14 +119,15 @@ def clean_and_store(raw: DataFrame, path: str) -> DataFrame:
 
 
 def _store_report(df: DataFrame, path: str, what: str) -> None:
-    storage.write_table(df, path)
-    row = df.sparkSession.read.parquet(path).first()
+    version = storage.write_table(df, path)
+    row = df.sparkSession.read.parquet(version).first()
     log.info("%s: %s", what, row.asDict() if row else {})
 
 
 def load_or_build(raw: DataFrame, path: str) -> DataFrame:
-    """The stored clean lines at ``path`` when a complete copy exists (no
-    freshness check); otherwise build, store and read them back."""
+    """The stored clean lines at ``path`` when a complete version exists (no
+    freshness check); otherwise build, store and read them back.  A version
+    whose write was cut short has no commit marker and is never returned."""
     spark = raw.sparkSession
     if storage.is_complete(spark, path):
         return storage.read_processed(spark, path)
@@ -136,7 +138,7 @@ def write_report(results: dict[str, DataFrame], path: str) -> DataFrame:
     """Write the business report as one small text file and return its lines."""
     lines = report_lines(results)
     ordered = lines.orderBy("section_no", "line_no")
-    ordered.select("text").coalesce(1).write.mode("overwrite").text(path)
+    ordered.select("text").coalesce(1).write.text(storage.new_version(path))
     return lines
 
 
@@ -148,15 +150,13 @@ def full_analysis_run(raw: DataFrame, work_dir: str) -> DataFrame:
     lines = load_or_build(raw, f"{work_dir}/clean_lines")
     _store_report(profiling.dataset_summary(lines), f"{work_dir}/reports/dataset_summary", "dataset summary")
     stage = f"{work_dir}/stage"
-    storage.run_concurrently(
+    cust_path, prod_path = storage.run_concurrently(
         [
             lambda: storage.write_table(customers.customer_rows(lines), f"{stage}/customers"),
             lambda: storage.write_table(products.product_rows(lines), f"{stage}/products"),
         ]
     )
-    results = run_all(
-        lines, spark.read.parquet(f"{stage}/customers"), spark.read.parquet(f"{stage}/products")
-    )
+    results = run_all(lines, spark.read.parquet(cust_path), spark.read.parquet(prod_path))
     exported = storage.export_json(results, f"{work_dir}/export")
     write_report(storage.read_exported(results, f"{work_dir}/export"), f"{work_dir}/reports/report_text")
     return exported.select("result_name", F.col("records").alias("row_count"))
@@ -174,9 +174,12 @@ def simple_analysis_run(raw: DataFrame, work_dir: str) -> DataFrame:
     )
     results = run_light(raw)
     paths = {name: f"{work_dir}/dashboard/{name}" for name in results}
-    storage.run_concurrently([lambda n=n, d=d: storage.write_table(d, paths[n]) for n, d in results.items()])
+    written = storage.run_concurrently(
+        [lambda n=n, d=d: storage.write_table(d, paths[n]) for n, d in results.items()]
+    )
+    versions = dict(zip(results, written))
     counts = [
-        spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
+        spark.read.parquet(versions[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("result_name"), "row_count"
         )
         for name in results

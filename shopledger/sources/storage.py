@@ -2,9 +2,14 @@
 
 Stored tables live under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor and a restarted driver see them.
-A copy is *complete* when the Parquet committer wrote its ``_SUCCESS``
-marker at job commit; a run stopped mid-write leaves no marker, so readers
-never see a partial copy and the next run rebuilds it.
+
+Nothing is overwritten or deleted.  Every write goes to a new version folder
+``<path>/run-<UTC time>-<id>`` that this run creates; readers take the
+newest *complete* version, one holding the ``_SUCCESS`` marker that Spark's
+committer writes at job commit.  A run stopped mid-write leaves no marker, so
+readers never see a partial copy and the next run writes a fresh one;
+replacing a table is writing a newer version.  Old versions stay until the
+storage's own retention rules remove them.
 """
 
 from __future__ import annotations
@@ -13,7 +18,9 @@ import hashlib
 import logging
 import os
 import tempfile
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,31 +94,89 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+VERSION_PREFIX = "run-"
+
+
+def new_version(path: str, prefix: str = VERSION_PREFIX) -> str:
+    """A fresh, time-ordered folder name under ``path`` for one write."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{path.rstrip('/')}/{prefix}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """(name, full path) of the sub-folders of ``path``; none if it is missing."""
+    p, fs = hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [(st.getPath().getName(), st.getPath().toString()) for st in fs.listStatus(p) if st.isDirectory()]
+
+
+def complete_versions(spark: SparkSession, path: str, prefix: str = VERSION_PREFIX) -> list[str]:
+    """Complete version folders under ``path``, oldest first."""
+    found = [
+        full
+        for name, full in list_dirs(spark, path)
+        if name.startswith(prefix) and path_exists(spark, f"{full}/{SUCCESS_MARKER}")
+    ]
+    return sorted(found, key=lambda f: f.rsplit("/", 1)[-1])
+
+
+def latest_version(spark: SparkSession, path: str, prefix: str = VERSION_PREFIX) -> str | None:
+    """The newest complete version under ``path``, or None."""
+    done = complete_versions(spark, path, prefix)
+    return done[-1] if done else None
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completely written table."""
-    return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
-
-
-def write_processed(lines: DataFrame, path: str, partition_by: tuple[str, ...] = ("year", "month")) -> None:
-    """Overwrite the stored clean table.  Partitioned by year and month so
-    later period filters prune whole folders; every task writes its own
-    files (no funnel through one task, no shuffle).  Lines arrive roughly in
-    time order, so a task's split covers one or two months and writes one or
-    two files; a month holding a large share of the lines is spread over all
-    the tasks that read it instead of being gathered into one."""
-    writer = lines.select(*CLEAN_COLUMNS).write.mode("overwrite")
+    """True when ``path`` holds a completely written version of a table."""
+    return latest_version(spark, path) is not None
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write the ``_SUCCESS`` marker of a folder that several jobs filled."""
+    p, fs = hadoop_path(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")
+    fs.create(p, False).close()
+
+
+def write_processed(lines: DataFrame, path: str, partition_by: tuple[str, ...] = ("year", "month")) -> str:
+    """Store the clean table as a new version under ``path``; returns its
+    folder.  Partitioned by year and month so later period filters prune
+    whole folders; every task writes its own files (no funnel through one
+    task, no shuffle).  Lines arrive roughly in time order, so a task's split
+    covers one or two months and writes one or two files; a month holding a
+    large share of the lines is spread over all the tasks that read it
+    instead of being gathered into one."""
+    target = new_version(path)
+    writer = lines.select(*CLEAN_COLUMNS).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(target)
+    return target
 
 
 def read_processed(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the stored clean table with its declared schema and column order."""
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
+    """Scan the newest complete clean table under ``path`` with its declared
+    schema and column order."""
+    return spark.read.schema(CLEAN_SCHEMA).parquet(_require_latest(spark, path)).select(*CLEAN_COLUMNS)
+
+
+def _require_latest(spark: SparkSession, path: str) -> str:
+    found = latest_version(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"no complete table under {path}")
+    return found
+
+
+def write_table(df: DataFrame, path: str) -> str:
+    """Store ``df`` as a new Parquet version under ``path``; returns its folder."""
+    target = new_version(path)
+    df.write.parquet(target)
+    return target
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete Parquet version under ``path``."""
+    return spark.read.parquet(_require_latest(spark, path))
 
 
 def run_concurrently(actions, max_workers: int = 4) -> list:
@@ -136,10 +201,10 @@ def _json_shape(name: str, df: DataFrame) -> DataFrame:
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with JSON Lines: NULLs kept, timestamps as text."""
+    """Write ``df`` to the new folder ``path`` as JSON Lines: NULLs kept,
+    timestamps as text."""
     (
-        df.write.mode("overwrite")
-        .option("ignoreNullFields", "false")
+        df.write.option("ignoreNullFields", "false")
         .option("timestampNTZFormat", JSON_TIMESTAMP_FORMAT)
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .json(path)
@@ -157,20 +222,23 @@ def read_json(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def export_json(results: dict[str, DataFrame], folder: str, max_workers: int = 4) -> DataFrame:
-    """Write each named result as a JSON Lines dataset ``<folder>/<name>``,
-    replacing earlier exports.  NULL fields are written as null and
-    timestamps as 'yyyy-MM-dd HH:mm:ss' text.  ``kpis`` nests its dates
-    under ``date_range`` as ``start`` and ``end``.  The writes are
-    independent jobs and are submitted concurrently.
+    """Write each named result as a JSON Lines dataset, one object per row,
+    NULL fields as null and timestamps as 'yyyy-MM-dd HH:mm:ss' text;
+    ``kpis`` nests its dates under ``date_range`` as ``start`` and ``end``.
 
+    The export is a new version ``<folder>/run-.../<name>`` that replaces the
+    earlier ones once all results are written (its ``_SUCCESS`` marker comes
+    last).  The writes are independent jobs and are submitted concurrently.
     Returns one row per result with ``records``, counted by reading back the
     written lines.
     """
     spark = next(iter(results.values())).sparkSession
-    paths = {name: f"{folder.rstrip('/')}/{name}" for name in results}
+    run = new_version(folder)
+    paths = {name: f"{run}/{name}" for name in results}
     run_concurrently(
         [lambda n=n, d=d: write_json(_json_shape(n, d), paths[n]) for n, d in results.items()], max_workers
     )
+    mark_complete(spark, run)
     counts = [
         spark.read.text(paths[name]).agg(F.count(F.lit(1)).alias("records")).select(
             F.lit(name).alias("result_name"), "records"
@@ -184,10 +252,9 @@ def export_json(results: dict[str, DataFrame], folder: str, max_workers: int = 4
 
 
 def read_exported(results: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """The exported results read back with their written schemas, so later
-    steps (the text report) reuse them instead of recomputing."""
+    """The newest complete export read back with the results' written
+    schemas, so later steps (the text report) reuse them instead of
+    recomputing."""
     spark = next(iter(results.values())).sparkSession
-    return {
-        name: read_json(spark, f"{folder.rstrip('/')}/{name}", _json_shape(name, df).schema)
-        for name, df in results.items()
-    }
+    run = _require_latest(spark, folder)
+    return {name: read_json(spark, f"{run}/{name}", _json_shape(name, df).schema) for name, df in results.items()}

@@ -9,8 +9,9 @@ in a checkpoint folder, so a restart neither repeats nor skips input:
 * running aggregates (per date and hour, per customer, headline totals) are
   stateful streaming aggregations without a watermark, because late lines,
   even weeks late, must still count in their own period; every micro-batch
-  writes the groups it changed into a folder named by the batch id, which a
-  replayed batch overwrites, and readers take each group's newest row; every
+  writes the groups it changed into a fresh attempt folder of its batch, a
+  batch already committed is not written again, and readers take each
+  group's newest row from the committed batches; every
   ``compact_every`` batches a snapshot of the newest rows is written, so a
   reader folds one snapshot and at most ``compact_every`` batch folders;
 * exact distinct counts use stateful de-duplication (each key is emitted

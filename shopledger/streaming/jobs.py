@@ -10,7 +10,7 @@ from shopledger.functions.money import amount_dec
 from shopledger.operators.cleaning import AMOUNT_SQL, LINES_CTE_SQL, clean_lines
 from shopledger.operators.customers import CUSTOMER_SEGMENTS_SQL
 from shopledger.operators.customers import segment_label
-from shopledger.schema import CLEAN_SCHEMA, LOADED_SCHEMA
+from shopledger.schema import CLEAN_SCHEMA, LOADED_SCHEMA, WORKBOOK_LINE_SCHEMA
 from shopledger.sources import storage
 from shopledger.sources.conform import conform_invoice_lines
 from shopledger.sources.workbooks import DECODED_SCHEMA, decode_workbook_files
@@ -87,25 +87,65 @@ def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQ
 
 COMPACT_EVERY = 50
 SNAPSHOT_PREFIX = "upto="
+ATTEMPT_PREFIX = "attempt="
 
 
 def _snapshots(table: str) -> str:
     return f"{table}_snapshots"
 
 
-def _latest_snapshot(spark: SparkSession, table: str, upto: int | None = None) -> int | None:
-    """Batch id of the newest complete snapshot (at most ``upto``), if any."""
-    p, fs = storage.hadoop_path(spark, _snapshots(table))
-    if not fs.exists(p):
+def _batch_folder(table: str, batch_id: int) -> str:
+    return f"{table}/{BATCH_COLUMN}={batch_id}"
+
+
+def committed_batches(spark: SparkSession, table: str) -> dict[int, str]:
+    """Batch id -> the first complete attempt folder of that batch.
+
+    A micro-batch is written into a fresh ``attempt=`` folder; an attempt cut
+    short has no commit marker and is ignored, and a batch already committed
+    is never written again, so each batch counts exactly once."""
+    out = {}
+    prefix = f"{BATCH_COLUMN}="
+    for name, full in storage.list_dirs(spark, table):
+        if name.startswith(prefix):
+            done = storage.complete_versions(spark, full, ATTEMPT_PREFIX)
+            if done:
+                out[int(name[len(prefix):])] = done[0]
+    return out
+
+
+def write_batch_once(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write micro-batch ``batch_id`` into a fresh attempt folder unless a
+    complete attempt of it exists (a replay after a restart)."""
+    folder = _batch_folder(table, batch_id)
+    if storage.complete_versions(df.sparkSession, folder, ATTEMPT_PREFIX):
+        return
+    df.write.parquet(storage.new_version(folder, ATTEMPT_PREFIX))
+
+
+def read_batches(spark: SparkSession, table: str, paths: list[str], schema=None) -> DataFrame | None:
+    """The given committed attempt folders as one DataFrame with the
+    ``batch_id`` column (the attempt column is dropped); None if empty."""
+    if not paths:
         return None
+    reader = spark.read.option("basePath", table)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths).drop("attempt")
+
+
+def _latest_snapshot(spark: SparkSession, table: str, upto: int | None = None) -> tuple[int, str] | None:
+    """(batch id, folder) of the newest complete snapshot at most ``upto``."""
     best = None
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(SNAPSHOT_PREFIX)):
+    for name, full in storage.list_dirs(spark, _snapshots(table)):
+        if not name.startswith(SNAPSHOT_PREFIX):
             continue
         n = int(name[len(SNAPSHOT_PREFIX):])
-        if (upto is None or n <= upto) and storage.is_complete(spark, status.getPath().toString()):
-            best = n if best is None else max(best, n)
+        if upto is not None and n > upto:
+            continue
+        done = storage.complete_versions(spark, full, ATTEMPT_PREFIX)
+        if done and (best is None or n > best[0]):
+            best = (n, done[0])
     return best
 
 
@@ -113,35 +153,43 @@ def latest_rows(
     spark: SparkSession, table: str, keys: list[str], values: list[str], upto: int | None = None
 ) -> DataFrame:
     """Newest row per key of a batch-keyed table: the newest complete
-    snapshot plus the batch folders after it (pruned by partition), folded
-    with ``max_by`` on the batch id."""
+    snapshot plus the committed batches after it, folded with ``max_by`` on
+    the batch id."""
     snap = _latest_snapshot(spark, table, upto)
-    batches = spark.read.parquet(table).select(*keys, *values, BATCH_COLUMN)
-    if upto is not None:
-        batches = batches.filter(F.col(BATCH_COLUMN) <= upto)
+    after = snap[0] if snap else -1
+    paths = [
+        path
+        for n, path in sorted(committed_batches(spark, table).items())
+        if n > after and (upto is None or n <= upto)
+    ]
+    parts = []
+    batches = read_batches(spark, table, paths)
+    if batches is not None:
+        parts.append(batches.select(*keys, *values, BATCH_COLUMN))
     if snap is not None:
-        batches = batches.filter(F.col(BATCH_COLUMN) > snap).unionByName(
-            spark.read.parquet(f"{_snapshots(table)}/{SNAPSHOT_PREFIX}{snap}")
-            .select(*keys, *values)
-            .withColumn(BATCH_COLUMN, F.lit(snap))
-        )
-    newest = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+        parts.append(spark.read.parquet(snap[1]).select(*keys, *values).withColumn(BATCH_COLUMN, F.lit(snap[0])))
+    if not parts:
+        raise FileNotFoundError(f"no committed batches under {table}")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
 def _batch_writer(table: str, keys: list[str], values: list[str], compact_every: int = COMPACT_EVERY):
-    """foreachBatch function writing a micro-batch to ``<table>/batch_id=N``.
-    A replayed batch overwrites its own folder, so output is exactly once.
-    Every ``compact_every`` batches it also writes the newest row per key as
-    a snapshot, so readers never fold more than ``compact_every`` batch
-    folders on top of it; a replayed batch rewrites the same snapshot."""
+    """foreachBatch function writing the groups a micro-batch changed to
+    ``<table>/batch_id=N/attempt=...``, once per batch.  Every
+    ``compact_every`` batches it also writes the newest row per key as a
+    snapshot, so readers never fold more than ``compact_every`` batches on
+    top of one."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
+        write_batch_once(batch, table, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             spark = batch.sparkSession
-            snapshot = latest_rows(spark, table, keys, values, upto=batch_id)
-            snapshot.write.mode("overwrite").parquet(f"{_snapshots(table)}/{SNAPSHOT_PREFIX}{batch_id}")
+            folder = f"{_snapshots(table)}/{SNAPSHOT_PREFIX}{batch_id}"
+            if not storage.complete_versions(spark, folder, ATTEMPT_PREFIX):
+                snapshot = latest_rows(spark, table, keys, values, upto=batch_id)
+                snapshot.write.parquet(storage.new_version(folder, ATTEMPT_PREFIX))
 
     return write
 
@@ -311,7 +359,8 @@ def stream_ingest_workbooks(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Decode new workbook files once per micro-batch; write the lines and
-    the unreadable-file records to batch-id folders of their tables."""
+    the unreadable-file records to batch-id folders of their tables, once
+    per batch."""
     decoded = decode_workbook_files(listing_stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -321,8 +370,8 @@ def stream_ingest_workbooks(
             errors = batch.filter(F.col("error").isNotNull()).select(
                 F.col("source_path").alias("path"), F.col("error").alias("reason")
             )
-            lines.write.mode("overwrite").parquet(f"{lines_table}/{BATCH_COLUMN}={batch_id}")
-            errors.write.mode("overwrite").parquet(f"{errors_table}/{BATCH_COLUMN}={batch_id}")
+            write_batch_once(lines, lines_table, batch_id)
+            write_batch_once(errors, errors_table, batch_id)
         finally:
             batch.unpersist()
 
@@ -331,8 +380,22 @@ def stream_ingest_workbooks(
 
 
 def read_ingested_workbook_lines(spark: SparkSession, lines_table: str) -> DataFrame:
+    """All lines of the committed micro-batches, each batch once."""
     names = [f.name for f in DECODED_SCHEMA.fields if f.name != "error"]
-    return spark.read.parquet(lines_table).select(*names)
+    paths = [p for _, p in sorted(committed_batches(spark, lines_table).items())]
+    batches = read_batches(spark, lines_table, paths)
+    if batches is None:
+        return spark.createDataFrame([], WORKBOOK_LINE_SCHEMA)
+    return batches.select(*names)
+
+
+def read_ingest_errors(spark: SparkSession, errors_table: str) -> DataFrame:
+    """Unreadable files (path, reason) of the committed micro-batches."""
+    paths = [p for _, p in sorted(committed_batches(spark, errors_table).items())]
+    batches = read_batches(spark, errors_table, paths)
+    if batches is None:
+        return spark.createDataFrame([], "path string, reason string")
+    return batches.select("path", "reason")
 
 
 # ---------------------------------------------------------------------------

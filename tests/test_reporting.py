@@ -75,7 +75,7 @@ def test_stream_ingest_workbooks_resumes(spark, scratch):
     lines = streaming.read_ingested_workbook_lines(spark, f"{out}/lines")
     per_file = {r.source_path: r["count"] for r in lines.groupBy("source_path").count().collect()}
     assert per_file == {"a.xlsx": 3, "b.xlsx": 3}
-    errors = spark.read.parquet(f"{out}/errors").collect()
+    errors = streaming.read_ingest_errors(spark, f"{out}/errors").collect()
     assert [e.path for e in errors] == ["c.xlsx"]
     batch = spark.createDataFrame([(p, c, n) for p, c, n in batches[0] + batches[1]], "path string, content binary, length bigint")
     expected = workbooks.workbook_lines(workbooks.decode_workbook_files(batch))

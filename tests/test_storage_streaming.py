@@ -24,10 +24,13 @@ def test_load_or_build_reuses_complete_copy_only(spark, edge_raw, scratch):
     # a complete copy is returned as stored, whatever the raw input now holds
     again = runs.load_or_build(edge_raw.limit(0), path)
     assert again.count() == 9
-    # a copy without its commit marker is not complete, so it is rebuilt
-    os.remove(os.path.join(path, "_SUCCESS"))
+    # a copy without its commit marker (a write cut short) is not complete, so it is rebuilt
+    version = storage.latest_version(spark, path).replace("file:", "")
+    os.remove(os.path.join(version, "_SUCCESS"))
+    assert not storage.is_complete(spark, path)
     rebuilt = runs.load_or_build(edge_raw.limit(3), path)
     assert rebuilt.count() == cleaning.clean_lines(edge_raw.limit(3)).count()
+    assert len(storage.complete_versions(spark, path)) == 1
 
 
 def test_export_json_round_trip(spark, edge_raw, scratch):
@@ -37,15 +40,22 @@ def test_export_json_round_trip(spark, edge_raw, scratch):
     assert set(counts) == set(runs.MAIN_RESULTS)
     for name, df in results.items():
         assert counts[name] == df.count()
-    kpi_file = [f for f in os.listdir(os.path.join(folder, "kpis")) if f.endswith(".json")][0]
-    with open(os.path.join(folder, "kpis", kpi_file)) as fh:
-        kpi = json.loads(fh.readline())
+    run = storage.latest_version(spark, folder).replace("file:", "")
+
+    def first_object(name):
+        part = [f for f in os.listdir(os.path.join(run, name)) if f.endswith(".json")][0]
+        with open(os.path.join(run, name, part)) as fh:
+            return json.loads(fh.readline())
+
+    kpi = first_object("kpis")
     assert kpi["date_range"] == {"start": "2023-12-31 23:59:00", "end": "2024-02-29 12:00:00"}
-    with open(
-        os.path.join(folder, "customer_retention", [f for f in os.listdir(os.path.join(folder, "customer_retention")) if f.endswith(".json")][0])
-    ) as fh:
-        first = json.loads(fh.readline())
+    first = first_object("customer_retention")
     assert "customer_lifespan_days" in first and "first_purchase" in first
+    # a second export is a newer version; the report reads the newest
+    storage.export_json(results, folder).collect()
+    assert len(storage.complete_versions(spark, folder)) == 2
+    back = storage.read_exported(results, folder)
+    assert back["kpis"].first().total_orders == 9
 
 
 def _split_into_files(spark, data_root, folder, parts):
