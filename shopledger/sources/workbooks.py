@@ -399,7 +399,10 @@ def decode_workbook_files(files: DataFrame) -> DataFrame:
     """Decode every file of a listing (``path``, ``content``) into lines plus
     one error row per unreadable file (``error`` set, line fields NULL).
 
-    Works on batch and streaming listings alike.
+    Works on batch and streaming listings alike.  A task's input is one scan
+    split (at most ``spark.sql.files.maxPartitionBytes`` of file content, or
+    one larger file), and its output leaves in chunks of ``CHUNK_ROWS`` lines,
+    so memory per task stays bounded; a sheet holds at most 1,048,576 rows.
     """
     return files.select("path", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
 

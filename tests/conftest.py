@@ -42,7 +42,7 @@ def ts(s):
 
 NAN = float("nan")
 
-# Hand-made invoice lines exercising every cleaning rule and edge case.
+# Invoice lines made up for the tests, exercising every cleaning rule and edge case.
 EDGE_ROWS = [
     ("1001", "10001A", " RED T-LIGHT ", 10, ts("2023-12-31 23:59"), 50.0, 1.0, "Norway"),
     ("1002", "10001A", "red t-light", 10, ts("2024-01-01 00:01"), 50.0, 1.0, "Sweden"),

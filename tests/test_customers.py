@@ -27,7 +27,7 @@ def test_retention_classes_and_lifespan(edge_raw):
 
 
 def _raw_per_customer(spark, counts):
-    """Customer i gets counts[i] one-unit lines at a price of 1."""
+    """Made-up lines: customer i gets counts[i] one-unit lines at a price of 1."""
     base = dt.datetime(2025, 3, 1, 10, 0)
     rows = []
     for cust, n in enumerate(counts, start=1):

@@ -63,7 +63,7 @@ def test_results_do_not_depend_on_partitioning(lines):
 
 
 def test_dominant_customer_is_pre_aggregated(spark):
-    # one customer holds a third of the lines
+    # made-up lines in which one customer holds a third of all lines
     t = dt.datetime(2025, 5, 1, 9, 0)
     rows = [(f"{i}", f"P{i % 50}", "ITEM", 1, t, 2.0, 10001.0 if i % 3 == 0 else float(100000 + i), "Ireland") for i in range(3000)]
     lines = cleaning.clean_lines(conform_invoice_lines(spark.createDataFrame(rows, LOADED_SCHEMA)))
