@@ -68,8 +68,12 @@ def conform_export_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return the typed rows read back."""
     typed, quarantine = conform.conform_export_rows(tables.read_export_rows(spark, data_dir))
     source = _table(data_dir, tables.EXPORT_ROWS)
-    storage.write_table(quarantine, storage.store_path(spark, source, "export_quarantine"))
-    typed_version = storage.write_table(typed, storage.store_path(spark, source, "export_raw_lines"))
+    typed_version, _ = storage.run_concurrently(
+        [
+            lambda: storage.write_table(typed, storage.store_path(spark, source, "export_raw_lines")),
+            lambda: storage.write_table(quarantine, storage.store_path(spark, source, "export_quarantine")),
+        ]
+    )
     return spark.read.parquet(typed_version)
 
 
@@ -84,11 +88,16 @@ def ingest_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = workbooks.decode_workbook_files(tables.read_workbook_files(spark, data_dir))
     staged_path = storage.store_path(spark, _table(data_dir, tables.WORKBOOK_FILES), "workbook_decoded")
     staged = spark.read.parquet(storage.write_table(decoded, staged_path))
-    workbooks.workbook_errors(staged).write.mode("append").parquet(
-        storage.store_path(spark, _table(data_dir, tables.WORKBOOK_FILES), "workbook_errors")
-    )
-    workbooks.workbook_lines(staged).write.mode("append").parquet(
-        storage.store_path(spark, _table(data_dir, tables.WORKBOOK_FILES), "workbook_raw_lines")
+    source = _table(data_dir, tables.WORKBOOK_FILES)
+    storage.run_concurrently(
+        [
+            lambda: workbooks.workbook_errors(staged)
+            .write.mode("append")
+            .parquet(storage.store_path(spark, source, "workbook_errors")),
+            lambda: workbooks.workbook_lines(staged)
+            .write.mode("append")
+            .parquet(storage.store_path(spark, source, "workbook_raw_lines")),
+        ]
     )
     return workbooks.workbook_lines(staged)
 

@@ -74,12 +74,19 @@ def use_rocksdb_state_store(spark: SparkSession) -> None:
 # Running a query
 
 
-def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
+def _start(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    """Start a query with the availableNow or processing-time trigger."""
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    query = writer.start()
+    return writer.start()
+
+
+def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    """Start a query; with ``available_now`` it processes what has landed
+    and the call waits for it to stop."""
+    query = _start(writer, available_now, processing_time)
     if available_now:
         query.awaitTermination()
     return query
@@ -296,9 +303,10 @@ def stream_kpis(
 ) -> list[StreamingQuery]:
     """Running headline totals plus exact distinct customers and products.
 
-    Three queries on the same source: a stateful global aggregate (revenue,
-    lines, first and last time) and two stateful de-duplications that emit
-    each customer and each stock code once into their own file sinks.
+    Three queries on the same source, started together: a stateful global
+    aggregate (revenue, lines, first and last time) and two stateful
+    de-duplications that emit each customer and each stock code once into
+    their own file sinks.
     """
     clean = clean_stream(raw_stream)
     totals = clean.groupBy().agg(
@@ -329,7 +337,11 @@ def stream_kpis(
         .option("checkpointLocation", f"{checkpoint}/products")
         .outputMode("append"),
     ]
-    return [_run(w, available_now, processing_time) for w in writers]
+    started = [_start(w, available_now, processing_time) for w in writers]
+    if available_now:
+        for q in started:
+            q.awaitTermination()
+    return started
 
 
 def read_kpis(spark: SparkSession, table: str) -> DataFrame:
