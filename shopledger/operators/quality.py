@@ -5,7 +5,7 @@ separate markets), and product codes can be sold under several names.
 These jobs show where that happens, so the source systems can be fixed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.text import title_case
@@ -13,9 +13,11 @@ from shopledger.operators.cleaning import LINES_CTE_SQL, TITLE_CASE_SQL
 
 
 def country_spellings(raw: DataFrame) -> DataFrame:
-    """One row per country name that is written more than one way, after
-    dropping spaces at both ends and lower-casing: the spellings (sorted,
-    binary order), how many there are, and the lines carrying them."""
+    """One row per spelling of a country name that is written more than one
+    way (after dropping spaces at both ends and lower-casing): the shared
+    key, the spelling, its lines, and how many spellings the key has.  The
+    spelling count comes from a window over the per-spelling rows, which
+    Spark streams and spills, so no group is ever held as one value."""
     key = F.lower(F.trim(F.col("country")))
     per_spelling = (
         raw.filter(F.col("country").isNotNull())
@@ -23,13 +25,9 @@ def country_spellings(raw: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"))
     )
     return (
-        per_spelling.groupBy("country_key")
-        .agg(
-            F.count(F.lit(1)).alias("spellings"),
-            F.sort_array(F.collect_list("country")).alias("spelling_list"),
-            F.sum("lines").alias("lines"),
-        )
+        per_spelling.withColumn("spellings", F.count(F.lit(1)).over(Window.partitionBy("country_key")))
         .filter(F.col("spellings") > 1)
+        .select("country_key", "country", "lines", "spellings")
     )
 
 
@@ -54,10 +52,9 @@ def product_name_variants(raw: DataFrame) -> DataFrame:
 
 COUNTRY_SPELLINGS_SQL = f"""WITH {LINES_CTE_SQL},
 s AS (SELECT lower(trim(country, ' ')) AS country_key, country, count(*) AS lines
-      FROM conformed WHERE country IS NOT NULL GROUP BY 1, 2)
-SELECT country_key, count(*) AS spellings, list_sort(list(country)) AS spelling_list,
-       CAST(sum(lines) AS BIGINT) AS lines
-FROM s GROUP BY country_key HAVING count(*) > 1"""
+      FROM conformed WHERE country IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT *, count(*) OVER (PARTITION BY country_key) AS spellings FROM s)
+SELECT country_key, country, lines, spellings FROM c WHERE spellings > 1"""
 
 PRODUCT_NAME_VARIANTS_SQL = f"""WITH {LINES_CTE_SQL}
 SELECT stock_code, count(DISTINCT description) AS raw_names,
