@@ -105,8 +105,8 @@ def clean_and_store(raw: DataFrame, path: str) -> DataFrame:
     stored beside it (``<path>_reports``) and logged.  Returns the rows read
     back."""
     spark = raw.sparkSession
-    storage.write_processed(cleaning.clean_lines(raw), path)
-    stored = storage.read_processed(spark, path)
+    version = storage.write_processed(cleaning.clean_lines(raw), path)
+    stored = storage.read_processed_version(spark, version)
     storage.run_concurrently(
         [
             lambda: _store_report(cleaning.cleaning_funnel(raw), f"{path}_reports/cleaning_funnel", "cleaning funnel"),

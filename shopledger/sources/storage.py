@@ -157,7 +157,12 @@ def write_processed(lines: DataFrame, path: str, partition_by: tuple[str, ...] =
 def read_processed(spark: SparkSession, path: str) -> DataFrame:
     """Scan the newest complete clean table under ``path`` with its declared
     schema and column order."""
-    return spark.read.schema(CLEAN_SCHEMA).parquet(_require_latest(spark, path)).select(*CLEAN_COLUMNS)
+    return read_processed_version(spark, _require_latest(spark, path))
+
+
+def read_processed_version(spark: SparkSession, version: str) -> DataFrame:
+    """Scan one stored version of the clean table."""
+    return spark.read.schema(CLEAN_SCHEMA).parquet(version).select(*CLEAN_COLUMNS)
 
 
 def _require_latest(spark: SparkSession, path: str) -> str:
