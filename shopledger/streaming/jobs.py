@@ -19,13 +19,17 @@ BATCH_COLUMN = "batch_id"
 
 WORKBOOK_LISTING_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 
+# New files taken per micro-batch: bounds a batch (and its state update) when
+# a stream first starts on a folder that already holds a long history.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 # ---------------------------------------------------------------------------
 # Sources
 
 
 def read_line_stream(
-    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """New Parquet files of loaded invoice lines landing in ``folder``."""
     reader = spark.readStream.schema(LOADED_SCHEMA).option("pathGlobFilter", glob)
@@ -35,7 +39,7 @@ def read_line_stream(
 
 
 def read_workbook_listing_stream(
-    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """New Parquet files of a stored workbook listing landing in ``folder``."""
     reader = spark.readStream.schema(WORKBOOK_LISTING_SCHEMA).option("pathGlobFilter", glob)
@@ -44,12 +48,16 @@ def read_workbook_listing_stream(
     return reader.parquet(folder)
 
 
-def read_landing_workbooks_stream(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+def read_landing_workbooks_stream(
+    spark: SparkSession, folder: str, glob: str = "*.xlsx", max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """New workbook files landing in ``folder`` (recursively), as a binary listing."""
     return (
         spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(folder)
         .withColumnRenamed("modificationTime", "modification_time")
     )

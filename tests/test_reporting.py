@@ -85,3 +85,19 @@ def test_stream_ingest_workbooks_resumes(spark, scratch):
 def test_run_result_names(edge_raw):
     assert tuple(runs.run_all(cleaning.clean_lines(edge_raw))) == runs.MAIN_RESULTS
     assert tuple(runs.run_light(edge_raw)) == runs.LIGHT_RESULTS
+
+
+def test_landing_workbook_stream(spark, scratch):
+    from tests.test_workbooks import ROWS, build_workbook
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(landing, "u000"))
+    content = build_workbook(ROWS[:3])
+    for name in ("a.xlsx", "b.xlsx"):
+        with open(os.path.join(landing, "u000", name), "wb") as fh:
+            fh.write(content)
+    out = os.path.join(scratch, "wb")
+    stream = streaming.read_landing_workbooks_stream(spark, landing, max_files_per_trigger=1)
+    streaming.stream_ingest_workbooks(stream, f"{out}/lines", f"{out}/errors", f"{out}/ck")
+    lines = streaming.read_ingested_workbook_lines(spark, f"{out}/lines")
+    assert lines.count() == 6
