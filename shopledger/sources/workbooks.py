@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopledger.schema import RAW_COLUMNS, WORKBOOK_LINE_SCHEMA
+from shopledger.sources.tables import read_landing_files
 
 MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -431,10 +432,4 @@ def read_workbooks(spark, landing_dir: str, glob: str = "*.xlsx") -> DataFrame:
     """Typed raw lines (with source_path) of every workbook in a landing
     folder, read recursively as a binary-file listing and decoded on the
     executors; unreadable files give no lines."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(landing_dir)
-    )
-    return workbook_lines(decode_workbook_files(files))
+    return workbook_lines(decode_workbook_files(read_landing_files(spark, landing_dir, glob)))
