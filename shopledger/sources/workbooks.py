@@ -357,19 +357,20 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 if content is None:
                     raise WorkbookError("no content")
                 wb = Workbook(content)
-                # A first pass reads the whole sheet, so a file damaged part
-                # way through yields no lines at all, only its error record;
-                # memory stays at one row, whatever the file size.
-                for _ in wb.rows():
-                    pass
+                # The file's lines are held as compact Arrow batches until the
+                # sheet has been read to its end, so a file damaged part way
+                # yields no lines at all, only its error record.  A sheet holds
+                # at most 1,048,576 rows, which bounds what is held.
+                held: list[pa.RecordBatch] = []
                 chunk: list[tuple] = []
                 for values in wb.rows():
                     chunk.append(convert_row(values, wb.date1904))
                     if len(chunk) >= CHUNK_ROWS:
-                        yield _lines_batch(chunk, path, None)
+                        held.append(_lines_batch(chunk, path, None))
                         chunk = []
                 if chunk:
-                    yield _lines_batch(chunk, path, None)
+                    held.append(_lines_batch(chunk, path, None))
+                yield from held
             except WorkbookError as e:
                 # an error row: line fields NULL, path and reason set
                 yield _lines_batch([(None,) * len(RAW_COLUMNS)], path, str(e))
@@ -402,8 +403,9 @@ def decode_workbook_files(files: DataFrame) -> DataFrame:
 
     Works on batch and streaming listings alike.  A task's input is one scan
     split (at most ``spark.sql.files.maxPartitionBytes`` of file content, or
-    one larger file), and its output leaves in chunks of ``CHUNK_ROWS`` lines,
-    so memory per task stays bounded; a sheet holds at most 1,048,576 rows.
+    one larger file), and a file's lines are held as Arrow batches of
+    ``CHUNK_ROWS`` lines until its sheet is fully read; a sheet holds at most
+    1,048,576 rows, so memory per task stays bounded.
     """
     return files.select("path", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
 
