@@ -226,7 +226,7 @@ def read_json(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
-def export_json(results: dict[str, DataFrame], folder: str, max_workers: int = 4) -> DataFrame:
+def export_json(results: dict[str, DataFrame], folder: str, max_workers: int = 8) -> DataFrame:
     """Write each named result as a JSON Lines dataset, one object per row,
     NULL fields as null and timestamps as 'yyyy-MM-dd HH:mm:ss' text;
     ``kpis`` nests its dates under ``date_range`` as ``start`` and ``end``.
