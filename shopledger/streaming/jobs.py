@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopledger.functions.money import amount_dec
 from shopledger.operators.cleaning import AMOUNT_SQL, LINES_CTE_SQL, clean_lines
-from shopledger.operators.customers import CUSTOMER_SEGMENTS_SQL
-from shopledger.operators.customers import segment_label
+from shopledger.operators.customers import CUSTOMER_SEGMENTS_SQL, segment_label
 from shopledger.schema import CLEAN_SCHEMA, LOADED_SCHEMA, WORKBOOK_LINE_SCHEMA
 from shopledger.sources import storage
 from shopledger.sources.conform import conform_invoice_lines
