@@ -101,3 +101,23 @@ def test_landing_workbook_stream(spark, scratch):
     streaming.stream_ingest_workbooks(stream, f"{out}/lines", f"{out}/errors", f"{out}/ck")
     lines = streaming.read_ingested_workbook_lines(spark, f"{out}/lines")
     assert lines.count() == 6
+
+
+def test_full_and_light_runs_store_their_outputs(spark, edge_raw, scratch):
+    from shopledger.sources import storage
+
+    work = os.path.join(scratch, "run")
+    counts = {r.result_name: r.row_count for r in runs.full_analysis_run(edge_raw, work).collect()}
+    assert set(counts) == set(runs.MAIN_RESULTS) and counts["kpis"] == 1 and counts["customer_segments"] == 5
+    assert storage.is_complete(spark, f"{work}/clean_lines")
+    assert storage.is_complete(spark, f"{work}/export")
+    report = spark.read.text(storage.latest_version(spark, os.path.join(work, "reports", "report_text"))).collect()
+    text = [r.value for r in report]
+    assert text[0] == "KEY PERFORMANCE INDICATORS" and "PEAK HOURS" in text and "TOP 10 COUNTRIES BY REVENUE" in text
+    summary = storage.read_latest(spark, f"{work}/reports/dataset_summary").first()
+    assert summary.total_records == 9
+
+    light = {r.result_name: r.row_count for r in runs.simple_analysis_run(edge_raw, os.path.join(scratch, "light")).collect()}
+    assert tuple(light) == runs.LIGHT_RESULTS and light["spend_histogram"] == 50 and light["raw_overview"] == 1
+    removed = storage.read_latest(spark, os.path.join(scratch, "light", "reports", "light_profile")).first()
+    assert (removed.initial_rows, removed.light_rows, removed.light_removed) == (17, 11, 6)
