@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.money import amount_dec
 
-KPI_RSD = 0.02
-GROUP_RSD = 0.03
+KPI_RSD = 0.01
+GROUP_RSD = 0.02
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 QUANTILE_ACCURACY = 10000  # rank error at most 1/accuracy of the customers
 
