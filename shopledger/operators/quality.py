@@ -1,4 +1,5 @@
-"""Naming quality: spellings that the analyses keep apart.
+"""Data quality: spellings that the analyses keep apart, and invoices whose
+lines disagree.
 
 Country texts are compared exactly everywhere ('germany' and ' Germany' are
 separate markets), and product codes can be sold under several names.
@@ -47,6 +48,24 @@ def product_name_variants(raw: DataFrame) -> DataFrame:
     )
 
 
+def inconsistent_invoices(raw: DataFrame) -> DataFrame:
+    """One row per invoice number whose lines do not all carry the same
+    customer, time and country (distinct non-NULL values counted), with its
+    lines and the number of distinct customers, times and countries.  A
+    per-invoice aggregation, partial in every task before the shuffle."""
+    per_invoice = (
+        raw.filter(F.col("invoice_no").isNotNull())
+        .groupBy("invoice_no")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.count_distinct("invoice_ts").alias("times"),
+            F.count_distinct("country").alias("countries"),
+        )
+    )
+    return per_invoice.filter((F.col("customers") > 1) | (F.col("times") > 1) | (F.col("countries") > 1))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the table ``invoice_lines``.
 
@@ -61,3 +80,10 @@ SELECT stock_code, count(DISTINCT description) AS raw_names,
        count(DISTINCT {TITLE_CASE_SQL}) AS clean_names, count(*) AS lines
 FROM conformed WHERE stock_code IS NOT NULL AND description IS NOT NULL
 GROUP BY stock_code HAVING count(DISTINCT description) > 1"""
+
+INCONSISTENT_INVOICES_SQL = f"""WITH {LINES_CTE_SQL}
+SELECT invoice_no, count(*) AS lines, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT invoice_ts) AS times, count(DISTINCT country) AS countries
+FROM conformed WHERE invoice_no IS NOT NULL
+GROUP BY invoice_no
+HAVING count(DISTINCT customer_id) > 1 OR count(DISTINCT invoice_ts) > 1 OR count(DISTINCT country) > 1"""

@@ -160,6 +160,10 @@ def product_name_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.product_name_variants(raw_lines(spark, data_dir))
 
 
+def inconsistent_invoices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.inconsistent_invoices(raw_lines(spark, data_dir))
+
+
 def clean_lines_light_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return light(spark, data_dir)
 

@@ -1,5 +1,7 @@
 import math
 
+from tests.conftest import ts
+
 from pyspark.sql import functions as F
 
 from shopledger.operators import cleaning, profiling
@@ -113,3 +115,23 @@ def test_returns_and_repeated_lines(edge_raw):
     # the two voucher lines of invoice 1006 are the only identical pair
     assert (d.total_rows, d.distinct_rows, d.repeated_groups, d.extra_copies) == (17, 16, 1, 1)
     assert abs(d.extra_value - 0.002) < 1e-12
+
+
+def test_inconsistent_invoices(spark, edge_raw):
+    from shopledger.operators import quality
+
+    assert quality.inconsistent_invoices(edge_raw).count() == 0
+    # made-up lines: invoice 9 has two customers and two countries
+    extra = conform_rows(spark, [
+        ("9", "A", "X", 1, ts("2025-01-01 10:00"), 1.0, 1.0, "Ireland"),
+        ("9", "B", "Y", 1, ts("2025-01-01 10:00"), 1.0, 2.0, "France"),
+    ])
+    rows = quality.inconsistent_invoices(edge_raw.unionByName(extra)).collect()
+    assert [(r.invoice_no, r.lines, r.customers, r.times, r.countries) for r in rows] == [("9", 2, 2, 1, 2)]
+
+
+def conform_rows(spark, rows):
+    from shopledger.schema import LOADED_SCHEMA
+    from shopledger.sources.conform import conform_invoice_lines
+
+    return conform_invoice_lines(spark.createDataFrame(rows, LOADED_SCHEMA))
