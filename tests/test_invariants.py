@@ -73,3 +73,22 @@ def test_dominant_customer_is_pre_aggregated(spark):
     assert "partial_sum" in plan[first_exchange:]
     big = stats.filter(F.col("customer_id") == 10001).first()
     assert (big.order_count, big.unique_products, big.total_spent) == (1000, 50, 2000.0)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, edge_raw):
+    lines = cleaning.clean_lines(edge_raw)
+
+    def snapshot():
+        return (
+            sorted(map(tuple, temporal.hourly_sales(lines).collect()), key=repr),
+            sorted(map(tuple, temporal.calendar_daily_sales(lines).collect()), key=repr),
+            sorted(map(tuple, customers.customer_retention(lines).collect()), key=repr),
+        )
+
+    before = snapshot()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert snapshot() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
