@@ -84,6 +84,8 @@ def store_path(spark: SparkSession, source: str, name: str) -> str:
 
 
 def hadoop_path(spark: SparkSession, path: str):
+    """(Hadoop Path, FileSystem) for ``path``, for metadata calls on any
+    file system the cluster can read (HDFS, object stores, local)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
