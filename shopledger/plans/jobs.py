@@ -60,6 +60,7 @@ def light(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_invoice_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded lines in the typed raw schema (NaN to NULL, whole customer numbers)."""
     return raw_lines(spark, data_dir)
 
 
@@ -78,6 +79,7 @@ def conform_export_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_value_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and failing values per column of the text export."""
     return conform.export_value_errors(tables.read_export_rows(spark, data_dir))
 
 
@@ -103,6 +105,7 @@ def ingest_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded file: readable, sheets, data rows, date system, bytes."""
     return workbooks.validate_workbook_files(tables.read_workbook_files(spark, data_dir))
 
 
@@ -114,24 +117,29 @@ def clean_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def clean_and_store_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines stored as a new version of the clean table, read back."""
     return runs.clean_and_store(raw_lines(spark, data_dir), clean_path(spark, data_dir))
 
 
 def load_or_build_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored clean table, built and stored first when none is complete."""
     return runs.load_or_build(raw_lines(spark, data_dir), clean_path(spark, data_dir))
 
 
 def full_analysis_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the fourteen main results after storing, exporting and reporting them."""
     work = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "full_run")
     return runs.full_analysis_run(raw_lines(spark, data_dir), work)
 
 
 def simple_analysis_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the eight light-profile results after storing them for the dashboard."""
     work = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "light_run")
     return runs.simple_analysis_run(raw_lines(spark, data_dir), work)
 
 
 def export_results_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records written per main result in a new JSON Lines export."""
     work = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "full_run")
     lines = runs.load_or_build(raw_lines(spark, data_dir), f"{work}/clean_lines")
     return storage.export_json(runs.run_all(lines), f"{work}/export")
@@ -141,54 +149,67 @@ def export_results_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows left after each cleaning rule, and kept and removed by the light profile."""
     return cleaning.cleaning_funnel(raw_lines(spark, data_dir))
 
 
 def returns_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled lines, invoices, units and value given back per month."""
     return returns.returns_summary(raw_lines(spark, data_dir))
 
 
 def repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines repeated identically: distinct lines, repeated groups, extra copies, value."""
     return returns.repeated_lines(raw_lines(spark, data_dir))
 
 
 def country_spellings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of country names written more than one way."""
     return quality.country_spellings(raw_lines(spark, data_dir))
 
 
 def product_name_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes sold under more than one name."""
     return quality.product_name_variants(raw_lines(spark, data_dir))
 
 
 def inconsistent_invoices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose lines disagree on customer, time or country."""
     return quality.inconsistent_invoices(raw_lines(spark, data_dir))
 
 
 def clean_lines_light_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Light-profile lines: anonymous and non-positive lines dropped, names raw."""
     return light(spark, data_dir)
 
 
 def raw_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, time range and distinct customers, products and countries before cleaning."""
     return profiling.raw_overview(raw_lines(spark, data_dir))
 
 
 def dataset_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the clean lines: size, columns, range, distinct counts, revenue."""
     return profiling.dataset_summary(clean(spark, data_dir))
 
 
 def describe_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of quantity, price and amount."""
     return profiling.describe_numeric(clean(spark, data_dir))
 
 
 def kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures: revenue, lines, customers, products, ratios, date range."""
     return profiling.kpis(clean(spark, data_dir))
 
 
 def basket_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice-level basket value and size and mean customer spend (light lines)."""
     return profiling.basket_summary(light(spark, data_dir))
 
 
 def preview_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten clean lines in a repeatable order."""
     return profiling.preview_lines(clean(spark, data_dir))
 
 
@@ -196,60 +217,74 @@ def preview_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime value per customer."""
     return customers.customer_stats(clean(spark, data_dir))
 
 
 def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime value per customer with its value segment."""
     return customers.customer_segments(clean(spark, data_dir))
 
 
 def segment_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and mean figures of each value segment."""
     return customers.segment_summary(customers.customer_segments(clean(spark, data_dir)))
 
 
 def segment_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value segment's percentage of customers."""
     summary = customers.segment_summary(customers.customer_segments(clean(spark, data_dir)))
     return customers.segment_shares(summary)
 
 
 def customer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase-frequency class and lifespan per customer."""
     return customers.customer_retention(clean(spark, data_dir))
 
 
 def retention_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, mean purchases and mean lifespan of each frequency class."""
     return customers.retention_summary(customers.customer_retention(clean(spark, data_dir)))
 
 
 def retention_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each frequency class's percentage of customers."""
     summary = customers.retention_summary(customers.customer_retention(clean(spark, data_dir)))
     return customers.retention_shares(summary)
 
 
 def spend_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width histogram of spend per customer (light lines)."""
     return customers.spend_histogram(light(spark, data_dir))
 
 
 def high_value_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of customers in the High Value segment."""
     return customers.high_value_share(clean(spark, data_dir))
 
 
 def customer_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment, class, spend, lines, lifespan and countries per customer."""
     return customers.customer_profile(clean(spark, data_dir))
 
 
 def segment_retention_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and spend per (segment, frequency class)."""
     return customers.segment_retention_matrix(clean(spark, data_dir))
 
 
 def top_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty best (customer, country) pairs by spend."""
     return customers.top_customers(clean(spark, data_dir))
 
 
 def top_spenders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best customers by spend across countries."""
     return customers.top_spenders(clean(spark, data_dir))
 
 
 def top_spenders_with_invoices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best customers by spend with invoices and units (light lines)."""
     return customers.top_spenders_with_invoices(light(spark, data_dir))
 
 
@@ -257,34 +292,42 @@ def top_spenders_with_invoices_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def product_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and lines per (code, cleaned name)."""
     return products.product_sales(clean(spark, data_dir))
 
 
 def category_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per category, the leading capitals of the stock code."""
     return products.category_analysis(clean(spark, data_dir))
 
 
 def top_products_by_quantity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty best sellers by units."""
     return products.top_products_by_quantity(clean(spark, data_dir))
 
 
 def top_products_by_quantity_light_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best sellers by units with raw names (light lines)."""
     return products.top_products_by_quantity_light(light(spark, data_dir))
 
 
 def top_products_by_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty best sellers by revenue."""
     return products.top_products_by_revenue(clean(spark, data_dir))
 
 
 def top_descriptions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten raw names with the most units (light lines)."""
     return products.top_descriptions(light(spark, data_dir))
 
 
 def top_products_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combined revenue of the three best sellers."""
     return products.top_products_revenue(clean(spark, data_dir))
 
 
 def product_monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per stock code and month."""
     return products.product_monthly_sales(clean(spark, data_dir))
 
 
@@ -292,58 +335,72 @@ def product_monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and lines per hour of day."""
     return temporal.hourly_sales(clean(spark, data_dir))
 
 
 def daily_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and lines per weekday, Sunday first."""
     return temporal.daily_sales(clean(spark, data_dir))
 
 
 def monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, lines and active customers per month."""
     return temporal.monthly_sales(clean(spark, data_dir))
 
 
 def monthly_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue and customers by 'yyyy-MM' label (light lines)."""
     return temporal.monthly_trend(light(spark, data_dir))
 
 
 def weekday_hour_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and lines per (weekday, hour)."""
     return temporal.weekday_hour_sales(clean(spark, data_dir))
 
 
 def calendar_daily_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, lines, invoices and customers per calendar date."""
     return temporal.calendar_daily_sales(clean(spark, data_dir))
 
 
 def peak_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest hours by lines."""
     return temporal.peak_hours(clean(spark, data_dir))
 
 
 def best_sales_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday with the most revenue."""
     return temporal.best_sales_day(clean(spark, data_dir))
 
 
 def country_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, lines, customers and mean line value per country."""
     return geography.country_analysis(clean(spark, data_dir))
 
 
 def country_monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, lines and customers per country and month."""
     return geography.country_monthly_sales(clean(spark, data_dir))
 
 
 def top_countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten countries with the most revenue."""
     return geography.top_countries(clean(spark, data_dir))
 
 
 def top_countries_light_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten countries with the most revenue (light lines)."""
     return geography.top_countries_light(light(spark, data_dir))
 
 
 def market_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue lead of the first market over the second."""
     return geography.market_gap(clean(spark, data_dir))
 
 
 def leaders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winners of the main rankings in one row."""
     return insights.leaders(clean(spark, data_dir))
 
 
@@ -351,10 +408,12 @@ def leaders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business report as numbered text lines."""
     return reporting.report_lines(runs.run_all(clean(spark, data_dir)))
 
 
 def chart_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers behind the report charts, in long form."""
     return reporting.chart_series(runs.run_all(clean(spark, data_dir)))
 
 
@@ -362,18 +421,22 @@ def chart_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact line count with sketch-estimated distinct customers and products."""
     return approx.approx_kpis(clean(spark, data_dir))
 
 
 def approx_monthly_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-estimated active customers per month."""
     return approx.approx_monthly_customers(clean(spark, data_dir))
 
 
 def approx_product_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-estimated distinct customers per stock code."""
     return approx.approx_product_reach(clean(spark, data_dir))
 
 
 def spend_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of spend per customer."""
     return approx.spend_quantiles(clean(spark, data_dir))
 
 
@@ -396,30 +459,35 @@ def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams new lines into the clean table; returns the table."""
     table = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/clean_lines")
     streaming.stream_clean_lines(_line_stream(spark, data_dir), table, f"{table}_checkpoint")
     return streaming.read_streamed_clean_lines(spark, table)
 
 
 def stream_hourly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams new lines into running revenue per date and hour; returns it."""
     table = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/hourly_revenue")
     streaming.stream_hourly_revenue(_line_stream(spark, data_dir), table, f"{table}_checkpoint")
     return streaming.read_hourly_revenue(spark, table)
 
 
 def stream_customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams new lines into running spend and segment per customer; returns it."""
     table = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/customer_segments")
     streaming.stream_customer_segments(_line_stream(spark, data_dir), table, f"{table}_checkpoint")
     return streaming.read_customer_segments(spark, table)
 
 
 def stream_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams new lines into running headline figures; returns them."""
     table = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/kpis")
     streaming.stream_kpis(_line_stream(spark, data_dir), table, f"{table}_checkpoint")
     return streaming.read_kpis(spark, table)
 
 
 def stream_ingest_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams new uploads through the decoder; returns all ingested lines."""
     folder, glob = _stream_source(spark, data_dir, tables.WORKBOOK_FILES)
     listing = streaming.read_workbook_listing_stream(spark, folder, glob)
     base = storage.store_path(spark, _table(data_dir, tables.WORKBOOK_FILES), "stream/workbooks")
