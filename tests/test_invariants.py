@@ -92,3 +92,32 @@ def test_results_do_not_depend_on_session_time_zone(spark, edge_raw):
         assert snapshot() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@pytest.mark.parametrize(
+    "job,measure,n",
+    [
+        ("top_products_by_revenue", "total_revenue", 20),
+        ("top_products_by_quantity", "total_quantity", 20),
+        ("top_products_by_quantity_light", "total_quantity", 10),
+        ("top_descriptions", "total_quantity", 10),
+        ("top_customers", "total_spent", 20),
+        ("top_spenders", "total_spent", 10),
+        ("top_spenders_with_invoices", "total_spent", 10),
+        ("top_countries", "total_revenue", 10),
+        ("top_countries_light", "total_revenue", 10),
+        ("peak_hours", "order_count", 5),
+    ],
+)
+def test_rankings_are_ordered(spark, data_root, job, measure, n):
+    rows = sorted(getattr(jobs, f"{job}_job")(spark, f"{data_root}/sf0.01").collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in rows] == list(range(1, n + 1))
+    values = [r[measure] for r in rows]
+    assert values == sorted(values, reverse=True)
+
+
+def test_preview_is_in_key_order(spark, data_root):
+    rows = sorted(jobs.preview_lines_job(spark, f"{data_root}/sf0.01").collect(), key=lambda r: r.position)
+    keys = [(r.invoice_no, r.description, r.quantity, r.unit_price) for r in rows]
+    assert [r.position for r in rows] == list(range(1, 11))
+    assert keys == sorted(keys, key=lambda k: tuple((x is not None, x) for x in k))
