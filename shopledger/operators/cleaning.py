@@ -118,12 +118,12 @@ def clean_lines_light(raw: DataFrame, min_quantity: int = 0, min_unit_price: flo
     )
 
 
-def cleaning_funnel(raw: DataFrame) -> DataFrame:
+def cleaning_funnel(raw: DataFrame, min_quantity: int = 0, min_unit_price: float = 0) -> DataFrame:
     """Rows surviving each successive rule of the full profile, and rows kept
     and removed by the light profile.  One scan, one global aggregate."""
     cust = has_customer()
     desc = cust & has_description()
-    pos = is_positive_sale()
+    pos = is_positive_sale(min_quantity, min_unit_price)
     return raw.agg(
         F.count(F.lit(1)).alias("initial_rows"),
         F.count_if(cust).alias("after_customer"),

@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopledger.config import DEFAULT_SETTINGS, AnalysisSettings
 from shopledger.operators import cleaning, customers, geography, products, profiling, temporal
 from shopledger.operators.reporting import report_lines
 from shopledger.sources import storage
@@ -49,7 +50,10 @@ LIGHT_RESULTS = (
 
 
 def run_all(
-    lines: DataFrame, customer_rows: DataFrame | None = None, product_rows: DataFrame | None = None
+    lines: DataFrame,
+    customer_rows: DataFrame | None = None,
+    product_rows: DataFrame | None = None,
+    settings: AnalysisSettings = DEFAULT_SETTINGS,
 ) -> dict[str, DataFrame]:
     """The fourteen main results over clean lines, as lazy DataFrames.
 
@@ -62,19 +66,19 @@ def run_all(
     """
     cust = customer_rows if customer_rows is not None else customers.customer_rows(lines)
     prod = product_rows if product_rows is not None else products.product_rows(lines)
-    segments = customers.segments_from_rows(cust)
-    retention = customers.retention_from_rows(cust)
+    segments = customers.segments_from_rows(cust, settings.high_value, settings.medium_value)
+    retention = customers.retention_from_rows(cust, settings.occasional_max, settings.regular_max)
     return {
         "kpis": profiling.kpis(lines),
-        "top_products_by_quantity": products.rank_by_quantity(prod),
-        "top_products_by_revenue": products.rank_by_revenue(prod),
+        "top_products_by_quantity": products.rank_by_quantity(prod, settings.top_products),
+        "top_products_by_revenue": products.rank_by_revenue(prod, settings.top_products),
         "customer_segments": segments,
         "segment_summary": customers.segment_summary(segments),
-        "top_customers": customers.top_customers(lines),
+        "top_customers": customers.top_customers(lines, settings.top_customers),
         "hourly_sales": temporal.hourly_sales(lines),
         "daily_sales": temporal.daily_sales(lines),
         "monthly_sales": temporal.monthly_sales(lines),
-        "peak_hours": temporal.peak_hours(lines),
+        "peak_hours": temporal.peak_hours(lines, settings.peak_hours),
         "country_analysis": geography.country_analysis(lines),
         "category_analysis": products.category_analysis(lines),
         "customer_retention": retention,
@@ -82,34 +86,41 @@ def run_all(
     }
 
 
-def run_light(raw: DataFrame) -> dict[str, DataFrame]:
+def run_light(raw: DataFrame, settings: AnalysisSettings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
     """The eight light-profile results: the raw profile, then best sellers,
     top spenders, top countries, monthly trend, top names, spend histogram
     and basket figures over light lines."""
-    light = cleaning.clean_lines_light(raw)
+    light = cleaning.clean_lines_light(raw, settings.min_quantity, settings.min_unit_price)
+    n = settings.top_light
     return {
         "raw_overview": profiling.raw_overview(raw),
-        "top_products_by_quantity_light": products.top_products_by_quantity_light(light),
-        "top_spenders_with_invoices": customers.top_spenders_with_invoices(light),
-        "top_countries_light": geography.top_countries_light(light),
+        "top_products_by_quantity_light": products.top_products_by_quantity_light(light, n),
+        "top_spenders_with_invoices": customers.top_spenders_with_invoices(light, n),
+        "top_countries_light": geography.top_countries_light(light, n),
         "monthly_trend": temporal.monthly_trend(light),
-        "top_descriptions": products.top_descriptions(light),
-        "spend_histogram": customers.spend_histogram(light),
+        "top_descriptions": products.top_descriptions(light, n),
+        "spend_histogram": customers.spend_histogram(light, settings.histogram_bins),
         "basket_summary": profiling.basket_summary(light),
     }
 
 
-def clean_and_store(raw: DataFrame, path: str) -> DataFrame:
+def clean_and_store(raw: DataFrame, path: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Clean raw lines by the full profile and store them as the new version
     of the table at ``path``; the cleaning funnel and the dataset summary are
     stored beside it (``<path>_reports``) and logged.  Returns the rows read
     back."""
     spark = raw.sparkSession
-    version = storage.write_processed(cleaning.clean_lines(raw), path)
+    version = storage.write_processed(
+        cleaning.clean_lines(raw, settings.min_quantity, settings.min_unit_price), path
+    )
     stored = storage.read_processed_version(spark, version)
     storage.run_concurrently(
         [
-            lambda: _store_report(cleaning.cleaning_funnel(raw), f"{path}_reports/cleaning_funnel", "cleaning funnel"),
+            lambda: _store_report(
+                cleaning.cleaning_funnel(raw, settings.min_quantity, settings.min_unit_price),
+                f"{path}_reports/cleaning_funnel",
+                "cleaning funnel",
+            ),
             lambda: _store_report(
                 profiling.dataset_summary(stored), f"{path}_reports/dataset_summary", "dataset summary"
             ),
@@ -124,14 +135,14 @@ def _store_report(df: DataFrame, path: str, what: str) -> None:
     log.info("%s: %s", what, row.asDict() if row else {})
 
 
-def load_or_build(raw: DataFrame, path: str) -> DataFrame:
+def load_or_build(raw: DataFrame, path: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The stored clean lines at ``path`` when a complete version exists (no
     freshness check); otherwise build, store and read them back.  A version
     whose write was cut short has no commit marker and is never returned."""
     spark = raw.sparkSession
     if storage.is_complete(spark, path):
         return storage.read_processed(spark, path)
-    return clean_and_store(raw, path)
+    return clean_and_store(raw, path, settings)
 
 
 def write_report(results: dict[str, DataFrame], path: str) -> DataFrame:
@@ -142,12 +153,12 @@ def write_report(results: dict[str, DataFrame], path: str) -> DataFrame:
     return lines
 
 
-def full_analysis_run(raw: DataFrame, work_dir: str) -> DataFrame:
+def full_analysis_run(raw: DataFrame, work_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Load or build the clean table, compute the fourteen results, export
     them as JSON Lines, write the text report.  Returns one row per result
     with its row count, read back from the export."""
     spark = raw.sparkSession
-    lines = load_or_build(raw, f"{work_dir}/clean_lines")
+    lines = load_or_build(raw, f"{work_dir}/clean_lines", settings)
     _store_report(profiling.dataset_summary(lines), f"{work_dir}/reports/dataset_summary", "dataset summary")
     stage = f"{work_dir}/stage"
     cust_path, prod_path = storage.run_concurrently(
@@ -156,23 +167,25 @@ def full_analysis_run(raw: DataFrame, work_dir: str) -> DataFrame:
             lambda: storage.write_table(products.product_rows(lines), f"{stage}/products"),
         ]
     )
-    results = run_all(lines, spark.read.parquet(cust_path), spark.read.parquet(prod_path))
+    results = run_all(lines, spark.read.parquet(cust_path), spark.read.parquet(prod_path), settings)
     exported = storage.export_json(results, f"{work_dir}/export")
     write_report(storage.read_exported(results, f"{work_dir}/export"), f"{work_dir}/reports/report_text")
     return exported.select("result_name", F.col("records").alias("row_count"))
 
 
-def simple_analysis_run(raw: DataFrame, work_dir: str) -> DataFrame:
+def simple_analysis_run(raw: DataFrame, work_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The light-profile run: log the rows the light profile removes, store
     each of the eight results as a table for the dashboard and return their
     row counts, read back from the stored tables."""
     spark: SparkSession = raw.sparkSession
     _store_report(
-        cleaning.cleaning_funnel(raw).select("initial_rows", "light_rows", "light_removed"),
+        cleaning.cleaning_funnel(raw, settings.min_quantity, settings.min_unit_price).select(
+            "initial_rows", "light_rows", "light_removed"
+        ),
         f"{work_dir}/reports/light_profile",
         "light profile",
     )
-    results = run_light(raw)
+    results = run_light(raw, settings)
     paths = {name: f"{work_dir}/dashboard/{name}" for name in results}
     written = storage.run_concurrently(
         [lambda n=n, d=d: storage.write_table(d, paths[n]) for n, d in results.items()]

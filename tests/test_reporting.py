@@ -121,3 +121,17 @@ def test_full_and_light_runs_store_their_outputs(spark, edge_raw, scratch):
     assert tuple(light) == runs.LIGHT_RESULTS and light["spend_histogram"] == 50 and light["raw_overview"] == 1
     removed = storage.read_latest(spark, os.path.join(scratch, "light", "reports", "light_profile")).first()
     assert (removed.initial_rows, removed.light_rows, removed.light_removed) == (17, 11, 6)
+
+
+def test_settings_change_thresholds_and_lengths(edge_raw):
+    from shopledger.config import AnalysisSettings
+
+    settings = AnalysisSettings(high_value=500, medium_value=50, top_products=3, peak_hours=2, min_unit_price=1)
+    results = runs.run_all(cleaning.clean_lines(edge_raw, settings.min_quantity, settings.min_unit_price), settings=settings)
+    segments = {r.customer_id: (r.segment, r.total_spent) for r in results["customer_segments"].collect()}
+    assert segments[1][0] == "High Value" and segments[3][0] == "Medium Value"
+    # the 0.001 vouchers fall under the minimum price; the 5.00 fee line stays
+    assert segments[4] == ("Low Value", 5.0)
+    assert results["top_products_by_revenue"].count() == 3 and results["peak_hours"].count() == 2
+    light = runs.run_light(edge_raw, AnalysisSettings(top_light=2, histogram_bins=5))
+    assert light["top_descriptions"].count() == 2 and light["spend_histogram"].count() == 5
