@@ -215,7 +215,9 @@ def page_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "archive-records",
     )
     held = records.where("type = 'response'").select(F.col("page").alias("refers_to"), F.col("bytes").alias("held_bytes"), F.col("digest").alias("held_digest"))
-    return records.join(held.dropDuplicates(["refers_to"]), "refers_to", "left").select(
+    revisits = records.where("type = 'revisit'").join(stored(held.dropDuplicates(["refers_to"]), "held-payloads"), "refers_to")
+    found = records.where("type = 'response'").unionByName(revisits, allowMissingColumns=True)
+    return found.select(
         F.col("page").alias("page_id"),
         F.coalesce("held_bytes", "bytes").alias("payload_bytes"),
         F.coalesce("held_digest", "digest").alias("payload_digest"),
