@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm.byte_bpe import byte_bpe
-from shopledger.llm.common import free_name, table
+from shopledger.llm.common import free_name, stored, table
 from shopledger.sources.storage import dataset_key, path_exists, storage_root
 
 #: A text with more tokens is over the limit.
@@ -56,14 +56,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, text: str = "
     misses = texts.join(read_cache(spark, cache, tokenizer), "digest", "left_anti").dropDuplicates(["digest"])
     counted = misses.mapInArrow(count, "digest binary, n_tokens long")
     counted.withColumn("tokenizer", F.lit(tokenizer)).write.mode("append").partitionBy("tokenizer").parquet(cache)
-    known = read_cache(spark, cache, tokenizer).withColumnRenamed("digest", digest)
-    return keyed.join(known, digest).drop(digest)
+    wanted = texts.select("digest").distinct().join(read_cache(spark, cache, tokenizer), "digest")
+    return keyed.join(stored(wanted, "known-counts").withColumnRenamed("digest", digest), digest).drop(digest)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over the limit."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     cache = f"{storage_root(spark)}/shopledger/llm/token-counts/{dataset_key(data_dir)}"
-    counted = count_tokens(table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer, cache)
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
-    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", size.alias("n_bytes"))
+    return count_tokens(docs, tokenizer, cache).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
