@@ -25,7 +25,7 @@ from shopledger.llm.byte_bpe import spans
 from shopledger.llm.common import pack, pack_numbers, stored, table, unpack, unpack_numbers
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 25
 #: Words that a task remembers before it starts afresh.
 MOST_WORDS = 1_000_000
 
@@ -55,12 +55,21 @@ class Block:
         self.bytes += len(data)
 
     def row(self) -> dict:
+        """The block with each bucket's words from frequent to rare, so that most positions are small numbers."""
+        positions = np.concatenate(self.texts)
+        times = np.bincount(positions, minlength=self.buckets * max(map(len, self.words)))
+        moved, words = np.zeros(len(times), np.uint32), []
+        for bucket, own in enumerate(self.words):
+            order = np.argsort(-times[bucket :: self.buckets][: len(own)], kind="stable")
+            moved[order * self.buckets + bucket] = np.arange(len(own)) * self.buckets + bucket
+            if own:
+                words.append({"bucket": bucket, "words": pack(b"\n".join([own[i] for i in order]))})
         return {
             "block": uuid.uuid4().hex,
             "keys": self.keys,
             "lengths": list(map(len, self.texts)),
-            "positions": pack_numbers(np.concatenate(self.texts)),
-            "words": [{"bucket": b, "words": pack(b"\n".join(w))} for b, w in enumerate(self.words) if w],
+            "positions": pack_numbers(moved[positions]),
+            "words": words,
         }
 
 
