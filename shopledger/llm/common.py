@@ -35,17 +35,17 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def pack(data: bytes) -> bytes:
-    return zstandard.compress(data, 1)
+def pack(data: bytes, level: int = 1) -> bytes:
+    return zstandard.compress(data, level)
 
 
 def unpack(data: bytes) -> bytes:
     return zstandard.decompress(data)
 
 
-def pack_numbers(numbers: np.ndarray) -> bytes:
+def pack_numbers(numbers: np.ndarray, level: int = 1) -> bytes:
     """Compressed 32-bit numbers, all lowest bytes first: the high bytes are mostly zero."""
-    return pack(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    return pack(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), level)
 
 
 def unpack_numbers(data: bytes) -> np.ndarray:

@@ -28,6 +28,8 @@ from shopledger.llm.common import pack, pack_numbers, stored, table, unpack, unp
 BLOCK_BYTES = 1 << 25
 #: Words that a task remembers before it starts afresh.
 MOST_WORDS = 1_000_000
+#: Compression of what moves between tasks.
+LEVEL = 9
 
 BLOCKS = "block string, keys array<long>, lengths array<int>, positions binary, words array<struct<bucket:int,words:binary>>"
 
@@ -63,12 +65,12 @@ class Block:
             order = np.argsort(-times[bucket :: self.buckets][: len(own)], kind="stable")
             moved[order * self.buckets + bucket] = np.arange(len(own)) * self.buckets + bucket
             if own:
-                words.append({"bucket": bucket, "words": pack(b"\n".join([own[i] for i in order]))})
+                words.append({"bucket": bucket, "words": pack(b"\n".join([own[i] for i in order]), LEVEL)})
         return {
             "block": uuid.uuid4().hex,
             "keys": self.keys,
             "lengths": list(map(len, self.texts)),
-            "positions": pack_numbers(moved[positions]),
+            "positions": pack_numbers(moved[positions], LEVEL),
             "words": words,
         }
 
@@ -116,7 +118,7 @@ def encode_words(tokenizer_file: str):
                 lengths = np.fromiter(map(len, ids), np.uint32, len(ids))
                 flat = np.fromiter((i for w in ids for i in w), np.uint32, int(lengths.sum()))
                 yield pa.RecordBatch.from_pylist(
-                    [{"block": row["block"], "bucket": row["bucket"], "lengths": pack_numbers(lengths), "ids": pack_numbers(flat)}]
+                    [{"block": row["block"], "bucket": row["bucket"], "lengths": pack_numbers(lengths, LEVEL), "ids": pack_numbers(flat, LEVEL)}]
                 )
 
     return encode
@@ -168,7 +170,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, key: str = "doc_id",
     if tokenizer.decoder is not None or tokenizer.encode(" \n", add_special_tokens=False).ids:
         raise ValueError(f"{tokenizer_file} does not drop white space")
     pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     blocks = stored(texts.mapInArrow(split_words(buckets), BLOCKS), "word-blocks")
     encoded = (
