@@ -38,38 +38,37 @@ NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(%|" + "|".join(map(re.escape, so
 EDGE = re.compile(r"^[^\w$€£+-]+|[^\w%]+$")
 
 LITERAL, NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = range(4)
+PUNCTUATION = 7
 PLACEHOLDERS = np.array([0, *(xxhash.xxh64_intdigest(p) for p in ("<number>", "<name>", "<unit>"))], np.uint64)
 FACTORS = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(WINDOW)], np.uint64)
 
 
-class Templates:
-    """Turns texts into template words; remembers the words it has met."""
+class Templates(dict):
+    """Turns texts into template words; remembers the words it has met, each
+    as a hash of its value with its kind in the lowest bits."""
 
-    MOST_WORDS = 1_000_000
+    MOST_WORDS = 300_000
 
-    def __init__(self):
-        self.known: dict[str, tuple[int, int]] = {}
-
-    def _word(self, word: str) -> tuple[int, int]:
-        """(hash of the value, kind); (0, -1) for mere punctuation."""
-        core = EDGE.sub("", word)
+    def __missing__(self, word: str) -> int:
+        core = word if word.isalnum() else EDGE.sub("", word)
         if not core:
-            return 0, -1
-        kind = NUMBER_SLOT if NUMBER.fullmatch(core) else NAME_SLOT if core[0].isupper() else UNIT_SLOT if core in UNITS else LITERAL
-        return xxhash.xxh64_intdigest(core.lower()), kind
+            value = PUNCTUATION
+        else:
+            kind = NAME_SLOT if core[0].isupper() else UNIT_SLOT if core in UNITS else LITERAL
+            if core[0] in "+-$€£0123456789" and NUMBER.fullmatch(core):
+                kind = NUMBER_SLOT
+            value = xxhash.xxh64_intdigest(core.lower()) & ~7 | kind
+        self[word] = value
+        return value
 
     def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Values and kinds of the text's template words, and the hash of each window."""
         words = (text or "").split()
-        if len(self.known) > self.MOST_WORDS:
-            self.known.clear()
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self._word(word)
-        pairs = [self.known[w] for w in words]
-        values = np.fromiter((v for v, _ in pairs), np.uint64, len(pairs))
-        kinds = np.fromiter((k for _, k in pairs), np.int64, len(pairs))
-        values, kinds = values[kinds >= 0], kinds[kinds >= 0]
+        if len(self) > self.MOST_WORDS:
+            self.clear()
+        values = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        values = values[values != PUNCTUATION]
+        kinds = (values & np.uint64(7)).astype(np.int64)
         after_number = np.concatenate([[False], kinds[:-1] == NUMBER_SLOT])[: len(kinds)]
         kinds[(kinds == UNIT_SLOT) & ~after_number] = LITERAL
         n = len(values) - WINDOW + 1
