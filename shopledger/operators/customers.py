@@ -232,7 +232,7 @@ def spend_histogram(light: DataFrame, bins: int = 50) -> DataFrame:
     same = lo_u == hi_u
     lo = F.when(same, lo_u - F.lit(5000)).otherwise(lo_u)
     hi = F.when(same, hi_u + F.lit(5000)).otherwise(hi_u)
-    bin_of = F.expr(f"least((u - lo) * {int(bins)} div (hi - lo), {int(bins) - 1})").cast("int")
+    bin_of = F.expr(f"least(cast(u - lo as decimal(38, 0)) * {int(bins)} div cast(hi - lo as decimal(38, 0)), {int(bins) - 1})").cast("int")
     counts = (
         spend_units.withColumns({"lo": lo, "hi": hi})
         .groupBy(bin_of.alias("bin"))

@@ -460,28 +460,28 @@ def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams new lines into the clean table; returns the table."""
-    table = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/clean_lines")
+    table = storage.stream_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/clean_lines")
     streaming.stream_clean_lines(_line_stream(spark, data_dir), table, f"{table}_checkpoint")
     return streaming.read_streamed_clean_lines(spark, table)
 
 
 def stream_hourly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams new lines into running revenue per date and hour; returns it."""
-    table = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/hourly_revenue")
+    table = storage.stream_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/hourly_revenue")
     streaming.stream_hourly_revenue(_line_stream(spark, data_dir), table, f"{table}_checkpoint")
     return streaming.read_hourly_revenue(spark, table)
 
 
 def stream_customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams new lines into running spend and segment per customer; returns it."""
-    table = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/customer_segments")
+    table = storage.stream_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/customer_segments")
     streaming.stream_customer_segments(_line_stream(spark, data_dir), table, f"{table}_checkpoint")
     return streaming.read_customer_segments(spark, table)
 
 
 def stream_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams new lines into running headline figures; returns them."""
-    table = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/kpis")
+    table = storage.stream_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/kpis")
     streaming.stream_kpis(_line_stream(spark, data_dir), table, f"{table}_checkpoint")
     return streaming.read_kpis(spark, table)
 
@@ -490,6 +490,6 @@ def stream_ingest_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Streams new uploads through the decoder; returns all ingested lines."""
     folder, glob = _stream_source(spark, data_dir, tables.WORKBOOK_FILES)
     listing = streaming.read_workbook_listing_stream(spark, folder, glob)
-    base = storage.store_path(spark, _table(data_dir, tables.WORKBOOK_FILES), "stream/workbooks")
+    base = storage.stream_path(spark, _table(data_dir, tables.WORKBOOK_FILES), "stream/workbooks")
     streaming.stream_ingest_workbooks(listing, f"{base}/raw_lines", f"{base}/errors", f"{base}/checkpoint")
     return streaming.read_ingested_workbook_lines(spark, f"{base}/raw_lines")

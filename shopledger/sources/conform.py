@@ -156,7 +156,7 @@ WITH s AS (
          THEN TRY_CAST(p AS DOUBLE) END AS p_val,
     CASE WHEN regexp_full_match(cu, '[0-9]+(\.0)?')
          THEN TRY_CAST(regexp_extract(cu, '^([0-9]+)', 1) AS BIGINT) END AS cu_val,
-    CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]')
          THEN TRY_CAST(try_strptime(ts, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END AS ts_val
   FROM s
 ), r AS (

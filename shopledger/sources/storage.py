@@ -15,9 +15,7 @@ storage's own retention rules remove them.
 from __future__ import annotations
 
 import hashlib
-import logging
 import os
-import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
@@ -28,32 +26,19 @@ from pyspark.sql import functions as F
 from shopledger import __version__
 from shopledger.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 
-log = logging.getLogger(__name__)
-
 SUCCESS_MARKER = "_SUCCESS"
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for stored tables: ``spark.checkpoint.dir``.
-
-    When the setting is missing and Spark runs in local mode (a laptop or a
-    test), a fresh folder is created and set as the checkpoint folder; on a
-    cluster a missing setting is an error, because a machine-local folder is
-    not visible to the executors.
-    """
+    """The shared folder for stored tables: ``spark.checkpoint.dir``, which
+    must be set when the session is built."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored tables")
-    root = tempfile.mkdtemp(prefix="shopledger-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    log.warning("spark.checkpoint.dir was unset; using local folder %s", root)
-    return root
+    if not root:
+        raise RuntimeError("build the session with spark.checkpoint.dir set to a folder that all executors share")
+    return root.rstrip("/")
 
 
 def dataset_key(source: str, fingerprint: str = "") -> str:
@@ -83,6 +68,17 @@ def store_path(spark: SparkSession, source: str, name: str) -> str:
     return f"{storage_root(spark)}/shopledger/v{__version__}/{key}/{name}"
 
 
+def stream_path(spark: SparkSession, source: str, name: str) -> str:
+    """Where a stream over ``source`` keeps its output and checkpoint.  For a
+    folder, which gains files, the place depends on its path alone, so that a
+    restart goes on where the last run ended.  A single file can only be
+    replaced, and then makes a new stream."""
+    p, fs = hadoop_path(spark, source)
+    if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
+        return f"{storage_root(spark)}/shopledger/streams/{dataset_key(source)}/{name}"
+    return store_path(spark, source, name)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """(Hadoop Path, FileSystem) for ``path``, for metadata calls on any
     file system the cluster can read (HDFS, object stores, local)."""

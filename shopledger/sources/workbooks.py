@@ -141,6 +141,10 @@ def _relationships(zf: zipfile.ZipFile, rels_name: str, base_dir: str) -> dict[s
     return out
 
 
+def _reason(error: Exception) -> str:
+    return str(error) if isinstance(error, WorkbookError) else f"damaged workbook: {type(error).__name__}: {error}"
+
+
 class Workbook:
     """The parts of one workbook needed to read its first sheet."""
 
@@ -371,9 +375,9 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 if chunk:
                     held.append(_lines_batch(chunk, path, None))
                 yield from held
-            except WorkbookError as e:
+            except Exception as e:  # damage can surface anywhere in the decoder; it must not stop the other files
                 # an error row: line fields NULL, path and reason set
-                yield _lines_batch([(None,) * len(RAW_COLUMNS)], path, str(e))
+                yield _lines_batch([(None,) * len(RAW_COLUMNS)], path, _reason(e))
 
 
 def _validate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -390,8 +394,8 @@ def _validate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 wb = Workbook(content)
                 n = sum(1 for _ in wb.rows())
                 row = (path, True, wb.sheet_count, n, "1904" if wb.date1904 else "1900", lengths[i], None)
-            except WorkbookError as e:
-                row = (path, False, None, None, None, lengths[i], str(e))
+            except Exception as e:  # as in decoding
+                row = (path, False, None, None, None, lengths[i], _reason(e))
             for k, v in zip(_ARROW_VALIDATION.names, row):
                 out[k].append(v)
         yield pa.RecordBatch.from_pydict(out, schema=_ARROW_VALIDATION)

@@ -26,29 +26,36 @@ MAX_FILES_PER_TRIGGER = 1000
 # ---------------------------------------------------------------------------
 # Sources
 
+#: How much older than the newest file read a landing file may be. Copies keep
+#: old modification times, so in effect no file is too old.
+MAX_FILE_AGE = "36500d"
+
 
 def read_line_stream(
-    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
     """New Parquet files of loaded invoice lines landing in ``folder``."""
-    reader = spark.readStream.schema(LOADED_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(LOADED_SCHEMA).option("pathGlobFilter", glob).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
 def read_workbook_listing_stream(
-    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
     """New Parquet files of a stored workbook listing landing in ``folder``."""
-    reader = spark.readStream.schema(WORKBOOK_LISTING_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(WORKBOOK_LISTING_SCHEMA).option("pathGlobFilter", glob).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
 def read_landing_workbooks_stream(
-    spark: SparkSession, folder: str, glob: str = "*.xlsx", max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
+    spark: SparkSession, folder: str, glob: str = "*.xlsx", max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
     """New workbook files landing in ``folder`` (recursively), as a binary listing."""
     return (
@@ -57,6 +64,7 @@ def read_landing_workbooks_stream(
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", max_file_age)
         .load(folder)
         .withColumnRenamed("modificationTime", "modification_time")
     )
@@ -112,29 +120,30 @@ def _batch_folder(table: str, batch_id: int) -> str:
     return f"{table}/{BATCH_COLUMN}={batch_id}"
 
 
-def committed_batches(spark: SparkSession, table: str) -> dict[int, str]:
-    """Batch id -> the first complete attempt folder of that batch.
+def committed_batches(spark: SparkSession, table: str, after: int = -1, upto: int | None = None) -> dict[int, str]:
+    """Batch id -> the first complete attempt folder, for the batches later
+    than ``after`` and not later than ``upto``.
 
     A micro-batch is written into a fresh ``attempt=`` folder; an attempt cut
-    short has no commit marker and is ignored, and a batch already committed
-    is never written again, so each batch counts exactly once."""
+    short has no commit marker and is ignored, and so are the attempts after
+    the first complete one, so each batch counts exactly once."""
     out = {}
     prefix = f"{BATCH_COLUMN}="
     for name, full in storage.list_dirs(spark, table):
-        if name.startswith(prefix):
+        batch_id = int(name[len(prefix):]) if name.startswith(prefix) else -1
+        if batch_id > after and (upto is None or batch_id <= upto):
             done = storage.complete_versions(spark, full, ATTEMPT_PREFIX)
             if done:
-                out[int(name[len(prefix):])] = done[0]
+                out[batch_id] = done[0]
     return out
 
 
-def write_batch_once(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write micro-batch ``batch_id`` into a fresh attempt folder unless a
-    complete attempt of it exists (a replay after a restart)."""
-    folder = _batch_folder(table, batch_id)
-    if storage.complete_versions(df.sparkSession, folder, ATTEMPT_PREFIX):
-        return
-    df.write.parquet(storage.new_version(folder, ATTEMPT_PREFIX))
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write micro-batch ``batch_id`` into a fresh attempt folder.
+
+    A batch replayed after a restart is written again, because the state store
+    commits only what has been read; readers take its first complete attempt."""
+    df.write.parquet(storage.new_version(_batch_folder(table, batch_id), ATTEMPT_PREFIX))
 
 
 def read_batches(spark: SparkSession, table: str, paths: list[str], schema=None) -> DataFrame | None:
@@ -171,11 +180,7 @@ def latest_rows(
     the batch id."""
     snap = _latest_snapshot(spark, table, upto)
     after = snap[0] if snap else -1
-    paths = [
-        path
-        for n, path in sorted(committed_batches(spark, table).items())
-        if n > after and (upto is None or n <= upto)
-    ]
+    paths = [path for _, path in sorted(committed_batches(spark, table, after, upto).items())]
     parts = []
     batches = read_batches(spark, table, paths)
     if batches is not None:
@@ -197,7 +202,7 @@ def _batch_writer(table: str, keys: list[str], values: list[str], compact_every:
     top of one."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, table, batch_id)
+        write_batch(batch, table, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             spark = batch.sparkSession
             folder = f"{_snapshots(table)}/{SNAPSHOT_PREFIX}{batch_id}"
@@ -389,8 +394,8 @@ def stream_ingest_workbooks(
             errors = batch.filter(F.col("error").isNotNull()).select(
                 F.col("source_path").alias("path"), F.col("error").alias("reason")
             )
-            write_batch_once(lines, lines_table, batch_id)
-            write_batch_once(errors, errors_table, batch_id)
+            write_batch(lines, lines_table, batch_id)
+            write_batch(errors, errors_table, batch_id)
         finally:
             batch.unpersist()
 
