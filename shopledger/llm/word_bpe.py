@@ -57,8 +57,10 @@ class Block:
         self.bytes += len(data)
 
     def row(self) -> dict:
-        """The block with each bucket's words from frequent to rare, so that most positions are small numbers."""
-        positions = np.concatenate(self.texts)
+        """The block with each bucket's words from frequent to rare, so that most
+        positions are small numbers.  Drops what it no longer needs on the way."""
+        lengths, positions = list(map(len, self.texts)), np.concatenate(self.texts)
+        self.texts, self.numbers = [], {}
         times = np.bincount(positions, minlength=self.buckets * max(map(len, self.words)))
         moved, words = np.zeros(len(times), np.uint32), []
         for bucket, own in enumerate(self.words):
@@ -66,11 +68,12 @@ class Block:
             moved[order * self.buckets + bucket] = np.arange(len(own)) * self.buckets + bucket
             if own:
                 words.append({"bucket": bucket, "words": pack(b"\n".join([own[i] for i in order]), LEVEL)})
+        positions = moved[positions]
         return {
             "block": uuid.uuid4().hex,
             "keys": self.keys,
-            "lengths": list(map(len, self.texts)),
-            "positions": pack_numbers(moved[positions], LEVEL),
+            "lengths": lengths,
+            "positions": pack_numbers(positions, LEVEL),
             "words": words,
         }
 
