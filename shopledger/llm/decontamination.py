@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm.common import stored, table
+from shopledger.llm.common import stored, table, tidy
 
 WINDOW = 5
 LEAST_SHARE = 0.8
@@ -147,7 +147,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return template_windows(passes.value)(batches)
 
-    found = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL").mapInArrow(filtered, WINDOWS)
+    found = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL").mapInArrow(tidy(filtered), WINDOWS)
     asked = questions.select("window", *(F.col(c).alias(f"item_{c}") for c in ("key", "at", "n_windows", "values", "kinds")))
     same = found.join(asked, "window").where("kinds = item_kinds")
     pairs = F.transform(

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shopledger.llm.common import free_name, stored, table
+from shopledger.llm.common import free_name, give_back_memory, stored, table
 
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
@@ -75,7 +75,9 @@ def repeated_words(words: list[bytes]) -> int:
 
 @F.pandas_udf(StructType([StructField(c, LongType()) for c in COUNTS]))
 def text_counts(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([count_text(t) for t in texts], columns=COUNTS)
+    counts = pd.DataFrame([count_text(t) for t in texts], columns=COUNTS)
+    give_back_memory()
+    return counts
 
 
 def base_failed(counts: Column) -> Column:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm.common import stored, table
+from shopledger.llm.common import give_back_memory, stored, table, tidy
 from shopledger.llm.components import connected_components
 
 SEED = 42
@@ -165,7 +165,7 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     tiles = stored(
         runs.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(compare_in_tiles(radius), TILES)
+        .mapInArrow(tidy(compare_in_tiles(radius)), TILES)
         .withColumn("tile", F.monotonically_increasing_id()),
         "fingerprint-tiles",
     )
@@ -176,7 +176,7 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
         & (F.col("low") - F.col("other_high") <= radius)
         & (F.col("other_low") - F.col("high") <= radius)
     )
-    between = pairs.select("prints", "nodes", "other_prints", "other_nodes").mapInArrow(compare_tile_pairs(radius), "a long, b long")
+    between = pairs.select("prints", "nodes", "other_prints", "other_nodes").mapInArrow(tidy(compare_tile_pairs(radius)), "a long, b long")
     return tiles.select(F.inline("links")).union(between)
 
 
@@ -188,7 +188,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     Repeated rows come back as often as they are given.  A NULL key is never a
     component's name; the component is NULL if only NULL keys are in it.
     """
-    simhash = F.pandas_udf(lambda texts: texts.map(lambda t: fingerprint(t, shingle)).astype("int64"), "long")
+
+    def fingerprints(texts: pd.Series) -> pd.Series:
+        found = texts.map(lambda t: fingerprint(t, shingle)).astype("int64")
+        give_back_memory()
+        return found
+
+    simhash = F.pandas_udf(fingerprints, "long")
     prints = stored(docs.select(F.col(key).cast("long").alias("key"), simhash(F.col(text)).alias("print")), "fingerprints")
     distinct = stored(prints.groupBy("print").agg(F.min("key").alias("node")), "distinct-fingerprints")
     reached = connected_components(fingerprint_links(distinct.where("node IS NOT NULL"), radius))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopledger.llm.byte_bpe import spans
-from shopledger.llm.common import pack, pack_numbers, stored, table, unpack, unpack_numbers
+from shopledger.llm.common import pack, pack_numbers, stored, table, tidy, unpack, unpack_numbers
 
 #: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 25
@@ -106,7 +106,7 @@ def encode_words(tokenizer_file: str):
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        known: dict[bytes, list[int]] = {}
+        known: dict[bytes, bytes] = {}
         for batch in batches:
             for row in batch.to_pylist():
                 words = unpack(row["words"]).split(b"\n")
@@ -116,10 +116,10 @@ def encode_words(tokenizer_file: str):
                 for start in range(0, len(new), 10_000):
                     part = new[start : start + 10_000]
                     encodings = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-                    known.update(zip(part, [e.ids for e in encodings]))
+                    known.update(zip(part, [np.array(e.ids, "<u4").tobytes() for e in encodings]))
                 ids = [known[w] for w in words]
-                lengths = np.fromiter(map(len, ids), np.uint32, len(ids))
-                flat = np.fromiter((i for w in ids for i in w), np.uint32, int(lengths.sum()))
+                lengths = np.fromiter(map(len, ids), np.uint32, len(ids)) // 4
+                flat = np.frombuffer(b"".join(ids), "<u4")
                 yield pa.RecordBatch.from_pylist(
                     [{"block": row["block"], "bucket": row["bucket"], "lengths": pack_numbers(lengths, LEVEL), "ids": pack_numbers(flat, LEVEL)}]
                 )
@@ -133,7 +133,7 @@ def put_together(buckets: int, pieces: list[str]):
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece_of = np.array(pieces, object)
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 encoded = {e["bucket"]: (unpack_numbers(e["lengths"]).astype(np.int64), unpack_numbers(e["ids"])) for e in row["encoded"] or []}
                 counts = np.zeros(buckets, np.int64)
                 counts[list(encoded)] = [len(lengths) for lengths, _ in encoded.values()]
@@ -175,18 +175,18 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, key: str = "doc_id",
     pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    blocks = stored(texts.mapInArrow(split_words(buckets), BLOCKS), "word-blocks")
+    blocks = stored(texts.mapInArrow(tidy(split_words(buckets)), BLOCKS), "word-blocks")
     encoded = (
         blocks.select("block", F.inline("words"))
         .repartition(F.col("bucket"))
-        .mapInArrow(encode_words(tokenizer_file), "block string, bucket long, lengths binary, ids binary")
+        .mapInArrow(tidy(encode_words(tokenizer_file)), "block string, bucket long, lengths binary, ids binary")
         .groupBy("block")
         .agg(F.collect_list(F.struct("bucket", "lengths", "ids")).alias("encoded"))
     )
     return (
         blocks.drop("words")
         .join(encoded, "block", "left")
-        .mapInArrow(put_together(buckets, pieces), "key long, ids binary, decoded string")
+        .mapInArrow(tidy(put_together(buckets, pieces)), "key long, ids binary, decoded string")
         .withColumnRenamed("key", key)
     )
 
