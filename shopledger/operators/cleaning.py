@@ -98,14 +98,17 @@ def normalize_description(df: DataFrame) -> DataFrame:
     return df.withColumn("description", title_case("description"))
 
 
-def clean_lines(raw: DataFrame, min_quantity: int = 0, min_unit_price: float = 0) -> DataFrame:
-    """Full cleaning profile; one row per clean line, 15 columns."""
+def clean_lines(
+    raw: DataFrame, min_quantity: int = 0, min_unit_price: float = 0, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Full cleaning profile; one row per clean line, 15 columns and those of
+    ``raw`` named in ``keep``."""
     return (
         raw.filter(has_customer() & has_description() & is_positive_sale(min_quantity, min_unit_price))
         .transform(normalize_description)
         .transform(with_line_amount)
         .transform(with_calendar_parts)
-        .select(*CLEAN_COLUMNS)
+        .select(*CLEAN_COLUMNS, *keep)
     )
 
 

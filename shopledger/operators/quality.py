@@ -35,14 +35,17 @@ def country_spellings(raw: DataFrame) -> DataFrame:
 def product_name_variants(raw: DataFrame) -> DataFrame:
     """One row per stock code sold under more than one raw name: raw names,
     names left after trimming and title-casing, and lines.  Codes whose
-    variants all merge after cleaning have ``clean_names`` = 1."""
+    variants all merge after cleaning have ``clean_names`` = 1.  The distinct
+    counts read one row per code and name, not every line."""
     named = raw.filter(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
     return (
-        named.groupBy("stock_code")
+        named.groupBy("stock_code", "description")
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .groupBy("stock_code")
         .agg(
-            F.count_distinct("description").alias("raw_names"),
+            F.count(F.lit(1)).alias("raw_names"),
             F.count_distinct(title_case("description")).alias("clean_names"),
-            F.count(F.lit(1)).alias("lines"),
+            F.sum("lines").alias("lines"),
         )
         .filter(F.col("raw_names") > 1)
     )
@@ -51,13 +54,15 @@ def product_name_variants(raw: DataFrame) -> DataFrame:
 def inconsistent_invoices(raw: DataFrame) -> DataFrame:
     """One row per invoice number whose lines do not all carry the same
     customer, time and country (distinct non-NULL values counted), with its
-    lines and the number of distinct customers, times and countries.  A
-    per-invoice aggregation, partial in every task before the shuffle."""
+    lines and the number of distinct customers, times and countries.  The
+    distinct counts read one row per combination, usually one per invoice."""
     per_invoice = (
         raw.filter(F.col("invoice_no").isNotNull())
+        .groupBy("invoice_no", "customer_id", "invoice_ts", "country")
+        .agg(F.count(F.lit(1)).alias("lines"))
         .groupBy("invoice_no")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
+            F.sum("lines").alias("lines"),
             F.count_distinct("customer_id").alias("customers"),
             F.count_distinct("invoice_ts").alias("times"),
             F.count_distinct("country").alias("countries"),

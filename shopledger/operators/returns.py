@@ -7,7 +7,7 @@ was given back, per month.  Lines that arrive twice, identical in every
 column, stay in every figure; :func:`repeated_lines` measures them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.money import amount_dec
@@ -52,6 +52,40 @@ def repeated_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def match_returns(raw: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every line of ``raw`` with a negative quantity, with the customer's latest
+    clean line of the same product up to that time; NULL without one.
+
+    Sales and returns are read in one order per customer and product, so a
+    return costs one row, however many sales precede it.  Sales at one time
+    count once, by their greatest invoice number.
+    """
+    keys = ["customer_id", "stock_code", "invoice_ts"]
+    returned = raw.filter(F.col("quantity") < 0).select("invoice_no", *keys, "quantity")
+    whole = F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull() & F.col("invoice_ts").isNotNull()
+    sales = (
+        lines.dropna(subset=keys)
+        .groupBy(*keys)
+        .agg(F.max("invoice_no").alias("sale_no"))
+        .select(*keys, F.struct(F.col("sale_no").alias("no"), F.col("invoice_ts").alias("ts")).alias("sale"))
+    )
+    sales_first = Window.partitionBy("customer_id", "stock_code").orderBy("invoice_ts", F.col("sale").isNull())
+    so_far = sales_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = (
+        returned.filter(whole)
+        .unionByName(sales, allowMissingColumns=True)
+        .withColumn("match", F.last("sale", ignorenulls=True).over(so_far))
+        .filter(F.col("sale").isNull())
+    )
+    return matched.unionByName(returned.filter(~whole), allowMissingColumns=True).select(
+        "invoice_no",
+        *("stock_code", "customer_id", "invoice_ts", "quantity"),
+        F.col("match.no").alias("sale_invoice_no"),
+        F.col("match.ts").alias("sale_ts"),
+        F.date_diff(F.col("invoice_ts").cast("date"), F.col("match.ts").cast("date")).alias("days_to_return"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the table ``invoice_lines``.
 
@@ -74,3 +108,13 @@ SELECT coalesce(CAST(sum(copies) AS BIGINT), 0) AS total_rows, count(*) AS disti
        coalesce(CAST(sum(copies - 1) AS BIGINT), 0) AS extra_copies,
        coalesce(CAST(sum(CAST(copies - 1 AS DECIMAL(20,0)) * {AMOUNT_SQL}) AS DOUBLE), 0) AS extra_value
 FROM g"""
+
+MATCH_RETURNS_SQL = f"""WITH {LINES_CTE_SQL},
+r AS (SELECT row_number() OVER () AS id, * FROM conformed WHERE quantity < 0),
+m AS (SELECT r.*, c.invoice_no AS sale_invoice_no, c.invoice_ts AS sale_ts
+      FROM r LEFT JOIN clean c
+        ON c.customer_id = r.customer_id AND c.stock_code = r.stock_code AND c.invoice_ts <= r.invoice_ts
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY c.invoice_ts DESC NULLS LAST, c.invoice_no DESC NULLS LAST) = 1)
+SELECT invoice_no, stock_code, customer_id, invoice_ts, quantity, sale_invoice_no, sale_ts,
+       CAST(CAST(invoice_ts AS DATE) - CAST(sale_ts AS DATE) AS INTEGER) AS days_to_return
+FROM m"""

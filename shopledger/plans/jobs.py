@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.operators import (
     approx,
+    baskets,
     cleaning,
     customers,
     geography,
     insights,
+    planning,
     products,
     profiling,
     quality,
@@ -129,7 +131,7 @@ def load_or_build_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_analysis_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the fourteen main results after storing, exporting and reporting them."""
     work = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "full_run")
-    return runs.full_analysis_run(raw_lines(spark, data_dir), work)
+    return runs.full_analysis_run(raw_lines(spark, data_dir), work, clean_table=clean_path(spark, data_dir))
 
 
 def simple_analysis_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +143,31 @@ def simple_analysis_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_results_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records written per main result in a new JSON Lines export."""
     work = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "full_run")
-    lines = runs.load_or_build(raw_lines(spark, data_dir), f"{work}/clean_lines")
-    return storage.export_json(runs.run_all(lines), f"{work}/export")
+    lines = runs.load_or_build(raw_lines(spark, data_dir), clean_path(spark, data_dir))
+    return storage.export_json(runs.staged_results(lines, work), f"{work}/export")
+
+
+def load_all_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines of the typed table, the text export and the workbooks, from
+    one stored raw table.  Export rows that fail typing and unreadable workbooks
+    are stored beside it."""
+    work = storage.stream_path(spark, data_dir, "all_sources")
+    typed, quarantine = conform.conform_export_rows(tables.read_export_rows(spark, data_dir))
+    decoded = workbooks.decode_workbook_files(tables.read_workbook_files(spark, data_dir))
+    _, decoded_version = storage.run_concurrently(
+        [
+            lambda: storage.write_table(quarantine, f"{work}/export_quarantine"),
+            lambda: storage.write_table(decoded, f"{work}/workbook_decoded"),
+        ]
+    )
+    staged = spark.read.parquet(decoded_version)
+    storage.write_table(workbooks.workbook_errors(staged), f"{work}/workbook_errors")
+    sources = {
+        tables.INVOICE_LINES: raw_lines(spark, data_dir),
+        tables.EXPORT_ROWS: typed,
+        tables.WORKBOOK_FILES: workbooks.workbook_lines(staged),
+    }
+    return runs.load_all_sources(sources, work)
 
 
 # --- profiles --------------------------------------------------------------
@@ -404,6 +429,52 @@ def leaders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.leaders(clean(spark, data_dir))
 
 
+# --- planning and campaigns ------------------------------------------------
+
+
+def _staged(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
+    """``df``, stored once for an analysis that reads it several times."""
+    path = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), f"stage/{name}")
+    return spark.read.parquet(storage.write_table(df, path))
+
+
+def rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spend scores per customer."""
+    return planning.rfm_scores(_staged(spark, data_dir, planning.customer_values(clean(spark, data_dir)), "customer_values"))
+
+
+def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who still buy in later months."""
+    return planning.cohort_retention(clean(spark, data_dir))
+
+
+def product_abc_classes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products classed A, B or C by cumulative revenue."""
+    totals = _staged(spark, data_dir, planning.product_totals(clean(spark, data_dir)), "product_totals")
+    return planning.product_abc_classes(totals)
+
+
+def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per product in the next 28 days, with a backtest."""
+    return planning.demand_forecast(clean(spark, data_dir))
+
+
+def match_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned lines with the purchase they most likely undo."""
+    return returns.match_returns(raw_lines(spark, data_dir), clean(spark, data_dir))
+
+
+def product_associations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought on the same invoice, with support, confidence and lift."""
+    return baskets.product_associations(_staged(spark, data_dir, baskets.baskets(clean(spark, data_dir)), "baskets"))
+
+
+def product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five products per customer that go with what they bought."""
+    rules = _staged(spark, data_dir, product_associations_job(spark, data_dir), "product_rules")
+    return baskets.product_recommendations(clean(spark, data_dir), rules)
+
+
 # --- reports ---------------------------------------------------------------
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shopledger.config import DEFAULT_SETTINGS, AnalysisSettings
 from shopledger.operators import cleaning, customers, geography, products, profiling, temporal
 from shopledger.operators.reporting import report_lines
+from shopledger.schema import RAW_COLUMNS
 from shopledger.sources import storage
 
 log = logging.getLogger(__name__)
@@ -153,13 +154,10 @@ def write_report(results: dict[str, DataFrame], path: str) -> DataFrame:
     return lines
 
 
-def full_analysis_run(raw: DataFrame, work_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Load or build the clean table, compute the fourteen results, export
-    them as JSON Lines, write the text report.  Returns one row per result
-    with its row count, read back from the export."""
-    spark = raw.sparkSession
-    lines = load_or_build(raw, f"{work_dir}/clean_lines", settings)
-    _store_report(profiling.dataset_summary(lines), f"{work_dir}/reports/dataset_summary", "dataset summary")
+def staged_results(lines: DataFrame, work_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
+    """The fourteen main results, with the per-customer and per-product tables
+    stored once for all results that derive from them."""
+    spark = lines.sparkSession
     stage = f"{work_dir}/stage"
     cust_path, prod_path = storage.run_concurrently(
         [
@@ -167,7 +165,18 @@ def full_analysis_run(raw: DataFrame, work_dir: str, settings: AnalysisSettings
             lambda: storage.write_table(products.product_rows(lines), f"{stage}/products"),
         ]
     )
-    results = run_all(lines, spark.read.parquet(cust_path), spark.read.parquet(prod_path), settings)
+    return run_all(lines, spark.read.parquet(cust_path), spark.read.parquet(prod_path), settings)
+
+
+def full_analysis_run(
+    raw: DataFrame, work_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS, clean_table: str | None = None
+) -> DataFrame:
+    """Load or build the clean table (at ``clean_table``, by default in
+    ``work_dir``), compute the fourteen results, export them as JSON Lines,
+    write the text report.  Returns one row per result with its row count, read
+    back from the export."""
+    lines = load_or_build(raw, clean_table or f"{work_dir}/clean_lines", settings)
+    results = staged_results(lines, work_dir, settings)
     exported = storage.export_json(results, f"{work_dir}/export")
     write_report(storage.read_exported(results, f"{work_dir}/export"), f"{work_dir}/reports/report_text")
     return exported.select("result_name", F.col("records").alias("row_count"))
@@ -203,6 +212,22 @@ def simple_analysis_run(raw: DataFrame, work_dir: str, settings: AnalysisSetting
     return out
 
 
+def load_all_sources(sources: dict[str, DataFrame], work_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Store the raw lines of all ``sources`` as one table, and the clean lines
+    made from it as another; returns the clean lines with their ``source``.
+
+    Each run replaces both tables by new versions, so running again doubles
+    nothing and new lines join the old ones.
+    """
+    raw = None
+    for name, lines in sources.items():
+        named = lines.select(*RAW_COLUMNS, F.lit(name).alias("source"))
+        raw = named if raw is None else raw.unionByName(named)
+    stored = raw.sparkSession.read.parquet(storage.write_table(raw, f"{work_dir}/raw_lines"))
+    kept = cleaning.clean_lines(stored, settings.min_quantity, settings.min_unit_price, keep=("source",))
+    return raw.sparkSession.read.parquet(storage.write_table(kept, f"{work_dir}/clean_lines"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the table ``invoice_lines``: row counts of the
 # results of each run, from the results' own reference queries.

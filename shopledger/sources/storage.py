@@ -138,17 +138,14 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 def write_processed(lines: DataFrame, path: str, partition_by: tuple[str, ...] = ("year", "month")) -> str:
     """Store the clean table as a new version under ``path``; returns its
-    folder.  Partitioned by year and month so later period filters prune
-    whole folders; every task writes its own files (no funnel through one
-    task, no shuffle).  Lines arrive roughly in time order, so a task's split
-    covers one or two months and writes one or two files; a month holding a
-    large share of the lines is spread over all the tasks that read it
-    instead of being gathered into one."""
+    folder.  Partitioned by year and month so later period filters prune whole
+    folders.  Late lines scatter months over all tasks, so the lines are
+    rebalanced by month first: small months are gathered, large ones split."""
     target = new_version(path)
-    writer = lines.select(*CLEAN_COLUMNS).write
+    lines = lines.select(*CLEAN_COLUMNS)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+        lines = lines.hint("rebalance", *(F.col(c) for c in partition_by))
+    lines.write.partitionBy(*partition_by).parquet(target)
     return target
 
 
