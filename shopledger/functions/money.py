@@ -26,15 +26,6 @@ def amount_dec(quantity: str | Column = "quantity", price: str | Column = "unit_
     return q.cast(QUANTITY_TYPE) * price_dec(price)
 
 
-def revenue_sum(quantity: str | Column = "quantity", price: str | Column = "unit_price") -> Column:
-    """Exact revenue sum (decimal); cast with :func:`as_double` for output."""
-    return F.sum(amount_dec(quantity, price))
-
-
-def as_double(col: Column) -> Column:
-    return col.cast("double")
-
-
 def exact_mean(sum_col: Column, count_col: Column) -> Column:
     """``sum / count`` as a double; NULL when the count is zero."""
     return F.try_divide(sum_col.cast("double"), count_col.cast("double"))

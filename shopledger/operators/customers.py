@@ -223,9 +223,13 @@ def spend_histogram(light: DataFrame, bins: int = 50) -> DataFrame:
     one-row aggregate, computed once and reused), and bins come from a
     ``range`` left-joined to the counts, which hold at most ``bins`` rows.
     """
-    spend = light.groupBy("customer_id").agg(F.sum(amount_dec()).alias("spend"))
-    units = (F.col("spend") * F.lit(10000)).cast("bigint")
-    spend_units = spend.select(units.alias("u"))
+    return histogram_from_rows(light_customer_rows(light), bins)
+
+
+def histogram_from_rows(rows: DataFrame, bins: int = 50) -> DataFrame:
+    """spend_histogram from :func:`light_customer_rows`."""
+    units = (F.col("_spent") * F.lit(10000)).cast("bigint")
+    spend_units = rows.select(units.alias("u"))
     bounds = spend_units.select(F.struct(F.min("u").alias("lo"), F.max("u").alias("hi"))).scalar()
     lo_u = bounds.getField("lo")
     hi_u = bounds.getField("hi")
@@ -240,7 +244,7 @@ def spend_histogram(light: DataFrame, bins: int = 50) -> DataFrame:
     )
     lo_d = lo.cast("double") / F.lit(10000.0)
     width = (hi - lo).cast("double") / F.lit(10000.0) / F.lit(float(bins))
-    grid = light.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    grid = rows.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     has_customers = lo_u.isNotNull()
     return (
         grid.join(F.broadcast(counts), "bin", "left")
@@ -254,16 +258,27 @@ def spend_histogram(light: DataFrame, bins: int = 50) -> DataFrame:
     )
 
 
-def top_customers(lines: DataFrame, n: int = 20) -> DataFrame:
-    """Top spend per (customer, country) pair; ties by customer then
-    country ascending, NULLs last."""
-    spent = F.sum(amount_dec())
-    rows = lines.groupBy("customer_id", "country").agg(
+def customer_country_rows(lines: DataFrame) -> DataFrame:
+    """One row per (customer, country) pair with the exact spend ``_spent``
+    and its lines; the input of the customer and country rankings."""
+    spent, n = F.sum(amount_dec()), F.count(F.lit(1))
+    return lines.groupBy("customer_id", "country").agg(
         spent.alias("_spent"),
+        n.alias("_lines"),
         F.count("invoice_no").alias("order_count"),
         F.count_distinct("stock_code").alias("unique_products"),
-        exact_mean(spent, F.count(F.lit(1))).alias("avg_order_value"),
+        exact_mean(spent, n).alias("avg_order_value"),
     )
+
+
+def top_customers(lines: DataFrame, n: int = 20) -> DataFrame:
+    """Top spend per (customer, country) pair; ties by customer then
+    country ascending, NULLs last."""
+    return rank_customers(customer_country_rows(lines), n)
+
+
+def rank_customers(rows: DataFrame, n: int = 20) -> DataFrame:
+    """top_customers from :func:`customer_country_rows`."""
     order = [F.col("_spent").desc(), F.col("customer_id").asc_nulls_last(), F.col("country").asc_nulls_last()]
     ranked = top_n(rows, n, order)
     return ranked.select(
@@ -279,21 +294,34 @@ def top_customers(lines: DataFrame, n: int = 20) -> DataFrame:
 
 def top_spenders(lines: DataFrame, n: int = 10) -> DataFrame:
     """Top spend per customer across all countries."""
-    rows = customer_rows(lines)
+    return rank_spenders(customer_rows(lines), n)
+
+
+def rank_spenders(rows: DataFrame, n: int = 10) -> DataFrame:
+    """top_spenders from :func:`customer_rows`."""
     order = [F.col("_spent").desc(), F.col("customer_id").asc_nulls_last()]
     return top_n(rows, n, order).select(
         "rank", "customer_id", "total_spent", "order_count", "unique_products", "avg_order_value"
     )
 
 
-def top_spenders_with_invoices(light: DataFrame, n: int = 10) -> DataFrame:
-    """Top spend per customer over light lines with distinct invoices
-    (real orders, not lines) and units."""
-    rows = light.groupBy("customer_id").agg(
+def light_customer_rows(light: DataFrame) -> DataFrame:
+    """One row per customer of light lines: exact spend ``_spent``, distinct
+    invoices (real orders, not lines) and units."""
+    return light.groupBy("customer_id").agg(
         F.sum(amount_dec()).alias("_spent"),
         F.count_distinct("invoice_no").alias("invoice_count"),
         F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
     )
+
+
+def top_spenders_with_invoices(light: DataFrame, n: int = 10) -> DataFrame:
+    """Top spend per customer over light lines with distinct invoices and units."""
+    return rank_spenders_with_invoices(light_customer_rows(light), n)
+
+
+def rank_spenders_with_invoices(rows: DataFrame, n: int = 10) -> DataFrame:
+    """top_spenders_with_invoices from :func:`light_customer_rows`."""
     order = [F.col("_spent").desc(), F.col("customer_id").asc_nulls_last()]
     return top_n(rows, n, order).select(
         "rank",

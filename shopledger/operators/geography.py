@@ -11,22 +11,30 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.money import amount_dec, exact_mean
 from shopledger.operators.cleaning import AMOUNT_SQL, LINES_CTE_SQL
+from shopledger.operators.customers import customer_country_rows
 from shopledger.operators.ranking import top_n
 
 
-def _country_rows(lines: DataFrame) -> DataFrame:
-    spent = F.sum(amount_dec())
-    return lines.groupBy("country").agg(
+def country_rows(pairs: DataFrame) -> DataFrame:
+    """Exact revenue, lines, customers and mean line value per country, from
+    the (customer, country) pairs of :func:`customer_country_rows`."""
+    spent, n = F.sum("_spent"), F.sum("_lines")
+    return pairs.groupBy("country").agg(
         spent.alias("_revenue"),
-        F.count(F.lit(1)).alias("order_count"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        exact_mean(spent, F.count(F.lit(1))).alias("avg_order_value"),
+        n.alias("order_count"),
+        F.count("customer_id").alias("unique_customers"),
+        exact_mean(spent, n).alias("avg_order_value"),
     )
 
 
 def country_analysis(lines: DataFrame) -> DataFrame:
     """Revenue, lines, customers and mean line value per country."""
-    return _country_rows(lines).select(
+    return countries_from_pairs(customer_country_rows(lines))
+
+
+def countries_from_pairs(pairs: DataFrame) -> DataFrame:
+    """country_analysis from :func:`customer_country_rows`."""
+    return country_rows(pairs).select(
         "country",
         F.col("_revenue").cast("double").alias("total_revenue"),
         "order_count",
@@ -50,7 +58,12 @@ def _ranked_countries(rows: DataFrame, n: int) -> DataFrame:
 
 def top_countries(lines: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` countries with the most revenue (NULL country included)."""
-    return _ranked_countries(_country_rows(lines), n).select(
+    return rank_countries(customer_country_rows(lines), n)
+
+
+def rank_countries(pairs: DataFrame, n: int = 10) -> DataFrame:
+    """top_countries from :func:`customer_country_rows`."""
+    return _ranked_countries(country_rows(pairs), n).select(
         "rank", "country", F.col("_revenue").cast("double").alias("total_revenue"), "unique_customers"
     )
 
@@ -70,7 +83,7 @@ def top_countries_light(light: DataFrame, n: int = 10) -> DataFrame:
 def market_gap(lines: DataFrame) -> DataFrame:
     """Revenue lead of the first market over the second; no row when there
     are fewer than two countries.  Works on the two ranked rows only."""
-    two = _ranked_countries(_country_rows(lines), 2)
+    two = _ranked_countries(country_rows(customer_country_rows(lines)), 2)
     return (
         two.agg(
             F.max_by("country", F.when(F.col("rank") == 1, F.lit(1))).alias("top_country"),

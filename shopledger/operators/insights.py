@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopledger.operators.cleaning import AMOUNT_SQL, LINES_CTE_SQL
-from shopledger.operators.customers import top_spenders
-from shopledger.operators.geography import top_countries
-from shopledger.operators.products import top_products_by_revenue
-from shopledger.operators.temporal import peak_hours
+from shopledger.operators.customers import rank_spenders
+from shopledger.operators.geography import rank_countries
+from shopledger.operators.products import rank_by_revenue
+from shopledger.operators.temporal import rank_hours
 
 LEADER_FIELDS = {
     "top_customer_spent": T.DoubleType(),
@@ -35,23 +35,24 @@ def _as_leader_row(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.select(*cols)
 
 
-def leaders(lines: DataFrame) -> DataFrame:
+def leaders(summaries: dict[str, DataFrame]) -> DataFrame:
     """Top customer spend, top product and its revenue, top country with its
-    revenue and customers, and the peak hour.  No row on empty input."""
+    revenue and customers, and the peak hour, from the summary tables of
+    :func:`shopledger.plans.runs.summaries`.  No row on empty input."""
     parts = [
-        _as_leader_row(top_spenders(lines, 1), {"top_customer_spent": "total_spent"}),
+        _as_leader_row(rank_spenders(summaries["customers"], 1), {"top_customer_spent": "total_spent"}),
         _as_leader_row(
-            top_products_by_revenue(lines, 1), {"top_product": "description", "top_product_revenue": "total_revenue"}
+            rank_by_revenue(summaries["products"], 1), {"top_product": "description", "top_product_revenue": "total_revenue"}
         ),
         _as_leader_row(
-            top_countries(lines, 1),
+            rank_countries(summaries["customer_countries"], 1),
             {
                 "top_country": "country",
                 "top_country_revenue": "total_revenue",
                 "top_country_customers": "unique_customers",
             },
         ),
-        _as_leader_row(peak_hours(lines, 1), {"peak_hour": "hour"}),
+        _as_leader_row(rank_hours(summaries["hours"], 1), {"peak_hour": "hour"}),
     ]
     stacked = parts[0]
     for p in parts[1:]:

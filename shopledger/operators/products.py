@@ -69,18 +69,24 @@ def top_products_revenue(lines: DataFrame, n: int = 3) -> DataFrame:
     return ranked.agg(F.coalesce(F.sum("_revenue").cast("double"), F.lit(0.0)).alias("total_revenue"))
 
 
+def light_product_rows(light: DataFrame) -> DataFrame:
+    """Units and exact revenue per stock code and raw name of light lines."""
+    return light.groupBy("stock_code", "description").agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
+        F.sum(amount_dec()).alias("_revenue"),
+    )
+
+
 def top_products_by_quantity_light(light: DataFrame, n: int = 10) -> DataFrame:
     """Best sellers by units over light lines; raw names, so case and space
     variants are separate; lines with a NULL code or name are left out."""
-    rows = (
-        light.filter(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
-        .groupBy("stock_code", "description")
-        .agg(
-            F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
-            F.sum(amount_dec()).alias("_revenue"),
-        )
-    )
-    ranked = top_n(rows, n, [F.col("total_quantity").desc(), F.col("stock_code").asc(), F.col("description").asc()])
+    return rank_light_products(light_product_rows(light), n)
+
+
+def rank_light_products(rows: DataFrame, n: int = 10) -> DataFrame:
+    """top_products_by_quantity_light from :func:`light_product_rows`."""
+    named = rows.filter(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
+    ranked = top_n(named, n, [F.col("total_quantity").desc(), F.col("stock_code").asc(), F.col("description").asc()])
     return ranked.select(
         "rank", "stock_code", "description", "total_quantity", F.col("_revenue").cast("double").alias("total_revenue")
     )
@@ -88,24 +94,34 @@ def top_products_by_quantity_light(light: DataFrame, n: int = 10) -> DataFrame:
 
 def top_descriptions(light: DataFrame, n: int = 10) -> DataFrame:
     """Units per exact raw description (codes merge), NULL names left out."""
-    rows = (
-        light.filter(F.col("description").isNotNull())
+    return rank_descriptions(light_product_rows(light), n)
+
+
+def rank_descriptions(rows: DataFrame, n: int = 10) -> DataFrame:
+    """top_descriptions from :func:`light_product_rows`."""
+    names = (
+        rows.filter(F.col("description").isNotNull())
         .groupBy("description")
-        .agg(F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"))
+        .agg(F.sum("total_quantity").alias("total_quantity"))
     )
-    return top_n(rows, n, [F.col("total_quantity").desc(), F.col("description").asc()])
+    return top_n(names, n, [F.col("total_quantity").desc(), F.col("description").asc()])
 
 
 def category_analysis(lines: DataFrame) -> DataFrame:
     """Sales per category (leading capitals of the code); lines without a
     category are left out, so revenues need not add up to the total."""
+    return categories_from_rows(product_rows(lines))
+
+
+def categories_from_rows(rows: DataFrame) -> DataFrame:
+    """category_analysis from :func:`product_rows`."""
     return (
-        with_category(lines)
+        with_category(rows)
         .groupBy("category")
         .agg(
-            F.sum(amount_dec()).cast("double").alias("total_revenue"),
-            F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
-            F.count(F.lit(1)).alias("order_count"),
+            F.sum("_revenue").cast("double").alias("total_revenue"),
+            F.sum("total_quantity").alias("total_quantity"),
+            F.sum("order_count").alias("order_count"),
             F.count_distinct("stock_code").alias("unique_products"),
         )
     )

@@ -15,24 +15,41 @@ from shopledger.operators.cleaning import AMOUNT_SQL, LINES_CTE_SQL, with_year_m
 from shopledger.operators.ranking import top_n
 
 
+def hour_rows(lines: DataFrame) -> DataFrame:
+    """Exact revenue ``_revenue`` and lines per weekday and hour: at most 169
+    rows, from which the hourly and weekday results derive."""
+    return lines.groupBy("day_of_week", "day_name", "hour").agg(
+        F.sum(amount_dec()).alias("_revenue"),
+        F.count(F.lit(1)).alias("order_count"),
+    )
+
+
 def hourly_sales(lines: DataFrame) -> DataFrame:
     """Revenue and lines per hour of day (NULL hour for lines without a time)."""
-    return lines.groupBy("hour").agg(
-        F.sum(amount_dec()).cast("double").alias("total_revenue"),
-        F.count(F.lit(1)).alias("order_count"),
+    return hourly_from_rows(hour_rows(lines))
+
+
+def hourly_from_rows(rows: DataFrame) -> DataFrame:
+    """hourly_sales from :func:`hour_rows`."""
+    return rows.groupBy("hour").agg(
+        F.sum("_revenue").cast("double").alias("total_revenue"), F.sum("order_count").alias("order_count")
     )
 
 
-def _daily(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("day_of_week", "day_name").agg(
-        F.sum(amount_dec()).alias("_revenue"),
-        F.count(F.lit(1)).alias("order_count"),
+def _daily(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day_of_week", "day_name").agg(
+        F.sum("_revenue").alias("_revenue"), F.sum("order_count").alias("order_count")
     )
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Revenue and lines per weekday (not per date), Sunday = 1 first."""
-    return _daily(lines).select(
+    return daily_from_rows(hour_rows(lines))
+
+
+def daily_from_rows(rows: DataFrame) -> DataFrame:
+    """daily_sales from :func:`hour_rows`."""
+    return _daily(rows).select(
         "day_of_week", "day_name", F.col("_revenue").cast("double").alias("total_revenue"), "order_count"
     )
 
@@ -88,13 +105,18 @@ def calendar_daily_sales(lines: DataFrame) -> DataFrame:
 
 def peak_hours(lines: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` busiest hours by number of lines; ties by hour, NULL last."""
-    return top_n(hourly_sales(lines), n, [F.col("order_count").desc(), F.col("hour").asc_nulls_last()])
+    return rank_hours(hour_rows(lines), n)
+
+
+def rank_hours(rows: DataFrame, n: int = 5) -> DataFrame:
+    """peak_hours from :func:`hour_rows`."""
+    return top_n(hourly_from_rows(rows), n, [F.col("order_count").desc(), F.col("hour").asc_nulls_last()])
 
 
 def best_sales_day(lines: DataFrame) -> DataFrame:
     """The weekday with the most (exact) revenue; the earliest weekday wins
     a tie.  No row on empty input."""
-    days = _daily(lines).filter(F.col("day_of_week").isNotNull())
+    days = _daily(hour_rows(lines)).filter(F.col("day_of_week").isNotNull())
     best = days.orderBy(F.col("_revenue").desc(), F.col("day_of_week").asc()).limit(1)
     return best.select("day_of_week", "day_name", F.col("_revenue").cast("double").alias("total_revenue"))
 

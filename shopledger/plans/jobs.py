@@ -424,9 +424,15 @@ def market_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.market_gap(clean(spark, data_dir))
 
 
+def _summaries(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The summary tables of this version of the invoice lines, stored by the first job that needs them."""
+    path = storage.store_path(spark, _table(data_dir, tables.INVOICE_LINES), "full_run/stage")
+    return runs.stored(runs.summaries(clean(spark, data_dir)), path, reuse=True)
+
+
 def leaders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winners of the main rankings in one row."""
-    return insights.leaders(clean(spark, data_dir))
+    return insights.leaders(_summaries(spark, data_dir))
 
 
 # --- planning and campaigns ------------------------------------------------
@@ -480,12 +486,12 @@ def product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def report_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business report as numbered text lines."""
-    return reporting.report_lines(runs.run_all(clean(spark, data_dir)))
+    return reporting.report_lines(runs.results_from(_summaries(spark, data_dir)))
 
 
 def chart_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers behind the report charts, in long form."""
-    return reporting.chart_series(runs.run_all(clean(spark, data_dir)))
+    return reporting.chart_series(runs.results_from(_summaries(spark, data_dir)))
 
 
 # --- approximate -----------------------------------------------------------
@@ -525,6 +531,7 @@ def _stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str,
 
 
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    streaming.use_rocksdb_state_store(spark)
     folder, glob = _stream_source(spark, data_dir, tables.INVOICE_LINES)
     return streaming.read_line_stream(spark, folder, glob)
 

@@ -2,8 +2,8 @@
 report, and the light-profile run behind the dashboard.
 
 ``run_all`` only builds plans; each result is computed when it is written or
-collected.  Every result reads the stored clean table, a column-pruned
-Parquet scan, rather than re-deriving it from the raw source.
+collected.  The runs first store five small summary tables, one pass over the
+clean lines each, and derive all main results from those.
 """
 
 from __future__ import annotations
@@ -50,57 +50,85 @@ LIGHT_RESULTS = (
 )
 
 
-def run_all(
-    lines: DataFrame,
-    customer_rows: DataFrame | None = None,
-    product_rows: DataFrame | None = None,
-    settings: AnalysisSettings = DEFAULT_SETTINGS,
-) -> dict[str, DataFrame]:
-    """The fourteen main results over clean lines, as lazy DataFrames.
-
-    ``customer_rows`` and ``product_rows`` (from
-    :func:`shopledger.operators.customers.customer_rows` and
-    :func:`shopledger.operators.products.product_rows`) may be passed in
-    already stored, so the four customer results and the two product
-    rankings read one small table each instead of aggregating the lines
-    again.
-    """
-    cust = customer_rows if customer_rows is not None else customers.customer_rows(lines)
-    prod = product_rows if product_rows is not None else products.product_rows(lines)
+#: The small tables that all main results derive from; one pass over the lines each.
+SUMMARIES = {
+    "customers": customers.customer_rows,
+    "products": products.product_rows,
+    "customer_countries": customers.customer_country_rows,
+    "hours": temporal.hour_rows,
+    "months": temporal.monthly_sales,
+}
+
+LIGHT_SUMMARIES = {"customers": customers.light_customer_rows, "products": products.light_product_rows}
+
+
+def summaries(lines: DataFrame) -> dict[str, DataFrame]:
+    """The summary tables of clean lines, as lazy DataFrames."""
+    return {name: summarize(lines) for name, summarize in SUMMARIES.items()}
+
+
+def stored(tables: dict[str, DataFrame], path: str, reuse: bool = False) -> dict[str, DataFrame]:
+    """``tables`` written under ``path`` and read back.  With ``reuse``, a
+    complete stored copy is taken as it is, so ``path`` must then be specific to
+    the data that the tables derive from."""
+
+    def store(name: str) -> str:
+        place = f"{path}/{name}"
+        return (reuse and storage.latest_version(tables[name].sparkSession, place)) or storage.write_table(tables[name], place)
+
+    versions = storage.run_concurrently([lambda n=n: store(n) for n in tables])
+    return {name: df.sparkSession.read.parquet(version) for (name, df), version in zip(tables.items(), versions)}
+
+
+def run_all(lines: DataFrame, settings: AnalysisSettings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
+    """The fourteen main results over clean lines, as lazy DataFrames."""
+    return results_from(summaries(lines), settings)
+
+
+def results_from(summaries: dict[str, DataFrame], settings: AnalysisSettings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
+    """The fourteen main results from the summary tables, without reading the lines again."""
+    cust, prod, hours = summaries["customers"], summaries["products"], summaries["hours"]
     segments = customers.segments_from_rows(cust, settings.high_value, settings.medium_value)
     retention = customers.retention_from_rows(cust, settings.occasional_max, settings.regular_max)
     return {
-        "kpis": profiling.kpis(lines),
+        "kpis": profiling.kpis_from_rows(cust, prod),
         "top_products_by_quantity": products.rank_by_quantity(prod, settings.top_products),
         "top_products_by_revenue": products.rank_by_revenue(prod, settings.top_products),
         "customer_segments": segments,
         "segment_summary": customers.segment_summary(segments),
-        "top_customers": customers.top_customers(lines, settings.top_customers),
-        "hourly_sales": temporal.hourly_sales(lines),
-        "daily_sales": temporal.daily_sales(lines),
-        "monthly_sales": temporal.monthly_sales(lines),
-        "peak_hours": temporal.peak_hours(lines, settings.peak_hours),
-        "country_analysis": geography.country_analysis(lines),
-        "category_analysis": products.category_analysis(lines),
+        "top_customers": customers.rank_customers(summaries["customer_countries"], settings.top_customers),
+        "hourly_sales": temporal.hourly_from_rows(hours),
+        "daily_sales": temporal.daily_from_rows(hours),
+        "monthly_sales": summaries["months"],
+        "peak_hours": temporal.rank_hours(hours, settings.peak_hours),
+        "country_analysis": geography.countries_from_pairs(summaries["customer_countries"]),
+        "category_analysis": products.categories_from_rows(prod),
         "customer_retention": retention,
         "retention_summary": customers.retention_summary(retention),
     }
 
 
-def run_light(raw: DataFrame, settings: AnalysisSettings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
+def run_light(
+    raw: DataFrame, settings: AnalysisSettings = DEFAULT_SETTINGS, stage: str | None = None
+) -> dict[str, DataFrame]:
     """The eight light-profile results: the raw profile, then best sellers,
     top spenders, top countries, monthly trend, top names, spend histogram
-    and basket figures over light lines."""
+    and basket figures over light lines.  With a folder ``stage``, the
+    per-customer and per-product rows are stored there once for all results
+    that derive from them."""
     light = cleaning.clean_lines_light(raw, settings.min_quantity, settings.min_unit_price)
+    rows = {name: summarize(light) for name, summarize in LIGHT_SUMMARIES.items()}
+    if stage:
+        rows = stored(rows, stage)
     n = settings.top_light
     return {
         "raw_overview": profiling.raw_overview(raw),
-        "top_products_by_quantity_light": products.top_products_by_quantity_light(light, n),
-        "top_spenders_with_invoices": customers.top_spenders_with_invoices(light, n),
+        "top_products_by_quantity_light": products.rank_light_products(rows["products"], n),
+        "top_spenders_with_invoices": customers.rank_spenders_with_invoices(rows["customers"], n),
         "top_countries_light": geography.top_countries_light(light, n),
         "monthly_trend": temporal.monthly_trend(light),
-        "top_descriptions": products.top_descriptions(light, n),
-        "spend_histogram": customers.spend_histogram(light, settings.histogram_bins),
+        "top_descriptions": products.rank_descriptions(rows["products"], n),
+        "spend_histogram": customers.histogram_from_rows(rows["customers"], settings.histogram_bins),
         "basket_summary": profiling.basket_summary(light),
     }
 
@@ -155,17 +183,8 @@ def write_report(results: dict[str, DataFrame], path: str) -> DataFrame:
 
 
 def staged_results(lines: DataFrame, work_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
-    """The fourteen main results, with the per-customer and per-product tables
-    stored once for all results that derive from them."""
-    spark = lines.sparkSession
-    stage = f"{work_dir}/stage"
-    cust_path, prod_path = storage.run_concurrently(
-        [
-            lambda: storage.write_table(customers.customer_rows(lines), f"{stage}/customers"),
-            lambda: storage.write_table(products.product_rows(lines), f"{stage}/products"),
-        ]
-    )
-    return run_all(lines, spark.read.parquet(cust_path), spark.read.parquet(prod_path), settings)
+    """The fourteen main results from summary tables stored in ``work_dir``."""
+    return results_from(stored(summaries(lines), f"{work_dir}/stage"), settings)
 
 
 def full_analysis_run(
@@ -195,7 +214,7 @@ def simple_analysis_run(raw: DataFrame, work_dir: str, settings: AnalysisSetting
         f"{work_dir}/reports/light_profile",
         "light profile",
     )
-    results = run_light(raw, settings)
+    results = run_light(raw, settings, f"{work_dir}/stage")
     paths = {name: f"{work_dir}/dashboard/{name}" for name in results}
     written = storage.run_concurrently(
         [lambda n=n, d=d: storage.write_table(d, paths[n]) for n, d in results.items()]

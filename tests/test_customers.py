@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shopledger.operators import cleaning, customers, geography, insights, temporal
+from shopledger.plans import runs
 from shopledger.schema import LOADED_SCHEMA
 from shopledger.sources.conform import conform_invoice_lines
 
@@ -101,12 +102,12 @@ def test_insights(edge_raw):
     gap = geography.market_gap(lines).first()
     assert (gap.top_country, gap.second_country) == ("Norway", "Sweden")
     assert abs(gap.revenue_gap - 197.99) < 1e-9
-    lead = insights.leaders(lines).first()
+    lead = insights.leaders(runs.summaries(lines)).first()
     assert lead.top_customer_spent == 1000 and lead.top_product == "Red T-light"
     assert lead.top_country == "Norway" and lead.peak_hour == 10
     one_country = lines.filter(F.col("country") == "Norway")
     assert geography.market_gap(one_country).count() == 0
-    assert insights.leaders(lines.limit(0)).count() == 0
+    assert insights.leaders(runs.summaries(lines.limit(0))).count() == 0
 
 
 def test_peak_hours_ties_by_hour_nulls_last(edge_raw):

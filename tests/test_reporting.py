@@ -135,3 +135,20 @@ def test_settings_change_thresholds_and_lengths(edge_raw):
     assert results["top_products_by_revenue"].count() == 3 and results["peak_hours"].count() == 2
     light = runs.run_light(edge_raw, AnalysisSettings(top_light=2, histogram_bins=5))
     assert light["top_descriptions"].count() == 2 and light["spend_histogram"].count() == 5
+
+
+def test_main_results_read_only_the_summary_tables(spark, data_root, scratch):
+    from shopledger.operators import insights
+    from shopledger.plans import jobs
+
+    lines = jobs.clean(spark, f"{data_root}/sf0.001")
+    tables = runs.stored(runs.summaries(lines), scratch)
+    results = runs.results_from(tables) | {"leaders": insights.leaders(tables)}
+    results |= {"report": reporting.report_lines(results), "charts": reporting.chart_series(results)}
+    for name, df in results.items():
+        files = df.inputFiles()
+        assert files and all(scratch in f for f in files), name
+    assert all(len(df.inputFiles()) == 1 for df in runs.summaries(lines).values())
+    # a stored copy is taken again only where that is asked for
+    again = runs.stored(runs.summaries(lines), scratch, reuse=True)
+    assert {n: sorted(d.inputFiles()) for n, d in again.items()} == {n: sorted(d.inputFiles()) for n, d in tables.items()}
