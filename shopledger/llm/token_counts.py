@@ -53,7 +53,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, text: str = "
                 yield pa.RecordBatch.from_arrays([part["digest"], pa.array(counts)], ["digest", "n_tokens"])
 
     texts = docs.select(F.unhex(F.sha2(content, 256)).alias("digest"), content.alias("text"))
-    misses = texts.join(read_cache(spark, cache, tokenizer), "digest", "left_anti").dropDuplicates(["digest"])
+    # copies go before the join: each task then sends a text once, however often it occurs
+    misses = texts.dropDuplicates(["digest"]).join(read_cache(spark, cache, tokenizer), "digest", "left_anti")
     counted = misses.mapInArrow(count, "digest binary, n_tokens long")
     counted.withColumn("tokenizer", F.lit(tokenizer)).write.mode("append").partitionBy("tokenizer").parquet(cache)
     wanted = texts.select("digest").distinct().join(read_cache(spark, cache, tokenizer), "digest")
