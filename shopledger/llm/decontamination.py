@@ -1,12 +1,13 @@
 """Find benchmark questions in texts, also with other numbers, names or units.
 
-A text becomes a template: numbers, capitalised names and units of measure
-turn into typed placeholders, and other words lose case and punctuation.
-Windows of ``WINDOW`` template words are hash-joined with those of the
-benchmark.  A question counts as found if most of its windows occur in the
-text at one alignment, and each placeholder value of the question always
-stands for the same value in the text: a re-parameterised question fits, a
-chance resemblance does not.
+A text becomes two templates.  In both, numbers and units of measure turn into
+typed placeholders, and other words lose case and punctuation.  One keeps all
+other words, so that a passage fits whatever its case; in the other, each
+capitalised word is a placeholder for a name.  Windows of ``WINDOW`` template
+words are hash-joined with those of the benchmark.  A question counts as found
+if most of its windows occur in the text by either template, and at each
+alignment a placeholder value of the question always stands for the same value
+in the text: a re-parameterised question fits, a chance resemblance does not.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm.common import stored, table, tidy
@@ -38,7 +39,10 @@ NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(%|" + "|".join(map(re.escape, so
 EDGE = re.compile(r"^[^\w$€£+-]+|[^\w%]+$")
 
 LITERAL, NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = range(4)
+#: Added to the kind of a capitalised word.
+CAPITAL = 4
 PUNCTUATION = 7
+KIND_BITS = np.uint64(7)
 PLACEHOLDERS = np.array([0, *(xxhash.xxh64_intdigest(p) for p in ("<number>", "<name>", "<unit>"))], np.uint64)
 FACTORS = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(WINDOW)], np.uint64)
 
@@ -54,61 +58,85 @@ class Templates(dict):
         if not core:
             value = PUNCTUATION
         else:
-            kind = NAME_SLOT if core[0].isupper() else UNIT_SLOT if core in UNITS else LITERAL
+            kind = (UNIT_SLOT if core.lower() in UNITS else LITERAL) | (CAPITAL if core[0].isupper() else 0)
             if core[0] in "+-$€£0123456789" and NUMBER.fullmatch(core):
                 kind = NUMBER_SLOT
             value = xxhash.xxh64_intdigest(core.lower()) & ~7 | kind
         self[word] = value
         return value
 
-    def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Values and kinds of the text's template words, and the hash of each window."""
+    def of(self, text: str | None) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], ...]:
+        """Values, kinds and places of the template words, without and with
+        names.  The last place is the number of words in the text."""
         words = (text or "").split()
         if len(self) > self.MOST_WORDS:
             self.clear()
         values = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
         values = values[values != PUNCTUATION]
-        kinds = (values & np.uint64(7)).astype(np.int64)
+        marks = (values & KIND_BITS).astype(np.int64)
+        values &= ~KIND_BITS
+        kinds = marks & ~CAPITAL
         after_number = np.concatenate([[False], kinds[:-1] == NUMBER_SLOT])[: len(kinds)]
         kinds[(kinds == UNIT_SLOT) & ~after_number] = LITERAL
-        n = len(values) - WINDOW + 1
-        if n < 1:
-            return values, kinds, np.empty(0, np.uint64)
-        window = lambda x: sum(x[i : i + n] * FACTORS[i] for i in range(WINDOW))
-        literal = kinds == LITERAL
-        typed = window(np.where(literal, values, PLACEHOLDERS[kinds]))
-        literals = sum(literal[i : i + n].astype(int) for i in range(WINDOW))
-        return values, kinds, np.where(literals >= 2, typed, window(values))  # placeholders alone would fit anything
+        places = np.arange(len(values) + 1)
+        name = (marks >= CAPITAL) & (kinds != UNIT_SLOT)
+        if not name.any():
+            return (values, kinds, places), (values, kinds, places)
+        starts = places[:-1]
+        in_run = places[:-1] - np.repeat(starts, np.diff(starts, append=len(values)))
+        runs = np.add.reduceat(values * (2 * in_run + 1).astype(np.uint64), starts) & ~KIND_BITS
+        return (values, kinds, places), (runs, np.where(name, NAME_SLOT, kinds)[starts], np.append(starts, len(values)))
 
 
-WINDOWS = "key long, at int, n_windows int, window long, values array<long>, kinds array<int>"
+def window_hashes(values: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    n = max(len(values) - WINDOW + 1, 0)
+    window = lambda x: sum(x[i : i + n] * FACTORS[i] for i in range(WINDOW))
+    literal = kinds == LITERAL
+    typed = window(np.where(literal, values, PLACEHOLDERS[kinds]))
+    literals = sum(literal[i : i + n].astype(int) for i in range(WINDOW))
+    return np.where(literals >= 2, typed, window(values))  # placeholders alone would fit anything
+
+
+WINDOWS = "key long, names int, at int, first int, last int, n_windows int, window long, values array<array<long>>, kinds array<int>"
 
 
 def template_windows(passes: np.ndarray | None):
     """Rows of (key, text) to their template windows, only those that the
-    filter ``passes`` lets through if there is one."""
+    filter ``passes`` lets through if there is one.
+
+    ``first`` to ``last`` are the windows of plain words inside a template
+    window, and ``n_windows`` is their number in the text.  ``values`` has
+    the words of each template word: a name can have several.
+    """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
         for batch in batches:
             for key, text in zip(batch["key"].to_pylist(), batch["text"]):
-                values, kinds, hashes = templates.of(text.as_py())
-                at = np.arange(len(hashes))
-                if passes is not None:
-                    bit = hashes % np.uint64(FILTER_BITS)
-                    at = at[(passes[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
-                if len(at):
-                    inside = at[:, None] + np.arange(WINDOW)
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "key": pa.array([key] * len(at), pa.int64()),
-                            "at": pa.array(at, pa.int32()),
-                            "n_windows": pa.array(np.full(len(at), len(hashes)), pa.int32()),
-                            "window": hashes[at].view(np.int64),
-                            "values": pa.array(list(values[inside].view(np.int64)), pa.list_(pa.int64())),
-                            "kinds": pa.array(list(kinds[inside].astype(np.int32)), pa.list_(pa.int32())),
-                        }
-                    )
+                templated = templates.of(text.as_py())
+                words = templated[0][0].view(np.int64)
+                for names, (values, kinds, places) in enumerate(templated):
+                    hashes = window_hashes(values, kinds) ^ np.uint64(names)
+                    at = np.arange(len(hashes))
+                    if passes is not None:
+                        bit = hashes % np.uint64(FILTER_BITS)
+                        at = at[(passes[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
+                    if len(at):
+                        inside = at[:, None] + np.arange(WINDOW)
+                        said = [[words[places[i] : places[i + 1]].tolist() for i in one] for one in inside]
+                        yield pa.RecordBatch.from_pydict(
+                            {
+                                "key": pa.array([key] * len(at), pa.int64()),
+                                "names": pa.array(np.full(len(at), names), pa.int32()),
+                                "at": pa.array(at, pa.int32()),
+                                "first": pa.array(places[at], pa.int32()),
+                                "last": pa.array(places[at + WINDOW] - WINDOW, pa.int32()),
+                                "n_windows": pa.array(np.full(len(at), places[-1] - WINDOW + 1), pa.int32()),
+                                "window": hashes[at].view(np.int64),
+                                "values": pa.array(said, pa.list_(pa.list_(pa.int64()))),
+                                "kinds": pa.array(list(kinds[inside].astype(np.int32)), pa.list_(pa.int32())),
+                            }
+                        )
 
     return windows
 
@@ -128,9 +156,23 @@ def window_filter(windows: DataFrame) -> np.ndarray:
     return found
 
 
+def value_pairs(asked: Column, found: Column, at_end: Column) -> Column:
+    """What the words of a placeholder stand for in the text: word by word, or
+    as a whole, without the words in common, if a name has more or fewer words
+    there.  A name with words only added or left out is still the same.  One
+    ``at_end`` of the question may run into capitalised words around it, so
+    then it is a value of its own."""
+    pair = lambda a, b, at_end: F.struct(a.alias("asked"), b.alias("found"), at_end.alias("at_end"))
+    each = F.transform(F.sequence(F.lit(0), F.size(asked) - 1), lambda i: pair(F.array(F.get(asked, i)), F.array(F.get(found, i)), F.lit(False)))
+    only_asked, only_found = F.array_except(asked, found), F.array_except(found, asked)
+    whole = F.filter(F.array(pair(only_asked, only_found, at_end)), lambda x: (F.size(x["asked"]) > 0) & (F.size(x["found"]) > 0))
+    return F.when(F.size(asked) == F.size(found), each).otherwise(whole)
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """(key, item, share, changed) for every benchmark item found in a text:
-    the share of the item's windows found, and how many of its values differ.
+    the share of the item's windows found, and how many of its values differ
+    where most of them are.
 
     NULL texts hold nothing.  Items shorter than a window identify no text and
     are never found.  Rows that share a key are judged as one text; NULL keys
@@ -148,27 +190,38 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
         return template_windows(passes.value)(batches)
 
     found = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL").mapInArrow(tidy(filtered), WINDOWS)
-    asked = questions.select("window", *(F.col(c).alias(f"item_{c}") for c in ("key", "at", "n_windows", "values", "kinds")))
-    same = found.join(asked, "window").where("kinds = item_kinds")
-    pairs = F.transform(
+    item_columns = ("key", "at", "first", "last", "n_windows", "values", "kinds")
+    asked = questions.select("window", "names", *(F.col(c).alias(f"item_{c}") for c in item_columns))
+    same = found.select("key", "names", "at", "first", "window", "values", "kinds").join(asked, ["window", "names"]).where("kinds = item_kinds")
+    at_end = lambda i: ((F.col("item_at") == 0) & (i == 0)) | ((F.col("item_last") == F.col("item_n_windows") - 1) & (i == WINDOW - 1))
+    slots = F.transform(
         F.arrays_zip("kinds", "item_values", "values"),
-        lambda x: F.when(x["kinds"] != LITERAL, F.struct(x["item_values"].alias("asked"), x["values"].alias("found"))),
+        lambda x, i: F.when(x["kinds"] != LITERAL, value_pairs(x["item_values"], x["values"], at_end(i))),
     )
-    one_to_one = F.size("slots") == F.least(
-        F.size(F.array_distinct(F.transform("slots", lambda x: x["asked"]))),
+    one_value_each = F.size("slots") == F.least(
+        F.size(F.array_distinct(F.transform("slots", lambda x: F.struct(x["asked"], x["at_end"])))),
         F.size(F.array_distinct(F.transform("slots", lambda x: x["found"]))),
     )
+    differ = F.filter("slots", lambda x: x["asked"] != x["found"])
+    # What names stand for also decides on windows of plain words: those around an exchanged name still fit.
+    by_words = F.struct(F.lit(0).alias("names"), (F.col("first") - F.col("item_first")).alias("shift"))
+    by_names = F.struct(F.lit(1).alias("names"), (F.col("at") - F.col("item_at")).alias("shift"))
+    alignments = F.when(F.col("names") == 1, F.array(by_words, by_names)).otherwise(F.array(by_words))
     aligned = (
-        same.withColumn("slots", F.array_compact(pairs))
-        .groupBy("key", "item_key", "item_n_windows", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.collect_set("item_at").alias("at"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-        .where(one_to_one)
-        .select("key", "item_key", "item_n_windows", "at", F.size(F.filter("slots", lambda x: x["asked"] != x["found"])).alias("changed"))
+        same.select("*", F.explode(alignments).alias("by"))
+        .withColumn("slots", F.flatten(F.array_compact(slots)))
+        .groupBy("key", "item_key", "item_n_windows", "by")
+        .agg(F.collect_set(F.when(F.col("names") == F.col("by.names"), F.sequence("item_first", "item_last"))).alias("at"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+        .where(one_value_each)
+        .select(
+            *("key", "item_key", "item_n_windows", F.array_distinct(F.flatten("at")).alias("at")),
+            F.size(F.array_distinct(F.transform(differ, lambda x: x["asked"]))).alias("changed"),
+        )
     )
     return (
-        aligned.withColumn("at", F.explode("at"))
+        aligned.select("key", "item_key", "item_n_windows", F.struct(F.size("at").alias("n"), (-F.col("changed")).alias("same")).alias("best"), F.explode("at").alias("at"))
         .groupBy("key", "item_key", "item_n_windows")
-        .agg(F.count_distinct("at").alias("found"), F.min("changed").alias("changed"))
+        .agg(F.count_distinct("at").alias("found"), (-F.max("best")["same"]).alias("changed"))
         .select(F.col("key").alias(key), F.col("item_key").alias(item), (F.col("found") / F.col("item_n_windows")).alias("share"), "changed")
         .where(F.col("share") >= LEAST_SHARE)
     )

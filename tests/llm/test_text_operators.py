@@ -120,6 +120,18 @@ def test_decontamination(spark):
     assert decontamination.drop_leaks(docs, items.limit(0)).count() == len(rows)
 
 
+def _leaks(spark, question, *texts):
+    """Ids of the made-up texts in which the made-up question is found, with the values changed."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame([(1, question)], "item_id long, text string"))
+    return {r.doc_id: r.changed for r in found.collect()}
+
+
+def test_leaks_in_other_letter_case(spark):
+    question = "On Monday Ann sold clips to Bob and then Carl asked Dora whether Eve still had any left over."
+    assert _leaks(spark, question, question.lower(), question.upper(), question, "Nothing of it") == {0: 0, 1: 0, 2: 0}
+
+
 def test_word_bpe_round_trip(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
