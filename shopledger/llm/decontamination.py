@@ -198,10 +198,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
         F.arrays_zip("kinds", "item_values", "values"),
         lambda x, i: F.when(x["kinds"] != LITERAL, value_pairs(x["item_values"], x["values"], at_end(i))),
     )
-    one_value_each = F.size("slots") == F.least(
-        F.size(F.array_distinct(F.transform("slots", lambda x: F.struct(x["asked"], x["at_end"])))),
-        F.size(F.array_distinct(F.transform("slots", lambda x: x["found"]))),
-    )
+    one_value_each = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda x: F.struct(x["asked"], x["at_end"]))))
     differ = F.filter("slots", lambda x: x["asked"] != x["found"])
     # What names stand for also decides on windows of plain words: those around an exchanged name still fit.
     by_words = F.struct(F.lit(0).alias("names"), (F.col("first") - F.col("item_first")).alias("shift"))

@@ -132,6 +132,13 @@ def test_leaks_in_other_letter_case(spark):
     assert _leaks(spark, question, question.lower(), question.upper(), question, "Nothing of it") == {0: 0, 1: 0, 2: 0}
 
 
+def test_leaks_whose_values_became_equal(spark):
+    question = "a shop packs 12 boxes with 5 pens each and sells all of them before noon, so how many pens were sold"
+    same, torn = question.replace("12", "8").replace("5", "8"), question + " if 5 boxes with 12 pens are left"
+    assert _leaks(spark, question, same) == {0: 2}
+    assert _leaks(spark, torn, torn.replace("12", "8", 1)) == {}  # 12 stands for both 8 and 12
+
+
 def test_word_bpe_round_trip(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
