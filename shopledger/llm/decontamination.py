@@ -2,8 +2,8 @@
 
 A text becomes two templates.  In both, numbers and units of measure turn into
 typed placeholders, and other words lose case and punctuation.  One keeps all
-other words, so that a passage fits whatever its case; in the other, each
-capitalised word is a placeholder for a name.  Windows of ``WINDOW`` template
+other words, so that a passage fits whatever its case; in the other, each run of
+capitalised words is a placeholder for a name.  Windows of ``WINDOW`` template
 words are hash-joined with those of the benchmark.  A question counts as found
 if most of its windows occur in the text by either template, and at each
 alignment a placeholder value of the question always stands for the same value
@@ -82,7 +82,7 @@ class Templates(dict):
         name = (marks >= CAPITAL) & (kinds != UNIT_SLOT)
         if not name.any():
             return (values, kinds, places), (values, kinds, places)
-        starts = places[:-1]
+        starts = np.flatnonzero(~(name & np.concatenate([[False], name[:-1]])))
         in_run = places[:-1] - np.repeat(starts, np.diff(starts, append=len(values)))
         runs = np.add.reduceat(values * (2 * in_run + 1).astype(np.uint64), starts) & ~KIND_BITS
         return (values, kinds, places), (runs, np.where(name, NAME_SLOT, kinds)[starts], np.append(starts, len(values)))
@@ -93,8 +93,8 @@ def window_hashes(values: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     window = lambda x: sum(x[i : i + n] * FACTORS[i] for i in range(WINDOW))
     literal = kinds == LITERAL
     typed = window(np.where(literal, values, PLACEHOLDERS[kinds]))
-    literals = sum(literal[i : i + n].astype(int) for i in range(WINDOW))
-    return np.where(literals >= 2, typed, window(values))  # placeholders alone would fit anything
+    few = sum(literal[i : i + n].view(np.int8) for i in range(WINDOW)) < 2
+    return np.where(few, window(values), typed) if few.any() else typed  # placeholders alone would fit anything
 
 
 WINDOWS = "key long, names int, at int, first int, last int, n_windows int, window long, values array<array<long>>, kinds array<int>"
@@ -119,8 +119,8 @@ def template_windows(passes: np.ndarray | None):
                     hashes = window_hashes(values, kinds) ^ np.uint64(names)
                     at = np.arange(len(hashes))
                     if passes is not None:
-                        bit = hashes % np.uint64(FILTER_BITS)
-                        at = at[(passes[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
+                        bit = hashes & np.uint64(FILTER_BITS - 1)
+                        at = np.flatnonzero(passes[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
                     if len(at):
                         inside = at[:, None] + np.arange(WINDOW)
                         said = [[words[places[i] : places[i + 1]].tolist() for i in one] for one in inside]

@@ -139,6 +139,13 @@ def test_leaks_whose_values_became_equal(spark):
     assert _leaks(spark, torn, torn.replace("12", "8", 1)) == {}  # 12 stands for both 8 and 12
 
 
+def test_leaks_with_longer_and_shorter_names(spark):
+    question = "yesterday the baker John Smith sold 12 loaves to his neighbour and kept 5 more for the next morning at home"
+    assert _leaks(spark, question, question.replace("John Smith", "Ann"), question.replace("John Smith", "Ann Mary Lee")) == {0: 1, 1: 1}
+    first = "Ann has 12 loaves and sells some to her neighbour before Ann bakes 5 more for the next morning"
+    assert _leaks(spark, first, "Question " + first.replace("Ann", "John Smith")) == {0: 1}
+
+
 def test_word_bpe_round_trip(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
