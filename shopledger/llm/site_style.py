@@ -11,6 +11,7 @@ its article, only that is read.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -28,11 +29,15 @@ LEAST_IMPORTANCE = 0.1
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-NO_TEXT = set("head script style noscript template nav header footer aside form button select textarea iframe svg canvas object audio video dialog menu".split())
+NEVER_TEXT = set("head script style noscript template button select textarea iframe svg canvas object audio video dialog".split())
+NO_TEXT = set("nav header footer aside form menu".split())
+#: Of these, what may wrap a whole page.
+WRAPPERS = {"form", "header"}
 NO_TEXT_ROLES = set("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
 NO_TEXT_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notice|popup|modal|newsletter|subscribe"
-    r"|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|header|footer|share|social|related|comments?|disqus|replies|pagination)(?:$|[\s_-])",
+    r"(?:^|\s)(?:(?:site|page|main|top|bottom|cookie|social)[_-])?(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notice|popup|modal|newsletter|subscribe"
+    r"|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|header|footer|share|social|related|comments?|disqus|replies|pagination)"
+    r"(?:[_-](?:notice|banner|bar|box|links|list|menu|buttons|section))?(?:$|\s)",
     re.I,
 )
 #: Tags that end an open element without its end tag.
@@ -43,6 +48,8 @@ CLOSED_BY = {
 #: Elements that keep what is inside them from closing what is outside.
 SCOPES = set("body table td th ul ol dl div article section main nav aside header footer form select".split())
 SPACE = re.compile(r"\s+")
+#: In place of an element's number: it is ruled out whatever it contains.
+NEVER = -1
 
 
 class Page(HTMLParser):
@@ -51,8 +58,10 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, style, whether it holds no text, whether it is the article
-        self.blocks: list[tuple[tuple[str, ...], str, bool, bool]] = []
+        self.open: list[tuple[str, str, int, int]] = []  # tag, style, its number if it is ruled out, its number if it is an article
+        self.blocks: list[tuple[tuple[str, ...], str, set[int], set[int]]] = []
+        self.wrappers: set[int] = set()
+        self.count = 0
         self.text: list[str] = []
         self.feed(html)
         self.close()
@@ -63,7 +72,7 @@ class Page(HTMLParser):
         self.text = []
         if text:
             shown = [x for x in self.open if x[0] not in INLINE]
-            self.blocks.append((tuple(x[1] for x in shown), text, any(x[2] for x in self.open), any(x[3] for x in shown)))
+            self.blocks.append((tuple(x[1] for x in shown), text, {x[2] for x in self.open} - {0}, {x[3] for x in shown} - {0}))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -80,9 +89,14 @@ class Page(HTMLParser):
             own = dict(attrs)
             names = f"{own.get('class') or ''} {own.get('id') or ''}"
             article = tag in ("article", "main") or own.get("role") in ("article", "main")
-            dropped = tag in NO_TEXT or own.get("role") in NO_TEXT_ROLES or "hidden" in own
-            dropped |= not article and tag != "body" and bool(NO_TEXT_NAME.search(names))
-            self.open.append((tag, f"{tag}.{' '.join(sorted((own.get('class') or '').split()))}", dropped, article))
+            named = own.get("role") in NO_TEXT_ROLES or not article and tag != "body" and bool(NO_TEXT_NAME.search(names))
+            self.count += 1
+            number = self.count if named or tag in NO_TEXT else 0
+            if number and tag not in NO_TEXT - WRAPPERS:
+                self.wrappers.add(number)
+            if tag in NEVER_TEXT or "hidden" in own:
+                number = NEVER
+            self.open.append((tag, f"{tag}.{' '.join(sorted((own.get('class') or '').split()))}", number, self.count if article else 0))
 
     def handle_endtag(self, tag: str) -> None:
         for i in reversed(range(len(self.open))):
@@ -99,8 +113,23 @@ class Page(HTMLParser):
 
 
 def candidates(html: str | None) -> list[tuple[tuple[str, ...], str]]:
-    """(path, text) of the blocks that the markup doesn't rule out."""
-    blocks = [b for b in Page(html or "").blocks if not b[2]]
+    """(path, text) of the blocks that the markup doesn't rule out.  An element
+    around the article, or around most of the text if no article is marked,
+    rules out nothing."""
+    page = Page(html or "")
+    blocks = [b for b in page.blocks if NEVER not in b[2]]
+    around: set[int] = set()
+    if not any(b[3] and not b[2] for b in blocks):
+        size, depth = Counter(), {}
+        for _, text, ruled_out, articles in blocks:
+            size.update(dict.fromkeys(ruled_out | articles, len(text)))
+            depth.update((a, sum(r < a for r in ruled_out)) for a in articles)
+        if depth:
+            article = min(depth, key=lambda a: (depth[a], -size[a]))
+            around = {r for b in blocks if article in b[3] for r in b[2] if r < article}
+        else:
+            around = {r for r in page.wrappers if 2 * size[r] > sum(len(b[1]) for b in blocks)}
+    blocks = [b for b in blocks if b[2] <= around]
     return [b[:2] for b in blocks if b[3]] or [b[:2] for b in blocks]
 
 

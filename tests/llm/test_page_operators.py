@@ -66,6 +66,15 @@ def test_main_text():
     assert site_style.main_text(None, set()) == site_style.main_text("", set()) == ""
 
 
+def test_wrappers_keep_the_text():
+    story = "<p>A long story of a town and its river.</p>"
+    for start in ("<form>", '<div class="container has-sidebar">', '<div class="wrapper header-fixed">', "<div class=header>"):
+        for inside in (story, f"<article>{story}</article>"):
+            page = f"<body>{start}<nav>No</nav>{inside}<div class=sidebar>No</div>"
+            assert site_style.main_text(page, set()) == "A long story of a town and its river.", page
+    assert site_style.main_text("<article>text</article><aside><article>a longer teaser</article></aside>", set()) == "text"
+
+
 def test_repeated_branches_go(spark):
     page = '<div class=top>Read our guide</div><div class=body><p>Story {0} of {0}</p></div><div class=end>All rights kept</div>'
     rows = [(i, f"http://site.com/{i}", page.format(i), "own") for i in range(40)] + [(99, None, None, "own"), (98, "http://small.com", page.format(1), "own")]
