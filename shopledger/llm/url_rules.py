@@ -8,8 +8,12 @@ is blocked if a URL of the same page is blocked and none is allowed.
 
 from __future__ import annotations
 
+import html as markup
+from urllib.parse import urljoin
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shopledger.llm.common import free_name, stored, table
 from shopledger.llm.components import connected_components
@@ -41,14 +45,22 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+@F.udf(StringType())
+def full_target(url: str | None, target: str) -> str | None:
+    """``target`` as written in the markup of the page at ``url``, as a full URL; NULL if there is none."""
+    try:
+        return None if url is None else urljoin(url, markup.unescape(target))
+    except ValueError:  # such as an unclosed bracket in the host
+        return None
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """(url, target) of every canonical link and redirect in the pages' markup.
-    Relative targets start at the page's host."""
+    Relative targets are resolved against the page's URL."""
     tag = F.explode(F.regexp_extract_all(html, F.lit(TAG), F.lit(0)))
     target = F.when(F.col("tag").rlike(CANONICAL), F.regexp_extract("tag", HREF, 1)).otherwise(F.regexp_extract("tag", REFRESH, 1))
-    root = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
     links = pages.select(F.col(url).alias("url"), tag.alias("tag")).select("url", target.alias("target")).where("target != ''")
-    return links.select("url", F.when(F.col("target").startswith("/"), F.concat(root, "target")).otherwise(F.col("target")).alias("target"))
+    return links.select("url", full_target("url", "target").alias("target"))
 
 
 def without_fragment(url: Column) -> Column:

@@ -42,6 +42,12 @@ def test_salvage():
     assert hashlib.sha256(b"page 0 " * 50).hexdigest().encode() in records[0]
 
 
+def test_link_targets_are_resolved(spark):
+    targets = {"//b.org/x": "http://b.org/x", "/p?a=1&amp;b=2": "http://a.org/p?a=1&b=2", "index.html": "http://a.org/d/index.html", "http://[": None}
+    pages = spark.createDataFrame([("http://a.org/d/1", f'<link rel="canonical" href="{t}">') for t in targets], "url string, html string")
+    assert {r.target for r in url_rules.page_links(pages).collect()} == set(targets.values())
+
+
 def test_url_rules(spark):
     urls = [
         ("http://A.Net/x", "net/", "block"), ("http://net", None, "allow"), ("https://s.example.net/en/1", "example.net/en/", "allow"),
