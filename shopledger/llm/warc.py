@@ -2,8 +2,8 @@
 
 Each record is a gzip member of its own.  The reader checks every member and
 record.  Where a check fails, it searches for the next gzip member or version
-line at which a whole record starts, goes on from there, and reports the bytes
-between as quarantined.
+line at which a whole record starts, also inside a member, goes on from there,
+and reports the bytes between as quarantined.
 """
 
 from __future__ import annotations
@@ -81,49 +81,86 @@ def parse(data: bytes, at: int) -> tuple[dict, int]:
     return {"headers": headers, "payload": payload}, end + 4
 
 
-def inflate(data: bytes, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at``, and where it ends."""
+def inflate(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """The content of the gzip member at ``at``, where it ends, and what is
+    wrong with it.  Of a damaged member, what comes before the damage."""
+    start, step, failed = at, PIECE, None
     unzip, content, view = zlib.decompressobj(wbits=31), [], memoryview(data)
     while not unzip.eof:
         if at >= len(data):
-            raise ValueError("member is cut short")
-        piece = view[at : at + PIECE]
-        content.append(unzip.decompress(piece))
+            return b"".join(content), at, "member is cut short"
+        piece = view[at : at + (step if failed is None or at + step <= failed else 1)]
+        try:
+            content.append(unzip.decompress(piece))
+        except zlib.error as error:
+            if failed is not None:
+                return b"".join(content), at, str(error)
+            # A piece that fails gives nothing, so go through it again byte by byte.
+            unzip, content, at, failed = zlib.decompressobj(wbits=31), [], start, at
+            continue
         at += len(piece) - len(unzip.unused_data)
-    return b"".join(content), at
-
-
-def read_at(data: bytes, at: int) -> tuple[list[dict], int]:
-    """The records of the member, or the plain record, at ``at``."""
-    if not data.startswith(MEMBER, at):
-        found, end = parse(data, at)
-        return [found], end
-    content, end = inflate(data, at)
-    found, inside = [], 0
-    while inside < len(content):
-        one, inside = parse(content, inside)
+    return b"".join(content), at, None
+
+
+def records_inside(content: bytes) -> tuple[list[dict], list[tuple[int, int, str]]]:
+    """The whole records of a member's content, and the gaps between as (start, end, problem)."""
+    found, gaps, at, gap = [], [], 0, None
+    while at < len(content):
+        try:
+            one, end = parse(content, at)
+        except ValueError as error:
+            gap = gap or (at, str(error))
+            following = content.find(VERSION, at + 1)
+            at = following if following >= 0 else len(content)
+            continue
+        if gap:
+            gaps.append((gap[0], at, gap[1]))
+            gap = None
         found.append(one)
-    return found, end
+        at = end
+    if gap:
+        gaps.append((gap[0], len(content), gap[1]))
+    return found, gaps
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """Every whole record of an archive, and each gap as a row with ``problem``."""
+    """Every whole record of an archive, and each gap as a row with ``problem``.
+
+    Records and gaps inside a gzip member have the offset and length of the member.
+    """
     at, gap, problem = 0, None, None
     while at < len(data):
-        try:
-            found, end = read_at(data, at)
-        except (ValueError, zlib.error) as error:
-            if gap is None:
-                gap, problem = at, str(error)
-            following = START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if gap is not None:
+        gaps, broken = [], None
+        if data.startswith(MEMBER, at):
+            content, end, broken = inflate(data, at)
+            found, gaps = records_inside(content)
+            if broken and gaps and gaps[-1][1] == len(content):
+                gaps.pop()  # part of the gap that the damage leaves
+            if not broken and gaps and not found:
+                broken, gaps = gaps[0][2], []
+        else:
+            try:
+                one, end = parse(data, at)
+                found = [one]
+            except ValueError as error:
+                found, end, broken = [], at, str(error)
+        if gap is not None and not broken:
             yield {"offset": gap, "length": at - gap, "problem": problem}
             gap = None
         for one in found:
             yield {"offset": at, "length": end - at, **one}
-        at = end
+        for start, stop, what in gaps:
+            yield {"offset": at, "length": end - at, "problem": f"{what} (bytes {start} to {stop} of the member's content)"}
+        if not broken:
+            at = end
+            continue
+        if gap is None:
+            gap, problem = at, broken
+        # Version lines up to the damage belong to records already read, if there are any.
+        following = START.search(data, at + 1)
+        while found and following and following.start() < end and following[0] == VERSION:
+            following = START.search(data, following.end())
+        at = following.start() if following else len(data)
     if gap is not None:
         yield {"offset": gap, "length": len(data) - gap, "problem": problem}
 

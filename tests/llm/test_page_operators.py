@@ -42,6 +42,17 @@ def test_salvage():
     assert hashlib.sha256(b"page 0 " * 50).hexdigest().encode() in records[0]
 
 
+def test_salvage_inside_a_member():
+    records = [warc.record(i, "http://a", hashlib.sha512(b"%d" % i).hexdigest().encode() * 9, None, "2025-01-01T00:00:00Z") for i in range(40)]
+    damaged = records[1].replace(b"Content-Length: ", b"Content-Length: 9")
+    stream = warc.member(b"".join(records))
+    pages = lambda data: [warc._page(r["headers"]["warc-record-id"]) if "headers" in r else "gap" for r in warc.salvage(data)]
+    assert pages(warc.member(records[0] + damaged + records[2]) + records[3]) == [0, 2, "gap", 3]
+    for broken in (stream[: len(stream) // 2], stream[: len(stream) // 2] + b"\xff" * 40 + stream[len(stream) // 2 + 40 :]):
+        *kept, gap = pages(broken)
+        assert kept == list(range(len(kept))) and len(kept) > 10 and gap == "gap"
+
+
 def test_link_targets_are_resolved(spark):
     targets = {"//b.org/x": "http://b.org/x", "/p?a=1&amp;b=2": "http://a.org/p?a=1&b=2", "index.html": "http://a.org/d/index.html", "http://[": None}
     pages = spark.createDataFrame([("http://a.org/d/1", f'<link rel="canonical" href="{t}">') for t in targets], "url string, html string")
