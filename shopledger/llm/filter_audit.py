@@ -15,6 +15,7 @@ and every figure follows from those.
 
 from __future__ import annotations
 
+import string
 from itertools import permutations
 from math import factorial
 
@@ -23,9 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopledger.llm.common import free_name, table
+from shopledger.llm.common import give_back_memory, table
 
-SPACES = r"[\x20\x09-\x0D]+"
+CAPITALS, SYMBOLS = string.ascii_uppercase.encode(), b"#$%&*|"
 COUNTS = ("docs", "good", "toxic")
 STEPS = "part string, filter_order string, step int, kept long, removed long, redundant long, unique_fails long, good_lost long, toxic_lost long, shapley long"
 
@@ -34,20 +35,22 @@ STEPS = "part string, filter_order string, step int, kept long, removed long, re
 FILTERS = "ABCDE"
 
 
-def text_failures(texts: DataFrame, text: str, failed: str) -> DataFrame:
-    """``texts`` with ``text`` replaced by the bits ``failed`` of the first four
-    filters: under 200 words (A), under half of the words distinct (B), over 3 % capital
-    letters A to Z (C), any of the characters # $ % & * | (D)."""
-    words, keep = free_name(texts, "words"), [F.col(f"`{c}`") for c in texts.columns if c != text]
-    split = texts.withColumn(words, F.array_remove(F.split(text, SPACES), ""))
-    count, distinct = F.size(words), F.size(F.array_distinct(words))
-    fails = [
-        count < 200,
-        100 * distinct < 50 * count,
-        100 * F.regexp_count(text, F.lit("[A-Z]")) > 3 * F.length(text),
-        F.col(text).rlike("[#$%&*|]"),
-    ]
-    return split.select(*keep, sum((f.cast("int") * (1 << i) for i, f in enumerate(fails)), F.lit(0)).alias(failed))
+def text_failures(texts: pd.Series) -> pd.Series:
+    """For each text, the bits of the first four filters that it fails: under 200
+    words (A), under half of the words distinct (B), over 3 % capital letters A to Z
+    (C), any of the characters # $ % & * | (D)."""
+
+    def failed(text: str) -> int:
+        data = text.encode()
+        words = data.split()
+        capitals = len(data) - len(data.translate(None, CAPITALS))
+        symbols = len(data.translate(None, SYMBOLS)) < len(data)
+        fails = (len(words) < 200, 100 * len(set(words)) < 50 * len(words), 100 * capitals > 3 * len(text), symbols)
+        return sum(f << i for i, f in enumerate(fails))
+
+    found = texts.map(failed).astype("int64")
+    give_back_memory()
+    return found
 
 
 def coalition_counts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", part: str = "lang") -> DataFrame:
@@ -58,18 +61,19 @@ def coalition_counts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", te
     copied a billion times costs one row a task.  All but one of them then fail
     the filter of repeated texts: the one with the smallest key stays.
     """
+    whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(
         F.col(key).alias("key"),
         F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),
-        F.coalesce(F.col(text), F.lit("")).alias("text"),
-    ).withColumn("digest", F.unhex(F.sha2("text", 256)))
+        F.unhex(F.sha2(whole, 256)).alias("digest"),
+        F.pandas_udf(text_failures, "long")(whole).alias("failed"),
+    )
     marks = labels.groupBy(F.col(key).alias("key")).agg(
         *(F.coalesce(F.max((F.col(c) == 1).cast("int")), F.lit(0)).alias(a) for c, a in (("quality", "good"), ("toxic", "toxic")))
     )
     same = ["digest", "part", "failed", "good", "toxic"]
     texts = (
-        text_failures(rows, "text", "failed")
-        .join(marks, "key", "left")
+        rows.join(marks, "key", "left")
         .fillna(0, ["good", "toxic"])
         .groupBy(*same)
         .agg(F.count(F.lit(1)).alias("docs"), F.min("key").alias("first"))
