@@ -8,9 +8,9 @@ among the first few of each: their prefixes.  So only prefixes are joined.
    up by slices of the hash range.  The most frequent shingles, a bounded
    number, are told to all tasks.  They only set the order, never the result.
 2. Equal sets become one node, and nodes with the same size and prefix one group.
-3. Group pairs must share enough of their prefixes.  They are expanded to their
-   nodes, whose differing parity bits must not exceed the differences
-   allowed.  What is left is verified on the whole sets.
+3. Group pairs must share enough of their prefixes, and the parity bits in which
+   they differ must not exceed the differences allowed.  The pairs left are expanded to their
+   nodes, which pass the same test one by one, and are verified on the whole sets.
 
 The join runs twice.  First every prefix shingle links its groups to one of
 them only, which joins large groups of copies at a cost in proportion to their
@@ -190,6 +190,20 @@ def enough(a: str, b: str, percent: int) -> Column:
     return F.least(F.floor((percent * size + 99) / 100), F.greatest(F.lit(4), F.floor(size / 20)))
 
 
+def differing(a: str, b: str) -> Column:
+    """Parity bits in which every set of one group differs from every set of
+    another.  ``a`` and ``b`` hold the bits set in all sets of a group, then those
+    set in any.  Two sets differ in at least as many shingles."""
+    words = PARITY_BITS // 64
+    sure = lambda x, y, i: F.col(x)[i].bitwiseAND(F.bitwise_not(F.col(y)[i + words]))
+    return sum(F.bit_count(sure(a, b, i).bitwiseOR(sure(b, a, i))) for i in range(words))
+
+
+def differ_little(a: str, b: str, percent: int) -> Column:
+    """Whether the ``parity`` and ``size`` columns with these prefixes leave room for similar sets."""
+    return differing(f"{a}parity", f"{b}parity") * (100 + percent) <= (100 - percent) * (F.col(f"{a}size") + F.col(f"{b}size"))
+
+
 class ShingleJoin:
     """The sets of ``docs``, and the links between them."""
 
@@ -200,19 +214,23 @@ class ShingleJoin:
         columns = "key long, size long, digest binary, prefix array<long>, parity array<long>"
         self.sets = stored(self.texts.mapInArrow(describe(shingle, percent, frequent), columns), "shingle-sets")
         same = Window.partitionBy("size", "prefix")
+        bits = [(f, i) for f in (F.bit_and, F.bit_or) for i in range(PARITY_BITS // 64)]
         nodes = (
             self.sets.where("size > 0 AND key IS NOT NULL")
             .groupBy("digest")
             .agg(F.min("key").alias("node"), *(F.any_value(c).alias(c) for c in ("size", "prefix", "parity")))
             .withColumn("group", F.min("node").over(same))
+            .withColumn("group_parity", F.array(*(f(F.col("parity")[i]).over(same) for f, i in bits)))
+            .withColumn("parity", F.concat("parity", "parity"))
         )
         nodes = stored(nodes, "shingle-nodes")
-        self.nodes = nodes.drop("prefix", "digest")
-        postings = nodes.where(F.col("node") == F.col("group")).select("group", "size", F.posexplode("prefix").alias("at", "token"))
+        self.nodes = nodes.select("node", "group", "size", "parity")
+        first = nodes.where(F.col("node") == F.col("group"))
+        postings = first.select("group", "size", F.col("group_parity").alias("parity"), F.posexplode("prefix").alias("at", "token"))
         hub = F.min(F.struct("at", "group", "size")).over(Window.partitionBy("token"))
         shared = F.count(F.lit(1)).over(Window.partitionBy("token")) > 1
         self.postings = stored(
-            postings.select("token", "group", "size", hub.alias("hub"), shared.alias("shared")).where("shared").drop("shared"), "shared-prefixes"
+            postings.select("token", "group", "size", "parity", hub.alias("hub"), shared.alias("shared")).where("shared").drop("shared"), "shared-prefixes"
         )
 
     def verified(self, groups: DataFrame, components: DataFrame | None = None) -> DataFrame:
@@ -221,12 +239,10 @@ class ShingleJoin:
         component = F.col("node") if components is None else F.coalesce("component", "node")
         nodes = nodes.select("node", "group", "size", "parity", component.alias("component"))
         one, other = (nodes.select(*(F.col(c).alias(f"{side}_{c}") for c in nodes.columns)) for side in "ab")
-        differing = sum(F.bit_count(F.col("a_parity")[i].bitwiseXOR(F.col("b_parity")[i])) for i in range(PARITY_BITS // 64))
-        allowed = (100 - self.percent) * (F.col("a_size") + F.col("b_size"))
         pairs = stored(
             groups.join(one, "a_group")
             .join(other, "b_group")
-            .where((F.col("a_component") != F.col("b_component")) & (differing * (100 + self.percent) <= allowed))
+            .where((F.col("a_component") != F.col("b_component")) & differ_little("a_", "b_", self.percent))
             .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"))
             .distinct(),
             "similar-candidates",
@@ -264,13 +280,14 @@ class ShingleJoin:
             F.count("component").over(by_token) < F.count(F.lit(1)).over(by_token)
         )
         held = held.withColumn("mixed", mixed).where("mixed").drop("mixed")
-        one, other = (held.select("token", *(F.col(c).alias(f"{side}_{c}") for c in ("group", "size", "component"))) for side in "ab")
+        one, other = (held.select("token", *(F.col(c).alias(f"{side}_{c}") for c in ("group", "size", "parity", "component"))) for side in "ab")
         pairs = (
             one.join(other, "token")
             .where(
                 (F.col("a_group") < F.col("b_group"))
                 & F.coalesce(F.col("a_component") != F.col("b_component"), F.lit(True))
                 & sizes_fit("a_size", "b_size", self.percent)
+                & differ_little("a_", "b_", self.percent)
             )
             .groupBy("a_group", "b_group", "a_size", "b_size")
             .count()
