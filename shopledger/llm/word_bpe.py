@@ -26,7 +26,7 @@ from shopledger.llm.common import pack, pack_numbers, stored, table, tidy, unpac
 
 #: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 25
-#: Words that a task remembers before it starts afresh.
+#: Words of one bucket that a task remembers before it starts afresh.
 MOST_WORDS = 1_000_000
 #: Compression of what moves between tasks.
 LEVEL = 9
@@ -100,17 +100,20 @@ def split_words(buckets: int):
 
 
 def encode_words(tokenizer_file: str):
-    """(block, bucket, words) to (block, bucket, lengths, ids), each distinct word encoded once."""
+    """(block, bucket, words), sorted by bucket, to (block, bucket, lengths, ids),
+    each distinct word encoded once.  No word is in two buckets."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         known: dict[bytes, bytes] = {}
+        bucket = None
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 words = unpack(row["words"]).split(b"\n")
-                if len(known) > MOST_WORDS:
+                if row["bucket"] != bucket or len(known) > MOST_WORDS:
+                    bucket = row["bucket"]
                     known.clear()
                 new = [w for w in words if w not in known]
                 for start in range(0, len(new), 10_000):
@@ -141,14 +144,15 @@ def put_together(buckets: int, pieces: list[str]):
                 order = sorted(encoded)
                 lengths = np.concatenate([np.empty(0, np.int64), *(encoded[b][0] for b in order)])
                 ids = np.concatenate([np.empty(0, np.uint32), *(encoded[b][1] for b in order)])
+                del encoded
                 starts = np.cumsum(lengths) - lengths
                 numbers = unpack_numbers(row["positions"])
-                words = first[numbers % buckets] + numbers // buckets
                 ends = np.cumsum(row["lengths"])
                 for start in range(0, len(ends), 500):
                     keys, found, decoded = row["keys"][start : start + 500], [], []
                     for end, length in zip(ends[start : start + 500], row["lengths"][start : start + 500]):
-                        own = words[end - length : end]
+                        own = numbers[end - length : end]
+                        own = first[own % buckets] + own // buckets
                         own_ids = ids[spans(starts[own], lengths[own])]
                         found.append(own_ids.astype("<u4").tobytes())
                         decoded.append(" ".join(piece_of[own_ids]))
@@ -179,6 +183,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, key: str = "doc_id",
     encoded = (
         blocks.select("block", F.inline("words"))
         .repartition(F.col("bucket"))
+        .sortWithinPartitions("bucket")
         .mapInArrow(tidy(encode_words(tokenizer_file)), "block string, bucket long, lengths binary, ids binary")
         .groupBy("block")
         .agg(F.collect_list(F.struct("bucket", "lengths", "ids")).alias("encoded"))
