@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,17 @@ LEAST_SHARE = 0.8
 FILTER_BITS = 1 << 25
 
 #: Units of measure that count as such after a number.
-UNITS = (
+UNITS = frozenset(
     "mm cm m km in inch inches ft foot feet yd yard yards mi mile miles mg g kg t oz lb lbs pound pounds ton tons "
     "ml cl l liter liters litre litres gallon gallons ms s sec second seconds min minute minutes h hour hours day days "
-    "week weeks month months year years km/h mph m/s cent cents dollar dollars euro euros percent degree degrees"
-).split()
+    "week weeks month months year years km/h mph m/s cent cents dollar dollars euro euros percent degree degrees".split()
+)
+
+#: English numbers in words.  "One" is left out, as it mostly stands for no number.
+SPELLED = frozenset(
+    "two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen "
+    "nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion".split()
+)
 
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(%|" + "|".join(map(re.escape, sorted(UNITS, key=len, reverse=True))) + ")?", re.I)
 EDGE = re.compile(r"^[^\w$€£+-]+|[^\w%]+$")
@@ -42,6 +49,8 @@ LITERAL, NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = range(4)
 #: Added to the kind of a capitalised word.
 CAPITAL = 4
 PUNCTUATION = 7
+#: Stands between texts, and texts are templated so many words at once.
+BREAK, AT_ONCE = "\n", 200_000
 KIND_BITS = np.uint64(7)
 PLACEHOLDERS = np.array([0, *(xxhash.xxh64_intdigest(p) for p in ("<number>", "<name>", "<unit>"))], np.uint64)
 FACTORS = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(WINDOW)], np.uint64)
@@ -58,30 +67,30 @@ class Templates(dict):
         if not core:
             value = PUNCTUATION
         else:
-            kind = (UNIT_SLOT if core.lower() in UNITS else LITERAL) | (CAPITAL if core[0].isupper() else 0)
-            if core[0] in "+-$€£0123456789" and NUMBER.fullmatch(core):
+            plain = core.lower()
+            kind = (UNIT_SLOT if plain in UNITS else LITERAL) | (CAPITAL if core[0].isupper() else 0)
+            if plain in SPELLED or (core[0] in "+-$€£0123456789" and NUMBER.fullmatch(core)):
                 kind = NUMBER_SLOT
-            value = xxhash.xxh64_intdigest(core.lower()) & ~7 | kind
+            value = xxhash.xxh64_intdigest(plain) & ~7 | kind
         self[word] = value
         return value
 
-    def of(self, text: str | None) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], ...]:
+    def of(self, texts: list[str | None]) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], ...]:
         """Values, kinds and places of the template words, without and with
-        names.  The last place is the number of words in the text."""
-        words = (text or "").split()
+        names.  Places count the words of all texts, with a break after each."""
+        words = [word for text in texts for word in (*(text or "").split(), BREAK)]
         if len(self) > self.MOST_WORDS:
             self.clear()
+        self[BREAK] = LITERAL
         values = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
         values = values[values != PUNCTUATION]
         marks = (values & KIND_BITS).astype(np.int64)
         values &= ~KIND_BITS
         kinds = marks & ~CAPITAL
-        after_number = np.concatenate([[False], kinds[:-1] == NUMBER_SLOT])[: len(kinds)]
+        after_number = np.concatenate([[False], kinds[:-1] == NUMBER_SLOT])
         kinds[(kinds == UNIT_SLOT) & ~after_number] = LITERAL
         places = np.arange(len(values) + 1)
         name = (marks >= CAPITAL) & (kinds != UNIT_SLOT)
-        if not name.any():
-            return (values, kinds, places), (values, kinds, places)
         starts = np.flatnonzero(~(name & np.concatenate([[False], name[:-1]])))
         in_run = places[:-1] - np.repeat(starts, np.diff(starts, append=len(values)))
         runs = np.add.reduceat(values * (2 * in_run + 1).astype(np.uint64), starts) & ~KIND_BITS
@@ -112,31 +121,40 @@ def template_windows(passes: np.ndarray | None):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
         for batch in batches:
-            for key, text in zip(batch["key"].to_pylist(), batch["text"]):
-                templated = templates.of(text.as_py())
-                words = templated[0][0].view(np.int64)
-                for names, (values, kinds, places) in enumerate(templated):
-                    hashes = window_hashes(values, kinds) ^ np.uint64(names)
-                    at = np.arange(len(hashes))
-                    if passes is not None:
-                        bit = hashes & np.uint64(FILTER_BITS - 1)
-                        at = np.flatnonzero(passes[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-                    if len(at):
-                        inside = at[:, None] + np.arange(WINDOW)
-                        said = [[words[places[i] : places[i + 1]].tolist() for i in one] for one in inside]
-                        yield pa.RecordBatch.from_pydict(
-                            {
-                                "key": pa.array([key] * len(at), pa.int64()),
-                                "names": pa.array(np.full(len(at), names), pa.int32()),
-                                "at": pa.array(at, pa.int32()),
-                                "first": pa.array(places[at], pa.int32()),
-                                "last": pa.array(places[at + WINDOW] - WINDOW, pa.int32()),
-                                "n_windows": pa.array(np.full(len(at), places[-1] - WINDOW + 1), pa.int32()),
-                                "window": hashes[at].view(np.int64),
-                                "values": pa.array(said, pa.list_(pa.list_(pa.int64()))),
-                                "kinds": pa.array(list(kinds[inside].astype(np.int32)), pa.list_(pa.int32())),
-                            }
-                        )
+            keys, sizes = batch["key"].to_numpy(zero_copy_only=False), pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
+            part = np.cumsum(sizes) // (6 * AT_ONCE)
+            for start, end in zip(*(np.flatnonzero(np.diff(part, **{side: -1})) + after for side, after in (("prepend", 0), ("append", 1)))):
+                yield from found(templates.of(batch["text"].slice(start, end - start).to_pylist()), keys[start:end])
+
+    def found(templated, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+        words = templated[0][0].view(np.int64)
+        breaks = np.flatnonzero(words == 0)
+        for names, (values, kinds, places) in enumerate(templated):
+            hashes = window_hashes(values, kinds) ^ np.uint64(names)
+            at = np.arange(len(hashes))
+            if passes is not None:
+                bit = hashes & np.uint64(FILTER_BITS - 1)
+                at = np.flatnonzero(passes[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+            text = np.searchsorted(breaks, places[at])
+            inside = places[at + WINDOW] <= breaks[text]
+            at, text = at[inside], text[inside]
+            if len(at):
+                begin = np.concatenate([[0], breaks[:-1] + 1])[text]
+                window = at[:, None] + np.arange(WINDOW)
+                said = [[words[places[i] : places[i + 1]].tolist() for i in one] for one in window]
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "key": pa.array(keys[text], pa.int64()),
+                        "names": pa.array(np.full(len(at), names), pa.int32()),
+                        "at": pa.array(at - np.searchsorted(places, begin), pa.int32()),
+                        "first": pa.array(places[at] - begin, pa.int32()),
+                        "last": pa.array(places[at + WINDOW] - WINDOW - begin, pa.int32()),
+                        "n_windows": pa.array(breaks[text] - begin - WINDOW + 1, pa.int32()),
+                        "window": hashes[at].view(np.int64),
+                        "values": pa.array(said, pa.list_(pa.list_(pa.int64()))),
+                        "kinds": pa.array(list(kinds[window].astype(np.int32)), pa.list_(pa.int32())),
+                    }
+                )
 
     return windows
 

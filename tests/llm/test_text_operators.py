@@ -192,3 +192,8 @@ def test_shards(spark, n):
     there = spark.range(n).withColumn("p", shards.permuted(F.col("id"), n, 9)).withColumn("back", shards.permuted(F.col("p"), n, 9, False))
     assert all(r.id == r.back for r in there.collect())
     assert shards.shuffle_into_shards(rows.limit(0), ["key"]).count() == 0
+
+
+def test_leaks_with_other_numbers_in_words(spark):
+    question = "a shop packs three boxes with five pens each and sells all of them before noon how many pens does it sell"
+    assert _leaks(spark, question, question.replace("three", "seven").replace("five", "nine"), question.replace("three", "no")) == {0: 2}
