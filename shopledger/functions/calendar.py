@@ -19,6 +19,12 @@ def calendar_parts(ts: str = "invoice_ts") -> dict[str, Column]:
     }
 
 
+def weekday_name(day_of_week: str) -> Column:
+    """Full English name of a weekday number, 1 = Sunday."""
+    sunday = F.make_date(F.lit(2023), F.lit(1), F.lit(1))
+    return F.date_format(F.date_add(sunday, F.col(day_of_week) - 1), "EEEE")
+
+
 def year_month(ts: str = "invoice_ts") -> Column:
     """'yyyy-MM' month label with a zero-padded month."""
     return F.date_format(F.col(ts), "yyyy-MM")

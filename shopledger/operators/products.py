@@ -18,7 +18,11 @@ from shopledger.operators.ranking import top_n
 def product_rows(lines: DataFrame) -> DataFrame:
     """One row per (stock_code, description) with the exact revenue
     ``_revenue`` (decimal), units and lines; the input of the rankings."""
-    return lines.groupBy("stock_code", "description").agg(
+    return _rows_by(lines, "stock_code", "description")
+
+
+def _rows_by(lines: DataFrame, *keys: str) -> DataFrame:
+    return lines.groupBy(*keys).agg(
         F.sum(amount_dec()).alias("_revenue"),
         F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
         F.count(F.lit(1)).alias("order_count"),
@@ -110,11 +114,11 @@ def rank_descriptions(rows: DataFrame, n: int = 10) -> DataFrame:
 def category_analysis(lines: DataFrame) -> DataFrame:
     """Sales per category (leading capitals of the code); lines without a
     category are left out, so revenues need not add up to the total."""
-    return categories_from_rows(product_rows(lines))
+    return categories_from_rows(_rows_by(lines, "stock_code"))
 
 
 def categories_from_rows(rows: DataFrame) -> DataFrame:
-    """category_analysis from :func:`product_rows`."""
+    """category_analysis from :func:`product_rows`, or such rows by stock code alone."""
     return (
         with_category(rows)
         .groupBy("category")

@@ -10,6 +10,7 @@ a busy hour or day costs no more to shuffle than a quiet one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.functions.calendar import weekday_name
 from shopledger.functions.money import amount_dec
 from shopledger.operators.cleaning import AMOUNT_SQL, LINES_CTE_SQL, with_year_month
 from shopledger.operators.ranking import top_n
@@ -17,11 +18,13 @@ from shopledger.operators.ranking import top_n
 
 def hour_rows(lines: DataFrame) -> DataFrame:
     """Exact revenue ``_revenue`` and lines per weekday and hour: at most 169
-    rows, from which the hourly and weekday results derive."""
-    return lines.groupBy("day_of_week", "day_name", "hour").agg(
+    rows, from which the hourly and weekday results derive.  Weekdays get
+    their names here, not line by line."""
+    rows = lines.groupBy("day_of_week", "hour").agg(
         F.sum(amount_dec()).alias("_revenue"),
         F.count(F.lit(1)).alias("order_count"),
     )
+    return rows.withColumn("day_name", weekday_name("day_of_week"))
 
 
 def hourly_sales(lines: DataFrame) -> DataFrame:

@@ -20,16 +20,22 @@ from pyspark.sql import DataFrame, SparkSession
 from shopledger.operators import (
     approx,
     baskets,
+    catalogue,
     cleaning,
     customers,
     geography,
     insights,
+    pivots,
     planning,
+    pricing,
     products,
     profiling,
     quality,
+    reach,
     reporting,
     returns,
+    seasons,
+    sequences,
     temporal,
 )
 from shopledger.plans import runs
@@ -481,6 +487,42 @@ def product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame
     return baskets.product_recommendations(clean(spark, data_dir), rules)
 
 
+def similar_product_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different codes whose product names are equal or at most two edits apart."""
+    return catalogue.similar_product_names(_staged(spark, data_dir, catalogue.product_names(clean(spark, data_dir)), "product_names"))
+
+
+def price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of constant price per product."""
+    return pricing.price_history(clean(spark, data_dir))
+
+
+def return_price_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned lines with the highest price lately charged and what was paid back above it."""
+    return pricing.return_price_check(raw_lines(spark, data_dir), price_history_job(spark, data_dir))
+
+
+def sales_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by country, category and month with all subtotals."""
+    return pivots.sales_cube(clean(spark, data_dir))
+
+
+def customer_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated customers active in the 28 days up to each date, from one stored summary per date."""
+    return reach.customer_reach(_staged(spark, data_dir, reach.daily_reach(clean(spark, data_dir)), "daily_reach"))
+
+
+def purchase_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that at least 5 % of the customers buy one after another."""
+    bought = _staged(spark, data_dir, sequences.purchase_dates(clean(spark, data_dir)), "purchase_dates")
+    return sequences.purchase_sequences(bought, lambda df, name: _staged(spark, data_dir, df, name))
+
+
+def seasonal_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue as the sum of trend, weekday, yearly and remaining parts."""
+    return seasons.seasonal_profile(_staged(spark, data_dir, calendar_daily_sales_job(spark, data_dir), "daily_sales"))
+
+
 # --- reports ---------------------------------------------------------------
 
 
