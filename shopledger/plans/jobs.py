@@ -16,6 +16,7 @@ the scan reads only the columns each analysis needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopledger.operators import (
     approx,
@@ -40,6 +41,7 @@ from shopledger.operators import (
 )
 from shopledger.plans import runs
 from shopledger.sources import conform, storage, tables, workbooks
+from shopledger.streaming import customers as customer_streams
 from shopledger.streaming import jobs as streaming
 
 
@@ -92,24 +94,15 @@ def export_value_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every uploaded workbook once into a staged table, then append
-    the lines to the raw lines table and the unreadable files to the error
-    table; return this run's lines."""
-    decoded = workbooks.decode_workbook_files(tables.read_workbook_files(spark, data_dir))
-    staged_path = storage.store_path(spark, _table(data_dir, tables.WORKBOOK_FILES), "workbook_decoded")
-    staged = spark.read.parquet(storage.write_table(decoded, staged_path))
-    source = _table(data_dir, tables.WORKBOOK_FILES)
-    storage.run_concurrently(
-        [
-            lambda: workbooks.workbook_errors(staged)
-            .write.mode("append")
-            .parquet(storage.store_path(spark, source, "workbook_errors")),
-            lambda: workbooks.workbook_lines(staged)
-            .write.mode("append")
-            .parquet(storage.store_path(spark, source, "workbook_raw_lines")),
-        ]
-    )
-    return workbooks.workbook_lines(staged)
+    """Decode the uploaded workbooks not decoded yet, append their lines and the
+    reasons for unreadable files to one stored table, and return all its lines.
+
+    A run's lines are added as a whole or not at all, and only once."""
+    files = tables.read_workbook_files(spark, data_dir)
+    table = storage.stream_path(spark, _table(data_dir, tables.WORKBOOK_FILES), "workbook_raw_lines")
+    held = storage.read_appended(spark, table, workbooks.DECODED_SCHEMA).select(F.col("source_path").alias("path")).distinct()
+    storage.write_table(workbooks.decode_workbook_files(files.join(held, "path", "left_anti")), table)
+    return workbooks.workbook_lines(storage.read_appended(spark, table, workbooks.DECODED_SCHEMA))
 
 
 def validate_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -579,10 +572,24 @@ def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streams new lines into the clean table; returns the table."""
-    table = storage.stream_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/clean_lines")
-    streaming.stream_clean_lines(_line_stream(spark, data_dir), table, f"{table}_checkpoint")
-    return streaming.read_streamed_clean_lines(spark, table)
+    """Streams new lines into the stored clean table; returns the table."""
+    path = storage.stream_path(spark, _table(data_dir, tables.INVOICE_LINES), "clean_lines")
+    streaming.append_clean_lines(_line_stream(spark, data_dir), path)
+    return storage.read_processed(spark, path)
+
+
+def stream_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams new lines into the customers' purchases; returns their visits."""
+    table = storage.stream_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/purchases")
+    customer_streams.stream_visits(_line_stream(spark, data_dir), table, f"{table}_checkpoint")
+    return customer_streams.read_visits(spark, table)
+
+
+def stream_lapsed_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams new lines into the customers' purchase dates; returns who stopped buying for 90 days."""
+    table = storage.stream_path(spark, _table(data_dir, tables.INVOICE_LINES), "stream/purchase_dates")
+    customer_streams.stream_lapsed_customers(_line_stream(spark, data_dir), table, f"{table}_checkpoint")
+    return customer_streams.read_lapsed_customers(spark, table)
 
 
 def stream_hourly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:

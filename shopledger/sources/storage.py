@@ -27,6 +27,7 @@ from shopledger import __version__
 from shopledger.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 
 SUCCESS_MARKER = "_SUCCESS"
+STREAM_LOG = "_spark_metadata"
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -125,6 +126,21 @@ def latest_version(spark: SparkSession, path: str, prefix: str = VERSION_PREFIX)
     return done[-1] if done else None
 
 
+def streamed_version(spark: SparkSession, path: str) -> str | None:
+    """The version under ``path`` that a stream appends to, which its sink's
+    log tells, unless a complete version is newer."""
+    newest = max((full for name, full in list_dirs(spark, path) if name.startswith(VERSION_PREFIX)), default=None)
+    complete = latest_version(spark, path)
+    streamed = [v for v in {newest, complete} - {None} if path_exists(spark, f"{v}/{STREAM_LOG}")]
+    return max((v for v in streamed if complete is None or v >= complete), default=None)
+
+
+def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All complete versions under ``path`` as one table, for tables that each run adds to."""
+    versions = complete_versions(spark, path)
+    return spark.read.schema(schema).parquet(*versions) if versions else spark.createDataFrame([], schema)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completely written version of a table."""
     return latest_version(spark, path) is not None

@@ -235,6 +235,19 @@ def stream_clean_lines(
     return _run(writer, available_now, processing_time)
 
 
+def append_clean_lines(raw_stream: DataFrame, path: str) -> None:
+    """Clean the lines that have arrived and append them to the clean table stored
+    under ``path``, for its batch readers to find (:func:`storage.read_processed`).
+
+    The stream goes on with the table's newest version if that is its own.  If a batch run
+    has replaced the table since, the stream builds a version anew from all its input."""
+    spark = raw_stream.sparkSession
+    version = storage.streamed_version(spark, path) or storage.new_version(path)
+    stream_clean_lines(raw_stream, version, f"{path}_checkpoints/{version.rsplit('/', 1)[-1]}")
+    if not storage.path_exists(spark, f"{version}/{storage.SUCCESS_MARKER}"):
+        storage.mark_complete(spark, version)
+
+
 def read_streamed_clean_lines(spark: SparkSession, table: str) -> DataFrame:
     """The streamed clean table (only committed files are read)."""
     return spark.read.schema(CLEAN_SCHEMA).parquet(table)
