@@ -84,13 +84,13 @@ BLOCK_SCHEMA = pa.schema(
 )
 
 
-def split_words(buckets: int):
+def split_words(buckets: int, block_bytes: int):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = Block(buckets)
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"]):
                 block.add(key.as_py(), text.as_py())
-                if block.bytes >= BLOCK_BYTES:
+                if block.bytes >= block_bytes:
                     yield pa.RecordBatch.from_pylist([block.row()], schema=BLOCK_SCHEMA)
                     block = Block(buckets)
         if block.keys:
@@ -163,14 +163,17 @@ def put_together(buckets: int, pieces: list[str]):
     return join
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_and_decode(
+    docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """(key, ids, decoded) per row of ``docs``: the ids of the whole text as
     little-endian 32-bit numbers, and the text that they decode to.
 
     For tokenizers that split at white space, drop it, and decode by joining
     pieces with spaces.  A NULL text counts as empty and has no ids.  Repeated
     rows and NULL keys come back as they are given.  Every Python worker must
-    find ``tokenizer_file`` under the same path.
+    find ``tokenizer_file`` under the same path.  Smaller blocks take less memory
+    and move more words between tasks; the result is the same.
     """
     spark = docs.sparkSession
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -179,7 +182,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, key: str = "doc_id",
     pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    blocks = stored(texts.mapInArrow(tidy(split_words(buckets)), BLOCKS), "word-blocks")
+    blocks = stored(texts.mapInArrow(tidy(split_words(buckets, block_bytes)), BLOCKS), "word-blocks")
     encoded = (
         blocks.select("block", F.inline("words"))
         .repartition(F.col("bucket"))
