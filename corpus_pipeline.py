@@ -18,6 +18,10 @@ from shopledger.llm.simhash import keep_one_of_each
 from shopledger.llm.word_bpe import encode_and_decode
 
 
+#: Encoding comes last, when the stages before have filled the executors' heaps, so its blocks are small.
+BLOCK_BYTES = 1 << 23
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     return keep_good(docs)
@@ -35,7 +39,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    return encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return encode_and_decode(docs, tokenizer, block_bytes=BLOCK_BYTES)
 
 
 STAGES = [
