@@ -16,4 +16,4 @@ Layout:
 * ``shopledger.streaming`` - the incremental (Structured Streaming) versions
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
