@@ -16,6 +16,10 @@ SCORES = 5
 A_LIMIT, B_LIMIT = 80, 95
 #: Days of a planning period, and how many past periods a forecast looks at.
 PERIOD_DAYS, PERIODS = 28, 12
+#: Days within which a customer should buy again, and how many past such periods teach how likely that is.
+RETURN_DAYS, RETURN_PERIODS = 90, 8
+#: Customers of average behaviour added to each group, so that small groups don't claim certainty.
+PRIOR_CUSTOMERS = 10
 
 
 def customer_values(lines: DataFrame) -> DataFrame:
@@ -139,6 +143,57 @@ def demand_forecast(lines: DataFrame) -> DataFrame:
     )
 
 
+def customer_dates(lines: DataFrame) -> DataFrame:
+    """The distinct dates on which each customer bought."""
+    return lines.filter(F.col("invoice_ts").isNotNull()).select("customer_id", "invoice_date").distinct()
+
+
+def repurchase_forecast(dates: DataFrame, days: int = RETURN_DAYS, periods: int = RETURN_PERIODS) -> DataFrame:
+    """The chance that a customer buys again within ``days`` dates, from :func:`customer_dates`,
+    and the same forecast made ``days`` dates ago beside what then happened.
+
+    Time is cut into periods counted back from the latest date.  At the start of each,
+    customers are grouped by how long ago they last bought and on how many dates so far;
+    the share of a group that bought in the periods known by then is its forecast.
+    """
+    latest = dates.agg(F.max("invoice_date")).scalar()
+    age = F.date_diff(latest, "invoice_date")
+    # a date is history for the periods after its own, numbered by the periods that follow them, and the outcome of its own
+    histories = dates.select("customer_id", age.alias("age"), F.floor(age / days).cast("int").alias("own")).withColumn(
+        "start", F.explode(F.sequence(F.lit(0), F.least(F.col("own") + 1, F.lit(periods))))
+    )
+    known = F.col("own") >= F.col("start")
+    states = (
+        histories.groupBy("customer_id", "start")
+        .agg(
+            F.min(F.when(known, F.col("age") - days * F.col("start"))).alias("since"),
+            F.count_if(known).alias("bought"),
+            F.max(~known).alias("again"),
+        )
+        .filter("bought > 0")
+        .select("customer_id", "start", "again", F.floor(F.log2(1 + F.col("since") / 7)).alias("since"), F.floor(2 * F.log2("bought")).alias("bought"))
+    )
+    groups = states.filter("start > 0").groupBy("start", "since", "bought").agg(F.count(F.lit(1)).alias("n"), F.count_if("again").alias("returned"))
+    learned = groups.select(F.explode(F.sequence(F.lit(0), F.least(F.col("start") - 1, F.lit(1)))).alias("start"), "since", "bought", "n", "returned")
+    mean = F.sum(F.sum("returned")).over(Window.partitionBy("start")) / F.sum(F.sum("n")).over(Window.partitionBy("start"))
+    chances = learned.groupBy("start", "since", "bought").agg(
+        ((F.sum("returned") + PRIOR_CUSTOMERS * mean) / (F.sum("n") + PRIOR_CUSTOMERS)).alias("chance"), mean.alias("mean")
+    )
+    means = chances.groupBy("start").agg(F.max("mean").alias("mean"))
+    forecast = (
+        states.filter("start <= 1")
+        .join(chances.drop("mean"), ["start", "since", "bought"], "left")
+        .join(means, "start", "left")
+        .withColumn("chance", F.coalesce("chance", "mean", F.lit(0.5)))
+    )
+    at = lambda start, column: F.max(F.when(F.col("start") == start, F.col(column)))
+    return (
+        forecast.groupBy("customer_id")
+        .agg(at(1, "again").alias("bought_again"), at(1, "chance").alias("backtest_probability"), at(0, "chance").alias("next_probability"))
+        .filter(F.col("bought_again").isNotNull())
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the table ``invoice_lines``.
 

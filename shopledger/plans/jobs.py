@@ -24,6 +24,7 @@ from shopledger.operators import (
     catalogue,
     cleaning,
     customers,
+    deliveries,
     geography,
     insights,
     pivots,
@@ -42,6 +43,7 @@ from shopledger.operators import (
 from shopledger.plans import runs
 from shopledger.sources import conform, storage, tables, workbooks
 from shopledger.streaming import customers as customer_streams
+from shopledger.streaming import deliveries as delivery_streams
 from shopledger.streaming import jobs as streaming
 
 
@@ -516,6 +518,33 @@ def seasonal_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.seasonal_profile(_staged(spark, data_dir, calendar_daily_sales_job(spark, data_dir), "daily_sales"))
 
 
+def repurchase_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of buying again within 90 days, with a backtest."""
+    return planning.repurchase_forecast(_staged(spark, data_dir, planning.customer_dates(clean(spark, data_dir)), "customer_dates"))
+
+
+# --- deliveries of a partner shop --------------------------------------------
+
+
+def table_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that each delivery added to or removed from the stored ones.  Stores them,
+    and the monthly sales after each delivery that follow from them."""
+    lines = conform.conform_invoice_lines(tables.read_line_deliveries(spark, data_dir), keep=("delivery_no",))
+    path = storage.store_path(spark, _table(data_dir, tables.LINE_DELIVERIES), "deliveries")
+    changes = spark.read.parquet(storage.write_table(deliveries.table_changes(lines), f"{path}/changes"))
+    storage.write_table(deliveries.monthly_sales_by_delivery(changes), f"{path}/monthly_sales")
+    return changes
+
+
+def apply_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams new deliveries into the partner's clean lines; returns them as they now stand."""
+    folder, glob = _stream_source(spark, data_dir, tables.LINE_DELIVERIES)
+    stream = streaming.read_line_stream(spark, folder, glob, schema=delivery_streams.DELIVERED_SCHEMA)
+    table = storage.stream_path(spark, _table(data_dir, tables.LINE_DELIVERIES), "stream/delivered_lines")
+    delivery_streams.apply_deliveries(stream, table, f"{table}_checkpoint")
+    return delivery_streams.read_delivered_lines(spark, table)
+
+
 # --- reports ---------------------------------------------------------------
 
 

@@ -37,8 +37,9 @@ WORKBOOK_COLUMNS = {
 }
 
 
-def conform_invoice_lines(df: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
-    """Raw lines in the typed schema; one row per input row, none dropped.
+def conform_invoice_lines(df: DataFrame, columns: dict[str, str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw lines in the typed schema, and the columns named in ``keep``; one row
+    per input row, none dropped.
 
     ``columns`` renames source columns to ours first (for example
     :data:`WORKBOOK_COLUMNS` for frames that carry the workbook headers).
@@ -57,6 +58,7 @@ def conform_invoice_lines(df: DataFrame, columns: dict[str, str] | None = None)
         F.round(_nan_to_null("unit_price").cast("double"), 4).alias("unit_price"),
         _nan_to_null("customer_id").try_cast("bigint").alias("customer_id"),
         F.col("country").cast("string").alias("country"),
+        *keep,
     )
 
 

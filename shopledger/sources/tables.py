@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 INVOICE_LINES = "invoice_lines"
 EXPORT_ROWS = "export_rows"
 WORKBOOK_FILES = "workbook_files"
+LINE_DELIVERIES = "line_deliveries"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,6 +38,11 @@ def read_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, WORKBOOK_FILES)
 
 
+def read_line_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of a partner shop, with the number of the delivery that brought them."""
+    return read_table(spark, data_dir, LINE_DELIVERIES)
+
+
 def read_landing_files(spark: SparkSession, landing_dir: str, glob: str = "*.xlsx") -> DataFrame:
     """Uploaded workbooks straight from a landing folder (recursively), with the
     columns of a binary-file listing: path, modification_time, length, content."""

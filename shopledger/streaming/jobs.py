@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shopledger.functions.money import amount_dec
 from shopledger.operators.cleaning import AMOUNT_SQL, LINES_CTE_SQL, clean_lines
@@ -33,10 +34,10 @@ MAX_FILE_AGE = "36500d"
 
 def read_line_stream(
     spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
-    max_file_age: str = MAX_FILE_AGE,
+    max_file_age: str = MAX_FILE_AGE, schema: StructType = LOADED_SCHEMA,
 ) -> DataFrame:
     """New Parquet files of loaded invoice lines landing in ``folder``."""
-    reader = spark.readStream.schema(LOADED_SCHEMA).option("pathGlobFilter", glob).option("maxFileAge", max_file_age)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -34,3 +34,22 @@ def test_all_sources_load_once(spark, data_root):
     assert set(first) == {"invoice_lines", "export_rows", "workbook_files"}
     assert first["invoice_lines"] == jobs.clean(spark, folder).count()
     assert count(jobs.load_all_sources_job(spark, folder)) == first
+
+
+def test_repurchase_forecast_beats_the_average_and_ignores_the_held_out_period(spark, data_root):
+    dates = planning.customer_dates(jobs.clean(spark, f"{data_root}/sf0.1")).persist()
+    found = {r.customer_id: r for r in planning.repurchase_forecast(dates).collect()}
+    latest = dates.agg(F.max("invoice_date")).first()[0]
+    held_out = F.date_diff(F.lit(latest), "invoice_date") < 90
+    before = {r.customer_id for r in dates.filter(~held_out).collect()}
+    again = {r.customer_id for r in dates.filter(held_out).collect()}
+    assert set(found) == before and all(r.bought_again == (c in again) for c, r in found.items())
+    assert all(0 <= p <= 1 for r in found.values() for p in (r.backtest_probability, r.next_probability))
+    error = lambda guess: sum((guess(r) - r.bought_again) ** 2 for r in found.values()) / len(found)
+    share = len(before & again) / len(before)
+    assert error(lambda r: r.backtest_probability) < 0.95 * error(lambda r: share)
+    kept = dates.filter(~held_out | (F.col("invoice_date") == F.lit(latest)))
+    assert {r.customer_id: r.backtest_probability for r in planning.repurchase_forecast(kept).collect()} == {
+        c: r.backtest_probability for c, r in found.items()
+    }
+    assert planning.repurchase_forecast(dates.limit(0)).count() == 0
