@@ -1,11 +1,12 @@
 """Main text of web pages, found with a style tree of each site.
 
 The pages of a host are merged into a tree of styles: a node is a path of tags
-and classes.  A node matters if its content or its inner markup varies from
-page to page; a menu or notice that every page repeats carries next to no
-information.  Branches of low importance are removed from each page, and so is
-what the markup itself declares to be no part of the text.  Where a page marks
-its article, only that is read.
+and classes, or of tags and positions where there are no classes.  A node matters
+if its content or its inner markup varies from page to page; a menu or notice
+that most pages repeat carries next to no information.  Branches of low importance
+are removed from each page, and so is what the markup itself declares to be no
+part of the text.  Where a page marks its article, only that is read, and all of
+it: a heading such as "Ingredients" may well be on every page.
 """
 
 from __future__ import annotations
@@ -17,15 +18,14 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm.common import free_name, stored, table
 
-#: A node is judged once so many different pages of the host have it.
-LEAST_PAGES = 20
-#: Entropy of content and markup, as a share of the most possible, below which a branch is removed.
-LEAST_IMPORTANCE = 0.1
+#: A branch is removed if it says no more different things than this share of the pages that have it.
+#: One that never changes is therefore known after four pages.
+LEAST_IMPORTANCE = 0.25
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -35,11 +35,14 @@ NO_TEXT = set("nav header footer aside form menu".split())
 WRAPPERS = {"form", "header"}
 NO_TEXT_ROLES = set("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
 NO_TEXT_NAME = re.compile(
-    r"(?:^|\s)(?:(?:site|page|main|top|bottom|cookie|social)[_-])?(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notice|popup|modal|newsletter|subscribe"
+    r"(?:^|\s)(?:(?:(?:site|page|main|top|bottom|left|right|cookie|social)[_-])?(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notice|popup|modal|newsletter|subscribe"
     r"|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|header|footer|share|social|related|comments?|disqus|replies|pagination)"
-    r"(?:[_-](?:notice|banner|bar|box|links|list|menu|buttons|section))?(?:$|\s)",
+    r"(?:[_-](?:notice|banner|bar|box|links|list|menu|buttons|section|slot|unit|posts|articles))?"
+    r"|(?:post|entry|article|user|reader)[_-]comments?)(?:$|\s)",
     re.I,
 )
+#: Without a class of their own these stay or go with what they are in.
+FLOW = set("address blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 li p pre tbody td tfoot th thead tr".split())
 #: Tags that end an open element without its end tag.
 CLOSED_BY = {
     "p": set("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()),
@@ -48,147 +51,210 @@ CLOSED_BY = {
 #: Elements that keep what is inside them from closing what is outside.
 SCOPES = set("body table td th ul ol dl div article section main nav aside header footer form select".split())
 SPACE = re.compile(r"\s+")
-#: In place of an element's number: it is ruled out whatever it contains.
-NEVER = -1
+
+#: What an element's markup says of its text: it counts, it doesn't unless the element wraps the article or
+#: (``WRAPPER`` only) most of the text, or it never does.
+TEXT, NO_PART, WRAPPER, NEVER = range(4)
+#: Digests are combined in order, as the digits of a number to this base.
+BASE, MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
 class Page(HTMLParser):
-    """The blocks of a page as (path, text, markup), in order; ``path`` has the
-    styles of the open elements from the outside in."""
+    """The elements and text blocks of a page as one numbered tree, each after
+    its parent.  All later steps are single passes over the numbers, so the
+    work grows with the page's length however deeply it is nested."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int, int]] = []  # tag, style, its number if it is ruled out, its number if it is an article
-        self.blocks: list[tuple[tuple[str, ...], str, set[int], set[int]]] = []
-        self.wrappers: set[int] = set()
-        self.count = 0
-        self.text: list[str] = []
+        self.parent, self.text, self.standing, self.article = [0], [""], [TEXT], [False]
+        self.path: list[int] = [0]  # digest of the styles from the outside in
+        self.judged = [False]  # whether the element is a node of the style tree
+        self.open: list[tuple[str, int]] = []
+        self.opened: Counter[str] = Counter()
+        self.places: Counter[int] = Counter()
+        self.words: list[str] = []
         self.feed(html)
         self.close()
         self.end_block()
 
+    def add(self, text: str, standing: int, article: bool, path: int, judged: bool) -> int:
+        self.parent.append(self.open[-1][1] if self.open else 0)
+        self.text.append(text)
+        self.standing.append(standing)
+        self.article.append(article)
+        self.path.append(path)
+        self.judged.append(judged)
+        return len(self.parent) - 1
+
     def end_block(self) -> None:
-        text = SPACE.sub(" ", "".join(self.text)).strip()
-        self.text = []
+        text = SPACE.sub(" ", "".join(self.words)).strip()
+        self.words = []
         if text:
-            shown = [x for x in self.open if x[0] not in INLINE]
-            self.blocks.append((tuple(x[1] for x in shown), text, {x[2] for x in self.open} - {0}, {x[3] for x in shown} - {0}))
+            self.add(text, TEXT, False, 0, False)
+
+    def end_elements(self, first: int) -> None:
+        self.opened.subtract(tag for tag, _ in self.open[first:])
+        del self.open[first:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
             for i in reversed(range(len(self.open))):
                 if tag in CLOSED_BY.get(self.open[i][0], ()):
-                    del self.open[i:]
+                    self.end_elements(i)
                     break
                 if self.open[i][0] in SCOPES:
                     break
         elif tag == "br":
-            self.text.append(" ")
-        if tag not in VOID:
-            own = dict(attrs)
-            names = f"{own.get('class') or ''} {own.get('id') or ''}"
-            article = tag in ("article", "main") or own.get("role") in ("article", "main")
-            named = own.get("role") in NO_TEXT_ROLES or not article and tag != "body" and bool(NO_TEXT_NAME.search(names))
-            self.count += 1
-            number = self.count if named or tag in NO_TEXT else 0
-            if number and tag not in NO_TEXT - WRAPPERS:
-                self.wrappers.add(number)
-            if tag in NEVER_TEXT or "hidden" in own:
-                number = NEVER
-            self.open.append((tag, f"{tag}.{' '.join(sorted((own.get('class') or '').split()))}", number, self.count if article else 0))
+            self.words.append(" ")
+        if tag in VOID:
+            return
+        own = dict(attrs)
+        names = own.get("class") or ""
+        article = tag in ("article", "main") or own.get("role") in ("article", "main")
+        standing = TEXT
+        if tag in NEVER_TEXT or "hidden" in own:
+            standing = NEVER
+        elif tag in NO_TEXT - WRAPPERS:
+            standing = NO_PART
+        elif tag in NO_TEXT or own.get("role") in NO_TEXT_ROLES or not article and tag != "body" and NO_TEXT_NAME.search(f"{names} {own.get('id') or ''}"):
+            standing = WRAPPER
+        path = self.path[self.open[-1][1]] if self.open else 0
+        judged = tag not in INLINE and (tag not in FLOW or bool(names.strip()))
+        if judged:
+            path = xxhash.xxh64_intdigest(f"{tag}.{' '.join(sorted(names.split()))}", path)
+            if not names.strip():
+                self.places[path] += 1
+                path = (path + self.places[path] * BASE) & MASK
+        self.open.append((tag, self.add("", standing, article and tag not in INLINE, path, judged)))
+        self.opened[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.opened[tag]:
+            return
         for i in reversed(range(len(self.open))):
             if self.open[i][0] == tag:
                 if tag not in INLINE:
                     self.end_block()
-                del self.open[i:]
+                self.end_elements(i)
                 break
             if tag in INLINE and self.open[i][0] not in INLINE:
                 break
 
     def handle_data(self, data: str) -> None:
-        self.text.append(data)
+        self.words.append(data)
 
-
-def candidates(html: str | None) -> list[tuple[tuple[str, ...], str]]:
-    """(path, text) of the blocks that the markup doesn't rule out.  An element
-    around the article, or around most of the text if no article is marked,
-    rules out nothing."""
-    page = Page(html or "")
-    blocks = [b for b in page.blocks if NEVER not in b[2]]
-    around: set[int] = set()
-    if not any(b[3] and not b[2] for b in blocks):
-        size, depth = Counter(), {}
-        for _, text, ruled_out, articles in blocks:
-            size.update(dict.fromkeys(ruled_out | articles, len(text)))
-            depth.update((a, sum(r < a for r in ruled_out)) for a in articles)
-        if depth:
-            article = min(depth, key=lambda a: (depth[a], -size[a]))
-            around = {r for b in blocks if article in b[3] for r in b[2] if r < article}
-        else:
-            around = {r for r in page.wrappers if 2 * size[r] > sum(len(b[1]) for b in blocks)}
-    blocks = [b for b in blocks if b[2] <= around]
-    return [b[:2] for b in blocks if b[3]] or [b[:2] for b in blocks]
+    def inherited(self, own: list[bool]) -> list[bool]:
+        """Per number, whether it or anything around it has the property ``own``."""
+        found = own[:]
+        for i, parent in enumerate(self.parent):
+            found[i] = found[i] or found[parent]
+        return found
 
 
-def digest(*parts: str) -> int:
-    return xxhash.xxh64_intdigest("\0".join(parts)) - (1 << 63)
+def in_main_part(page: Page, never: list[bool], in_article: list[bool]) -> list[bool]:
+    """What the markup doesn't rule out.  An element around the article, or around
+    most of the text if no article is marked, rules out nothing."""
+    parent, blocks = page.parent, [i for i, text in enumerate(page.text) if text and not never[i]]
+    limits = [s in (NO_PART, WRAPPER) for s in page.standing]
+    ruled_out = page.inherited(limits)
+    if not any(in_article[i] and not ruled_out[i] for i in blocks):
+        size, depth = [0] * len(parent), [0] * len(parent)
+        for i in blocks:
+            size[i] = len(page.text[i])
+        for i in range(len(parent) - 1, 0, -1):
+            size[parent[i]] += size[i]
+        for i in range(1, len(parent)):
+            depth[i] = depth[parent[i]] + limits[i]
+        articles = [i for i, marked in enumerate(page.article) if marked and size[i]]
+        if articles:
+            around = min(articles, key=lambda a: (depth[parent[a]], -size[a]))
+            while around := parent[around]:
+                limits[around] = False
+        else:
+            limits = [x and not (page.standing[i] == WRAPPER and 2 * size[i] > size[0]) for i, x in enumerate(limits)]
+        ruled_out = page.inherited(limits)
+    return [not x for x in ruled_out]
 
 
-def branches(html: str | None) -> dict[int, tuple[int, int]]:
-    """By style path, digests of what all its branches in a page say, and of their markup."""
-    inside: dict[tuple[str, ...], list[tuple[tuple[str, ...], str]]] = {}
-    for path, text in candidates(html):
-        for depth in range(1, len(path) + 1):
-            inside.setdefault(path[:depth], []).append((path[depth:], text))
-    return {digest(*path): (digest(*(t for _, t in found)), digest(*("/".join(p) for p, _ in found))) for path, found in inside.items()}
+def branches(html: str | None) -> tuple[int, dict[int, tuple[int, int]]]:
+    """A digest of the page's text, and by style path digests of what its branches outside the article say and of their markup."""
+    page = Page(html or "")
+    never, in_article = page.inherited([s == NEVER for s in page.standing]), page.inherited(page.article)
+    content, markup = [0] * len(page.parent), [0] * len(page.parent)
+    nodes: dict[int, tuple[int, int]] = {}
+    for i in range(len(page.parent) - 1, -1, -1):
+        if never[i]:
+            continue
+        if page.text[i]:
+            content[i] = xxhash.xxh64_intdigest(page.text[i])
+        if not content[i]:
+            continue
+        if page.judged[i] and not in_article[i]:
+            before = nodes.get(page.path[i], (0, 0))
+            nodes[page.path[i]] = ((before[0] * BASE + content[i]) & MASK, (before[1] * BASE + markup[i] + 1) & MASK)
+        if i:
+            above = page.parent[i]
+            content[above] = (content[above] * BASE + content[i]) & MASK
+            markup[above] = (markup[above] * BASE + markup[i] + page.path[i] + 1) & MASK
+    return content[0], nodes
 
 
 def page_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    signed = lambda x: x - (1 << 63)
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
-            rows = [(site.as_py(), *node) for site, html in zip(part["site"], part["html"]) for node in ((k, *v) for k, v in branches(html.as_py()).items())]
-            columns = list(zip(*rows)) or [[]] * 4
-            types = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["site", "node", "content", "markup"])
+            rows = []
+            for site, html in zip(part["site"].to_pylist(), part["html"]):
+                page, nodes = branches(html.as_py())
+                rows += [(site, signed(page), signed(node), signed(content), signed(markup)) for node, (content, markup) in nodes.items()]
+            columns = list(zip(*rows)) or [[]] * 5
+            types = [pa.string(), *[pa.int64()] * 4]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["site", "page", "node", "content", "markup"])
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
-    """(site, nodes): the style paths of each site whose content and markup hardly vary, given (site, html)."""
-    seen = pages.mapInArrow(page_branches, "site string, node long, content long, markup long")
+    """(site, nodes): the style paths of each site whose content and markup hardly vary, given (site, html).
+
+    Importance is the exponential of the entropy, that is the number of different
+    things said if all were equally frequent, as a share of the pages.  Pages with
+    the same text count once.
+    """
+    seen = pages.mapInArrow(page_branches, "site string, page long, node long, content long, markup long").dropDuplicates(["site", "page", "node"])
     facets = F.inline(F.array(*(F.struct(F.lit(i).alias("facet"), F.col(c).alias("value")) for i, c in enumerate(("content", "markup")))))
     counts = seen.select("site", "node", facets).groupBy("site", "node", "facet", "value").agg(F.count(F.lit(1)).alias("n"))
-    entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
     return (
         counts.groupBy("site", "node", "facet")
-        .agg((entropy / F.log(F.sum("n") + 1)).alias("importance"), F.sum("n").alias("pages"))
+        .agg(F.exp(-F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("importance"))
         .groupBy("site", "node")
-        .agg(F.max("importance").alias("importance"), F.max("pages").alias("pages"))
-        .where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
+        .agg(F.max("importance").alias("importance"))
+        .where(F.col("importance") < LEAST_IMPORTANCE + 1e-9)
         .groupBy("site")
         .agg(F.collect_list("node").alias("nodes"))
     )
 
 
 def main_text(html: str | None, removed: set[int]) -> str:
-    """The page's text without the branches at the ``removed`` style paths."""
-    kept = []
-    for path, text in candidates(html):
-        if not removed or not any(digest(*path[:depth]) in removed for depth in range(1, len(path) + 1)):
-            kept.append(text)
-    return "\n".join(kept)
+    """The page's text without the branches at the ``removed`` style paths, unless they are all it has."""
+    page = Page(html or "")
+    never, in_article = page.inherited([s == NEVER for s in page.standing]), page.inherited(page.article)
+    main = in_main_part(page, never, in_article)
+    blocks = [i for i, text in enumerate(page.text) if text and main[i] and not never[i]]
+    blocks = [i for i in blocks if in_article[i]] or blocks
+    if removed:
+        gone = page.inherited([j and not a and p - (1 << 63) in removed for j, a, p in zip(page.judged, in_article, page.path)])
+        blocks = [i for i in blocks if in_article[i] or not gone[i]] or blocks
+    return "\n".join(page.text[i] for i in blocks)
 
 
 def extract(pages: DataFrame, url: str = "url", html: str = "html", into: str = "text") -> DataFrame:
     """``pages`` with their main text in the column ``into``, in place of any
     of this name.  A NULL page has the empty text.  Pages without a host form
-    one site."""
+    one site.  An empty table stays empty; texts have no length limit."""
     site, nodes = free_name(pages, "site"), free_name(pages, "nodes")
     host = F.lower(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
-    noise = stored(unimportant_nodes(pages.select(host.alias("site"), F.col(html).alias("html")).distinct()), "site-noise")
+    noise = stored(unimportant_nodes(pages.select(host.alias("site"), F.col(html).alias("html"))), "site-noise")
     text_of = F.pandas_udf(
         lambda html, nodes: html.combine(nodes, lambda h, n: main_text(h, set() if n is None else set(n))), "string"
     )

@@ -1,6 +1,9 @@
 """Operators on web pages and archives; all pages and damage are made up for the tests."""
 
 import hashlib
+import math
+import time
+from collections import Counter
 
 from shopledger.llm import site_style, url_rules, warc
 
@@ -98,3 +101,42 @@ def test_repeated_branches_go(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
     found = {r.page_id: r.text for r in site_style.extract(pages).collect()}
     assert found[7] == "Story 7 of 7" and found[99] == "" and found[98].count("\n") == 2
+
+
+def test_a_few_pages_show_what_repeats(spark):
+    plain = "<body><div><a href=/>Home</a> <a href=/t>Tips</a></div><div><h2>Ingredients</h2><p>{0} eggs</p><h2>Method</h2><p>Boil for {0} minutes.</p></div><div>{1}</div>"
+    marked = "<body><div>Home</div><article><h1>Dish {0}</h1><div class=part>Ingredients</div><p>{0} eggs</p></article>"
+    rows = [(f"http://plain.com/{i}", plain.format(i, ("Call us", "Write to us")[i % 2])) for i in range(10)]
+    rows += [(f"http://marked.com/{i}", marked.format(i)) for i in range(5)] + [("http://plain.com/copy", rows[3][1])]
+    found = {r.url: r.text for r in site_style.extract(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert found["http://plain.com/3"] == found["http://plain.com/copy"] == "Ingredients\n3 eggs\nMethod\nBoil for 3 minutes."
+    assert found["http://marked.com/4"] == "Dish 4\nIngredients\n4 eggs"
+    assert site_style.extract(spark.createDataFrame([], "url string, html string")).count() == 0
+
+
+def test_unimportant_nodes_equal_brute_force(spark):
+    pages = [f"<div class=a>{i}</div><div class=b>{i % 3}</div><div class=c>{i % 6}</div>" for i in range(12)]
+    nodes = [site_style.branches(p)[1] for p in pages]
+    expected = set()
+    for node in nodes[0]:
+        share = 0.0
+        for facet in (0, 1):
+            said = Counter(n[node][facet] for n in nodes)
+            entropy = -sum(c / 12 * math.log(c / 12) for c in said.values())
+            share = max(share, math.exp(entropy) / 12)
+        if share <= site_style.LEAST_IMPORTANCE + 1e-9:
+            expected.add(node - (1 << 63))
+    frame = spark.createDataFrame([("s", p) for p in pages], "site string, html string")
+    assert set(site_style.unimportant_nodes(frame).first().nodes) == expected and len(expected) == 1
+
+
+def test_class_names_of_other_parts():
+    for name in ("post-comments", "ad-slot", "related-posts", "left-sidebar", "user_comment"):
+        assert site_style.main_text(f"<p>A long enough story</p><div class='x {name}'>No</div>", set()) == "A long enough story", name
+    assert site_style.main_text("<div class='story has-sidebar'>A story</div><p>and more</p>", set()) == "A story\nand more"
+
+
+def test_deeply_nested_pages_take_linear_time():
+    start = time.process_time()
+    text = site_style.main_text("".join(f"<div>{i}" for i in range(10_000)), {1})
+    assert text.count("\n") == 9_999 and time.process_time() - start < 5
