@@ -11,6 +11,7 @@ from __future__ import annotations
 import html as markup
 from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -26,7 +27,8 @@ PAGE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "b
 TAG = r"(?is)<(?:link|meta)\b[^>]*>"
 CANONICAL = r"""(?is)\brel\s*=\s*["']?canonical\b"""
 HREF = r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)"""
-REFRESH = r"""(?is)\bhttp-equiv\s*=\s*["']?refresh\b.*?\burl\s*=\s*["']?([^"'\s>]+)"""
+REFRESH = r"""(?is)\bhttp-equiv\s*=\s*["']?refresh\b"""
+REFRESH_URL = r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)"""
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -45,27 +47,39 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-@F.udf(StringType())
-def full_target(url: str | None, target: str) -> str | None:
-    """``target`` as written in the markup of the page at ``url``, as a full URL; NULL if there is none."""
+def full_url(url: str | None, target: str) -> str | None:
+    """``target`` as written in the markup of the page at ``url``, as a full URL; None if there is none."""
     try:
         return None if url is None else urljoin(url, markup.unescape(target))
     except ValueError:  # such as an unclosed bracket in the host
         return None
 
 
+@F.pandas_udf(StringType())
+def full_target(urls: pd.Series, targets: pd.Series) -> pd.Series:
+    return urls.combine(targets, full_url)
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """(url, target) of every canonical link and redirect in the pages' markup.
     Relative targets are resolved against the page's URL."""
     tag = F.explode(F.regexp_extract_all(html, F.lit(TAG), F.lit(0)))
-    target = F.when(F.col("tag").rlike(CANONICAL), F.regexp_extract("tag", HREF, 1)).otherwise(F.regexp_extract("tag", REFRESH, 1))
+    target = F.when(F.col("tag").rlike(CANONICAL), F.regexp_extract("tag", HREF, 1)).when(
+        F.col("tag").rlike(REFRESH), F.regexp_extract("tag", REFRESH_URL, 1)
+    )
     links = pages.select(F.col(url).alias("url"), tag.alias("tag")).select("url", target.alias("target")).where("target != ''")
     return links.select("url", full_target("url", "target").alias("target"))
 
 
-def without_fragment(url: Column) -> Column:
-    """What a server is asked for; the rest of the URL is a place in the page."""
-    return F.substring_index(url, "#", 1)
+def page_name(url: Column) -> Column:
+    """One spelling for all URLs that ask a server for the same page: scheme and
+    host in lower case, no default port, ``/`` for an empty path, and no fragment,
+    which is a place in the page.  Text without ``://`` only loses its fragment."""
+    part = lambda group: F.regexp_extract(url, r"(?s)^([^:/?#]+)://([^/?#]*)([^#]*)", group)
+    start = F.lower(F.concat(part(1), F.lit("://"), part(2)))
+    start = F.regexp_replace(start, r"^(http://.*):(?:80)?$|^(https://.*):(?:443)?$", "$1$2")
+    slash = F.when(part(3).startswith("/"), "").otherwise("/")
+    return F.when(part(1) != "", F.concat(start, slash, part(3))).otherwise(F.substring_index(url, "#", 1))
 
 
 def judge_urls(urls: DataFrame, links: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame:
@@ -74,9 +88,10 @@ def judge_urls(urls: DataFrame, links: DataFrame, rules: dict[str, str], url: st
 
     ``links`` (url, target) are redirects and canonical links.  A NULL or
     malformed URL has no host and is allowed.  Repeated rows are judged alike.
+    Without any links the rules alone decide; an empty table stays empty.
     """
     own = [c for c in urls.columns if c.lower() not in ("host", "path", "rule", "verdict")]
-    ends = links.select(without_fragment(F.col("url")).alias("a"), without_fragment(F.col("target")).alias("b"))
+    ends = links.select(page_name(F.col("url")).alias("a"), page_name(F.col("target")).alias("b"))
     aliases = stored(connected_components(ends), "url-aliases")
     ruled = aliases.withColumn("verdict", F.create_map(*(F.lit(x) for r in rules.items() for x in r))[longest_rule(*host_and_path(F.col("node")), rules)])
     blocked = (
@@ -90,7 +105,7 @@ def judge_urls(urls: DataFrame, links: DataFrame, rules: dict[str, str], url: st
     rule = longest_rule(host, path, rules)
     of_rule = F.create_map(*(F.lit(x) for r in rules.items() for x in r))[rule]
     return (
-        urls.withColumn(alias, without_fragment(F.col(url)))
+        urls.withColumn(alias, page_name(F.col(url)))
         .join(by_alias.select(F.col("node").alias(alias), F.lit("block").alias(hit)), alias, "left")
         .select(*(f"`{c}`" for c in own), host.alias("host"), path.alias("path"), rule.alias("rule"), F.coalesce(of_rule, F.col(hit), F.lit("allow")).alias("verdict"))
     )

@@ -140,3 +140,21 @@ def test_deeply_nested_pages_take_linear_time():
     start = time.process_time()
     text = site_style.main_text("".join(f"<div>{i}" for i in range(10_000)), {1})
     assert text.count("\n") == 9_999 and time.process_time() - start < 5
+
+
+def test_aliases_meet_whatever_their_spelling(spark):
+    same = ["http://Third.com/3", "HTTP://third.com:80/3#top", "http://third.COM:/3"]
+    root = ["https://fourth.com", "https://Fourth.com:443/", "https://fourth.com/#a"]
+    other = ["http://third.com:8080/3", "http://third.com/3/", "http://fourth.com/", "http://third.com/3?x"]
+    links = [("http://third.com/3", "http://a.net/x"), ("https://FOURTH.com", "http://a.net/x")]
+    urls = spark.createDataFrame([(u,) for u in same + root + other], "url string")
+    found = url_rules.judge_urls(urls, spark.createDataFrame(links, "url string, target string"), url_rules.PAGE_RULES)
+    assert {r.url for r in found.collect() if r.verdict == "block"} == {*same, *root}
+    no_links = spark.createDataFrame([], "url string, target string")
+    assert url_rules.judge_urls(urls.limit(0), no_links, url_rules.PAGE_RULES).count() == 0
+
+
+def test_redirects_are_found_in_any_order_of_attributes(spark):
+    tags = ['<meta content="0; URL=/b" http-equiv=refresh>', "<meta http-equiv='Refresh' content='5;url=/b'>", '<meta name=x content="url=/c">']
+    pages = spark.createDataFrame([(f"http://a.org/{i}", tag + "x" * 1_000_000) for i, tag in enumerate(tags)], "url string, html string")
+    assert {tuple(r) for r in url_rules.page_links(pages).collect()} == {("http://a.org/0", "http://a.org/b"), ("http://a.org/1", "http://a.org/b")}
