@@ -8,6 +8,7 @@ and reports the bytes between as quarantined.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import uuid
@@ -24,8 +25,9 @@ from shopledger.sources.storage import storage_root
 
 #: Payloads of fewer bytes are always written in full.
 LEAST_SHARED = 100
-#: An archive is read as a whole by one task, so its size is bounded.
-RECORDS_PER_FILE = 20_000
+#: An archive is read as a whole by one task, so its size is bounded: records are written
+#: in runs of about ``RUN_BYTES``, and so many runs make a file.
+RUN_BYTES, RUNS_PER_FILE = 1 << 22, 32
 
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -58,6 +60,16 @@ def member(data: bytes) -> bytes:
     return zlib.compress(data, 4, wbits=31) + zlib.compress(b"", wbits=31)
 
 
+def matches(data: bytes, digest: str | None) -> bool:
+    """Whether ``digest``, such as ``sha1:`` and base 32 or hexadecimal digits, is that of ``data``.
+    No digest, or one of an unknown kind, tells nothing against it."""
+    algorithm, _, value = (digest or "").partition(":")
+    if algorithm.lower() not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(algorithm.lower(), data, usedforsecurity=False).digest()
+    return value.lower() == found.hex() or value.upper().rstrip("=") == base64.b32encode(found).decode().rstrip("=")
+
+
 def parse(data: bytes, at: int) -> tuple[dict, int]:
     """The record that starts at ``at``, and where it ends.  Raises ValueError if a check fails."""
     if not data.startswith(VERSION, at):
@@ -74,11 +86,14 @@ def parse(data: bytes, at: int) -> tuple[dict, int]:
     if data[end : end + 4] != b"\r\n\r\n":
         raise ValueError("record is cut short or has a wrong length")
     block = data[start:end]
-    payload = block.partition(b"\r\n\r\n")[2] if headers.get("content-type", "").startswith("application/http") else block
-    algorithm, _, digest = headers.get("warc-payload-digest", "").partition(":")
-    if headers.get("warc-type") != "revisit" and algorithm == "sha256" and hashlib.sha256(payload).hexdigest() != digest:
+    http, _, body = block.partition(b"\r\n\r\n") if headers.get("content-type", "").startswith("application/http") else (b"", b"", block)
+    if not matches(block, headers.get("warc-block-digest")):
+        raise ValueError("block doesn't match its digest")
+    # The digest of a chunked payload may be that of the joined chunks; a revisit has that of another record's payload.
+    comparable = headers.get("warc-type") != "revisit" and b"\ntransfer-encoding:" not in http.lower()
+    if comparable and not matches(body, headers.get("warc-payload-digest")):
         raise ValueError("payload doesn't match its digest")
-    return {"headers": headers, "payload": payload}, end + 4
+    return {"headers": headers, "payload": body}, end + 4
 
 
 def inflate(data: bytes, at: int) -> tuple[bytes, int, str | None]:
@@ -195,12 +210,13 @@ def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(rows, schema=SCHEMA)
 
 
-def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html") -> None:
+def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html", run_bytes: int = RUN_BYTES) -> None:
     """Write a record per row of ``pages`` to archives in the new folder ``path``.
 
     Of the pages with an equal payload of ``LEAST_SHARED`` bytes or more, that
     with the smallest key holds it and the others refer to it.  A NULL payload
     counts as empty.  Rows that repeat the holder's key hold the payload too.
+    An empty table gives archives without records.
     """
     digest, first = free_name(pages, "digest"), free_name(pages, "first")
     payload = F.coalesce(F.col(html).cast("binary"), F.lit(b""))
@@ -215,22 +231,29 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     )
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The text writer ends each row with one zero byte: the last one of the run's last member.
+        row = lambda run: pa.RecordBatch.from_arrays([pa.array([b"".join(run)[:-1]], pa.binary())], ["value"])
+        run, size = [], 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500).to_pylist()
-                # The text writer ends each row with one zero byte: the last one of the member.
-                yield pa.RecordBatch.from_arrays([pa.array([member(record(date=date, **r))[:-1] for r in rows], pa.binary())], ["value"])
+            for i in range(batch.num_rows):
+                run.append(member(record(date=date, **batch.slice(i, 1).to_pylist()[0])))
+                size += len(run[-1])
+                if size >= run_bytes:
+                    yield row(run)
+                    run, size = [], 0
+        if run:
+            yield row(run)
 
     refers_to = F.when(F.col(first) != F.coalesce(F.col(key), F.lit(None)), F.col(first))
     rows = hashed.join(holders, digest, "left").select(
         F.col(key).cast("long").alias("key"), F.col(url).alias("url"), payload.alias("payload"), refers_to.alias("refers_to")
     )
     (
-        rows.mapInArrow(members, "value binary")
+        rows.mapInArrow(runs, "value binary")
         .select(F.col("value").cast("string"))
         .write.option("lineSep", "\0")
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
+        .option("maxRecordsPerFile", RUNS_PER_FILE)
         .text(path)
     )
 

@@ -1,7 +1,10 @@
 """Operators on web pages and archives; all pages and damage are made up for the tests."""
 
+import base64
+import glob
 import hashlib
 import math
+import os
 import time
 from collections import Counter
 
@@ -158,3 +161,25 @@ def test_redirects_are_found_in_any_order_of_attributes(spark):
     tags = ['<meta content="0; URL=/b" http-equiv=refresh>', "<meta http-equiv='Refresh' content='5;url=/b'>", '<meta name=x content="url=/c">']
     pages = spark.createDataFrame([(f"http://a.org/{i}", tag + "x" * 1_000_000) for i, tag in enumerate(tags)], "url string, html string")
     assert {tuple(r) for r in url_rules.page_links(pages).collect()} == {("http://a.org/0", "http://a.org/b"), ("http://a.org/1", "http://a.org/b")}
+
+
+def test_archives_are_bounded_by_bytes(spark, scratch):
+    noise = lambda i: "".join(hashlib.sha512(b"%d %d" % (i, j)).hexdigest() for j in range(800))  # hardly compressible
+    pages = spark.createDataFrame([(i, "http://a", noise(i), "own") for i in range(120)], "page_id long, url string, html string, digest string").coalesce(1)
+    warc.write_archives(pages, f"{scratch}/archives", run_bytes=1 << 16)
+    files = [os.path.getsize(f) for f in glob.glob(f"{scratch}/archives/part-*")]
+    assert len(files) > 1 and max(files) < warc.RUNS_PER_FILE * (1 << 17)
+    found = warc.read_archives(spark, f"{scratch}/archives").collect()
+    assert {r.page: r.payload.decode() for r in found} == {i: noise(i) for i in range(120)} and len(found) == 120
+    warc.write_archives(pages.limit(0), f"{scratch}/none")
+    assert warc.read_archives(spark, f"{scratch}/none").count() == 0
+
+
+def test_digests_of_public_archives():
+    body = b"a page"
+    sha1 = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    one = lambda payload, digest: b"WARC/1.0\r\nWARC-Type: resource\r\n%s\r\nContent-Length: 6\r\n\r\n%s\r\n\r\n" % (digest.encode(), payload)
+    for name in ("WARC-Payload-Digest", "WARC-Block-Digest"):
+        assert [r["payload"] for r in warc.salvage(one(body, f"{name}: sha1:{sha1}"))] == [body]
+        assert ["problem" in r for r in warc.salvage(one(b"b page", f"{name}: sha1:{sha1}") + one(body, f"{name}: SHA1:{sha1}"))] == [True, False]
+    assert warc.matches(body, None) and warc.matches(body, "other:1") and not warc.matches(body, "md5:1")
