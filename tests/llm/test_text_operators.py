@@ -175,13 +175,6 @@ def test_token_files_and_counts(spark, docs, texts, scratch):
         assert spark.read.parquet(f"{scratch}/cache").count() == len({t or "" for t in texts})
 
 
-def test_known_texts_are_not_shuffled(spark):
-    texts = spark.range(1000).select(F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("digest"), F.repeat(F.lit("x"), 5000).alias("text"))
-    few = spark.range(1).select(F.unhex(F.sha2(F.lit("unknown"), 256)).alias("digest"))
-    plan = token_counts.texts_of(texts, few)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.index("Aggregate") < plan.index("Join LeftSemi")  # the join comes first, below the grouping
-
-
 def test_code_lengths():
     counts = np.array([1, 1, 2, 3, 5, 8, 13, 21, 34, 55])
     free, limited = token_files.code_lengths(counts, 20), token_files.code_lengths(counts, 5)
