@@ -3,12 +3,15 @@
 Each text is measured (symbols per word, share of repeated lines and words,
 mean word length).  Per language and source, a mergeable quantile sketch of
 every measure gives the usual range, and a text far outside it is rejected.
-A fixed base rule rejects very short texts and those that mostly repeat
-themselves, and keeps them out of the sketches.
+A small source takes much of its range from its language, and a small language
+from all texts; the more texts it has, the more its own count.  A fixed base
+rule rejects very short texts and those that mostly repeat themselves, and keeps
+them out of the sketches.
 
 The sketch counts values in buckets whose bounds grow by a fixed ratio, so a
 quantile is right to ``PRECISION`` of its value, two sketches merge by adding
 their counts, and the result does not depend on how rows were partitioned.
+Copies count once: a text found a million times doesn't narrow its source's range.
 """
 
 from __future__ import annotations
@@ -27,14 +30,18 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
-PRECISION = 0.01
+PRECISION = 0.002
 SMALLEST = 1e-4
-#: A group with fewer texts than this takes the limits of its language, or of all texts.
-LEAST_TEXTS = 100
-#: How many interquartile ranges beyond the quartiles are still usual.
-RANGES = 3.0
-#: How far beyond the quartiles a measure may lie in any case.
-LEEWAY = {"symbols_per_word": 0.1, "repeated_lines": 0.4, "repeated_words": 0.4, "word_length": 3.0}
+#: Of two ranges, that of the wider group counts as much as this many texts of the narrower one.
+PRIOR_TEXTS = 20
+#: Per measure, the share of texts beyond each end of the middle range, how many times its width further is
+#: still usual, and the least such distance, for sources whose texts are all alike.
+SPREADS = {"symbols_per_word": (0.25, 3.0, 0.05), "word_length": (0.1, 2.0, 0.5)}
+#: Most texts repeat nothing.  These measures are compared among the texts that repeat something, and by
+#: ratio: if the top tenth starts at ``b`` and the lowest ends at ``a``, shares up to ``b * b / a`` are usual,
+#: and up to ``LEAST_RATIO * b`` in any case.
+REPETITION = {"repeated_lines": 0.1, "repeated_words": 0.1}
+LEAST_RATIO = 2.0
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
@@ -101,87 +108,95 @@ def group_key(*columns: str | Column) -> Column:
     return F.to_json(F.struct(*columns))
 
 
-def sketch(texts: DataFrame, by: tuple[str, str], counts: str) -> DataFrame:
+def sketch(texts: DataFrame, text: str, by: tuple[str, str], counts: str) -> DataFrame:
     """Quantile sketches (language, source, measure, bucket, n) of the texts that pass the base rule."""
     growth = math.log((1 + PRECISION) / (1 - PRECISION))
     bucket = lambda x: F.when(x >= SMALLEST, F.ceil(F.log(x) / growth).cast("int"))
     values = F.array(*(F.struct(F.lit(k).alias("measure"), bucket(x).alias("bucket")) for k, x in measures(F.col(counts)).items()))
     return (
-        texts.select(
-            F.col(by[0]).alias("language"),
-            F.col(by[1]).alias("source"),
-            F.inline(F.when(~base_failed(F.col(counts)), values)),
-        )
+        texts.select(F.col(by[0]).alias("language"), F.col(by[1]).alias("source"), F.col(counts).alias("counts"), F.xxhash64(text))
+        .distinct()
+        .select("language", "source", F.inline(F.when(~base_failed(F.col("counts")), values)))
         .groupBy("language", "source", "measure", "bucket")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
-def usual_ranges(sketches: DataFrame) -> DataFrame:
-    """Per language and source (as ``group``) a map from measure to the lowest and highest usual value."""
-    scopes = [group_key("language", "source"), group_key("language"), F.lit("all")]
-    merged = (
-        sketches.select(F.explode(F.array(*scopes)).alias("scope"), "measure", "bucket", "n")
-        .groupBy("scope", "measure", "bucket")
-        .agg(F.sum("n").alias("n"))
-    )
+def range_limits(sketches: DataFrame) -> DataFrame:
+    """The usual range (low, high) of every measure in every scope, given (scope, measure, bucket, n), and its number of texts."""
+    repetition = F.col("measure").isin(*REPETITION)
     whole = Window.partitionBy("scope", "measure")
     ratio = (1 + PRECISION) / (1 - PRECISION)
     value = F.when(F.col("bucket").isNull(), 0.0).otherwise(2 * F.pow(F.lit(ratio), "bucket") / (ratio + 1))
-    ranked = merged.select(
-        "scope",
-        "measure",
-        value.alias("value"),
-        F.sum("n").over(whole.orderBy("bucket")).alias("up_to"),
-        F.sum("n").over(whole).alias("texts"),
-    )
-    quartile = lambda q: F.min(F.when(F.col("up_to") >= q * F.col("texts"), F.col("value")))
-    leeway = F.create_map(*(F.lit(x) for pair in LEEWAY.items() for x in pair))[F.col("measure")]
-    ranges = (
-        ranked.groupBy("scope", "measure")
-        .agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"), F.max("texts").alias("texts"))
-        .withColumn("reach", F.greatest(RANGES * (F.col("q3") - F.col("q1")), leeway))
-        .groupBy("scope")
-        .agg(
-            F.map_from_entries(
-                F.collect_list(F.struct("measure", F.struct((F.col("q1") - F.col("reach")).alias("low"), (F.col("q3") + F.col("reach")).alias("high"))))
-            ).alias("usual"),
-            F.max("texts").alias("texts"),
+    of_measure = lambda values: F.create_map(*(F.lit(x) for pair in values.items() for x in pair))[F.col("measure")]
+    tail = of_measure({m: s[0] for m, s in SPREADS.items()} | REPETITION)
+    quantile = lambda q: F.min(F.when(F.col("up_to") >= q * F.col("texts"), F.col("value")))
+    a, b = F.col("a"), F.col("b")
+    reach = F.greatest(of_measure({m: s[1] for m, s in SPREADS.items()}) * (b - a), of_measure({m: s[2] for m, s in SPREADS.items()}))
+    return (
+        sketches.where(F.col("bucket").isNotNull() | ~repetition)
+        .groupBy("scope", "measure", "bucket")
+        .agg(F.sum("n").alias("n"))
+        .select("scope", "measure", value.alias("value"), F.sum("n").over(whole.orderBy("bucket")).alias("up_to"), F.sum("n").over(whole).alias("texts"))
+        .groupBy("scope", "measure")
+        .agg(quantile(tail).alias("a"), quantile(1 - tail).alias("b"), F.max("texts").alias("texts"))
+        .select(
+            "scope",
+            "measure",
+            "texts",
+            F.when(repetition, 0.0).otherwise(a - reach).alias("low"),
+            F.when(repetition, F.least(b * F.greatest(b / a, F.lit(LEAST_RATIO)), F.lit(1.0))).otherwise(b + reach).alias("high"),
         )
     )
+
+
+def usual_ranges(sketches: DataFrame) -> DataFrame:
+    """Per language and source (as ``group``) a map from measure to the lowest and highest usual value."""
+    scopes = [F.concat(F.lit("source "), group_key("language", "source")), F.concat(F.lit("language "), group_key("language")), F.lit("all")]
+    limits = range_limits(sketches.select(F.explode(F.array(*scopes)).alias("scope"), "measure", "bucket", "n"))
     groups = sketches.select("language", "source").distinct()
-    candidates = groups.select(
-        scopes[0].alias("group"), F.posexplode(F.array(*scopes)).alias("level", "scope")
-    ).join(ranges, "scope")
-    enough = (F.col("texts") >= LEAST_TEXTS) | (F.col("level") == len(scopes) - 1)
-    return candidates.where(enough).groupBy("group").agg(F.min_by("usual", "level").alias("usual"))
+    levels = groups.select(group_key("language", "source").alias("group"), F.posexplode(F.array(*scopes)).alias("level", "scope"))
+    of_level = [F.max(F.when(F.col("level") == i, F.struct("texts", "low", "high"))).alias(f"level{i}") for i in range(len(scopes))]
+
+    def blended(limit: str) -> Column:
+        found = F.col(f"level{len(scopes) - 1}")[limit]
+        for i in reversed(range(len(scopes) - 1)):
+            own = F.col(f"level{i}")
+            found = F.coalesce((own.texts * own[limit] + PRIOR_TEXTS * found) / (own.texts + PRIOR_TEXTS), found)
+        return found.alias(limit)
+
+    return (
+        levels.join(limits, "scope")
+        .groupBy("group", "measure")
+        .agg(*of_level)
+        .groupBy("group")
+        .agg(F.map_from_entries(F.collect_list(F.struct("measure", F.struct(blended("low"), blended("high"))))).alias("usual"))
+    )
 
 
 def judge(docs: DataFrame, text: str = "text", by: tuple[str, str] = ("lang", "source"), into: str = "quality") -> DataFrame:
-    """``docs`` with a struct column ``into``: the counts of each text,
-    ``base_failed`` and ``kept``.
+    """``docs`` with a struct column ``into``, in place of any of this name:
+    the counts of each text, ``base_failed`` and ``kept``.
 
     A NULL text counts as empty and fails the base rule.  NULL languages and
-    sources form groups of their own.  Repeated rows are judged alike.
+    sources form groups of their own.  Repeated rows are judged alike.  Texts
+    are read whole, however long; an empty table stays empty.
     """
     counts, group = free_name(docs, "counts"), free_name(docs, "group")
     measured = docs.withColumn(counts, text_counts(F.col(text)))
-    sketches = stored(sketch(measured.select(*by, counts), by, counts), "quantile-sketches")
+    sketches = stored(sketch(measured, text, by, counts), "quantile-sketches")
     ranges = stored(usual_ranges(sketches), "usual-ranges")
     usual = free_name(docs, "usual")
     c = F.col(counts)
     inside = F.lit(True)
     for name, x in measures(c).items():
-        inside &= x.between(F.col(usual)[name].low, F.col(usual)[name].high)
+        inside &= F.coalesce(x.between(F.col(usual)[name].low, F.col(usual)[name].high), F.lit(True))
     key = group_key(F.col(by[0]).alias("language"), F.col(by[1]).alias("source"))
+    verdict = F.struct(f"{counts}.*", base_failed(c).alias("base_failed"), (~base_failed(c) & inside).alias("kept"))
     return (
         measured.withColumn(group, key)
         .join(ranges.select(F.col("group").alias(group), F.col("usual").alias(usual)), group, "left")
-        .withColumn(
-            into,
-            F.struct(f"{counts}.*", base_failed(c).alias("base_failed"), (~base_failed(c) & F.coalesce(inside, F.lit(True))).alias("kept")),
-        )
-        .select(*(F.col(f"`{x}`") for x in docs.columns), into)
+        .select(*(F.col(f"`{x}`") for x in docs.columns if x.lower() != into.lower()), verdict.alias(into))
     )
 
 

@@ -1,5 +1,6 @@
 """Text operators against brute force on small texts made up for the tests."""
 
+import math
 import os
 import random
 
@@ -51,6 +52,61 @@ def test_limits_follow_the_source(spark):
     assert [(r.doc_id, r.source) for r in dropped] == [(1, "prose")]
 
 
+def _usual(values, measure):
+    """The usual range of ``values`` by the rule's words, from the sorted values themselves."""
+    values = sorted(v for v in values if v or measure not in quality_rules.REPETITION)
+    if not values:
+        return None
+    at = lambda share: values[max(0, math.ceil(round(share * len(values), 6)) - 1)]
+    if measure in quality_rules.REPETITION:
+        tail = quality_rules.REPETITION[measure]
+        return len(values), 0, min(1, at(1 - tail) * max(at(1 - tail) / at(tail), quality_rules.LEAST_RATIO))
+    tail, times, least = quality_rules.SPREADS[measure]
+    reach = max(times * (at(1 - tail) - at(tail)), least)
+    return len(values), at(tail) - reach, at(1 - tail) + reach
+
+
+def test_limits_equal_brute_force(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(600):
+        source = rng.choice(["a", "a", "a", "b", None])
+        words = [w + "x" * rng.choice([0, 0, 1, 9 * (i % 40 == 0)]) for w in rng.sample(WORDS, 70)]
+        words += ["$"] * rng.choice([0, 0, 0, i % 9]) + words[:5] * (i % 7 == 0)
+        rows.append((i, " ".join(words), rng.choice(["en", "en", "en", None]), source))
+    measured = {}
+    for i, text, *group in rows:
+        words, chars, symbols, lines, again, repeated = quality_rules.count_text(text)
+        measured[i] = (tuple(group), {"symbols_per_word": symbols / words, "repeated_lines": again / lines, "repeated_words": repeated / words, "word_length": chars / words})
+    distinct = {(group, rows[i][1]): values for i, (group, values) in measured.items()}
+    want, close = {}, set()
+    for i, (group, values) in measured.items():
+        want[i] = True
+        for name, value in values.items():
+            low, high = -math.inf, math.inf
+            for n, inside in enumerate((lambda g: True, lambda g: g[0] == group[0], lambda g: g == group)):
+                own = _usual([v[name] for (g, _), v in distinct.items() if inside(g)], name)
+                if own:
+                    weight = own[0] / (own[0] + quality_rules.PRIOR_TEXTS) if n else 1
+                    low, high = (weight * x + (1 - weight) * y if n else x for x, y in zip(own[1:], (low, high)))
+            want[i] &= low <= value <= high
+            if any(limit and abs(value - limit) < 0.02 * abs(limit) for limit in (low, high)):  # the sketch may round to the other side
+                close.add(i)
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r.quality.kept for r in quality_rules.judge(frame).collect()}
+    assert len(found) == 600 and len(close) < 60 and 0 < sum(want.values()) < 590
+    assert {i for i in found if found[i] != want[i]} <= close
+
+
+def test_copies_leave_the_range_wide(spark):
+    """A source of which most is one text and its copies keeps its other texts."""
+    own = [(" ".join(random.Random(i).sample(WORDS, 60)) + " " + "longer " * (i % 3), "en", "web") for i in range(40)]
+    rows = spark.createDataFrame(own + own[:1] * 400, "text string, lang string, source string")
+    assert quality_rules.keep_good(rows).count() == 440
+    named = rows.withColumn("quality", F.lit("own"))
+    assert quality_rules.judge(named).columns == ["text", "lang", "source", "quality"]
+
+
 def _components(nodes, links):
     least = {n: n for n in nodes}
     for _ in nodes:
