@@ -104,6 +104,8 @@ def encode_words(tokenizer_file: str):
     each distinct word encoded once.  No word is in two buckets."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # a task has one core: threads of its own would only take memory
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
