@@ -62,6 +62,56 @@ def customer_rows(lines: DataFrame, with_countries: bool = False) -> DataFrame:
     )
 
 
+def customer_month_rows(lines: DataFrame) -> DataFrame:
+    """One row per customer, country and calendar month with exact sums and the
+    distinct ``codes`` bought: what :func:`customers_from_months` and
+    :func:`customer_countries_from_months` add up.
+
+    Nearly every line is another product of its customer, so summing up before
+    the shuffle would only fill each task's memory.  The lines are dealt out by
+    customer and month instead; the month spreads a wholesale customer over
+    many tasks."""
+    month = F.trunc("invoice_ts", "month").alias("month")
+    numbered = F.col("invoice_no").isNotNull().alias("numbered")
+    bought = lines.select("customer_id", "country", month, "stock_code", "quantity", "unit_price", "invoice_ts", numbered)
+    return (
+        bought.repartition("customer_id", "month")
+        .groupBy("customer_id", "country", "month")
+        .agg(
+            F.sum(amount_dec()).alias("_spent"),
+            F.count(F.lit(1)).alias("_lines"),
+            F.count_if("numbered").alias("order_count"),
+            F.collect_set("stock_code").alias("codes"),
+            F.min("invoice_ts").alias("first_purchase"),
+            F.max("invoice_ts").alias("last_purchase"),
+        )
+    )
+
+
+def _figures_from_months() -> list[Column]:
+    spent, n = F.sum("_spent"), F.sum("_lines")
+    products = F.size(F.array_distinct(F.flatten(F.collect_list("codes")))).cast("bigint")
+    return [
+        spent.alias("_spent"),
+        n.alias("_lines"),
+        F.sum("order_count").alias("order_count"),
+        products.alias("unique_products"),
+        exact_mean(spent, n).alias("avg_order_value"),
+    ]
+
+
+def customers_from_months(months: DataFrame) -> DataFrame:
+    """:func:`customer_rows` from :func:`customer_month_rows`."""
+    first, last = F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase")
+    rows = months.groupBy("customer_id").agg(*_figures_from_months(), first, last).drop("_lines")
+    return rows.withColumn("total_spent", F.col("_spent").cast("double")).withColumn("purchase_count", F.col("order_count"))
+
+
+def customer_countries_from_months(months: DataFrame) -> DataFrame:
+    """:func:`customer_country_rows` from :func:`customer_month_rows`."""
+    return months.groupBy("customer_id", "country").agg(*_figures_from_months())
+
+
 def segment_label(spent: Column, high: float = HIGH_VALUE, medium: float = MEDIUM_VALUE) -> Column:
     return (
         F.when(spent >= F.lit(high), F.lit("High Value"))
@@ -86,12 +136,12 @@ def customer_type_label(
 def customer_stats(lines: DataFrame) -> DataFrame:
     """Lifetime value per customer.  An 'order' is a line with an invoice
     number; avg_order_value is the mean line amount."""
-    return customer_rows(lines).select(*CUSTOMER_STATS_COLUMNS)
+    return customers_from_months(customer_month_rows(lines)).select(*CUSTOMER_STATS_COLUMNS)
 
 
 def customer_segments(lines: DataFrame, high: float = HIGH_VALUE, medium: float = MEDIUM_VALUE) -> DataFrame:
     """customer_stats plus the value segment by exact spend."""
-    return segments_from_rows(customer_rows(lines), high, medium)
+    return segments_from_rows(customers_from_months(customer_month_rows(lines)), high, medium)
 
 
 def segments_from_rows(rows: DataFrame, high: float = HIGH_VALUE, medium: float = MEDIUM_VALUE) -> DataFrame:
@@ -274,7 +324,7 @@ def customer_country_rows(lines: DataFrame) -> DataFrame:
 def top_customers(lines: DataFrame, n: int = 20) -> DataFrame:
     """Top spend per (customer, country) pair; ties by customer then
     country ascending, NULLs last."""
-    return rank_customers(customer_country_rows(lines), n)
+    return rank_customers(customer_countries_from_months(customer_month_rows(lines)), n)
 
 
 def rank_customers(rows: DataFrame, n: int = 20) -> DataFrame:
@@ -294,7 +344,7 @@ def rank_customers(rows: DataFrame, n: int = 20) -> DataFrame:
 
 def top_spenders(lines: DataFrame, n: int = 10) -> DataFrame:
     """Top spend per customer across all countries."""
-    return rank_spenders(customer_rows(lines), n)
+    return rank_spenders(customers_from_months(customer_month_rows(lines)), n)
 
 
 def rank_spenders(rows: DataFrame, n: int = 10) -> DataFrame:

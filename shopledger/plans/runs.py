@@ -2,8 +2,8 @@
 report, and the light-profile run behind the dashboard.
 
 ``run_all`` only builds plans; each result is computed when it is written or
-collected.  The runs first store five small summary tables, one pass over the
-clean lines each, and derive all main results from those.
+collected.  The runs first store small summary tables, with four passes over the
+clean lines, and derive all main results from those.
 """
 
 from __future__ import annotations
@@ -50,21 +50,37 @@ LIGHT_RESULTS = (
 )
 
 
-#: The small tables that all main results derive from; one pass over the lines each.
+#: The small tables that all main results derive from: these take one pass over the lines each,
 SUMMARIES = {
-    "customers": customers.customer_rows,
+    "customer_months": customers.customer_month_rows,
     "products": products.product_rows,
-    "customer_countries": customers.customer_country_rows,
     "hours": temporal.hour_rows,
     "months": temporal.monthly_sales,
 }
 
+#: and these derive from ``customer_months``.
+CUSTOMER_SUMMARIES = {
+    "customers": customers.customers_from_months,
+    "customer_countries": customers.customer_countries_from_months,
+}
+
 LIGHT_SUMMARIES = {"customers": customers.light_customer_rows, "products": products.light_product_rows}
 
 
 def summaries(lines: DataFrame) -> dict[str, DataFrame]:
     """The summary tables of clean lines, as lazy DataFrames."""
-    return {name: summarize(lines) for name, summarize in SUMMARIES.items()}
+    return _with_customers({name: summarize(lines) for name, summarize in SUMMARIES.items()})
+
+
+def _with_customers(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return tables | {name: summarize(tables["customer_months"]) for name, summarize in CUSTOMER_SUMMARIES.items()}
+
+
+def stored_summaries(lines: DataFrame, path: str, reuse: bool = False) -> dict[str, DataFrame]:
+    """:func:`summaries`, stored under ``path`` as :func:`stored` does, those of
+    the lines first."""
+    first = stored({name: summarize(lines) for name, summarize in SUMMARIES.items()}, path, reuse)
+    return first | stored({name: df for name, df in _with_customers(first).items() if name in CUSTOMER_SUMMARIES}, path, reuse)
 
 
 def stored(tables: dict[str, DataFrame], path: str, reuse: bool = False) -> dict[str, DataFrame]:

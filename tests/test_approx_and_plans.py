@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from shopledger.operators import approx, customers, products, temporal
-from shopledger.plans import jobs
+from shopledger.plans import jobs, runs
 
 
 def test_approx_kpis_within_tolerance(spark, data_root):
@@ -67,3 +67,13 @@ def test_profiles_scan_once(spark, data_root):
     for job in (jobs.kpis_job, jobs.cleaning_funnel_job, jobs.dataset_summary_job, jobs.basket_summary_job):
         plan = _plan(job(spark, f"{data_root}/sf0.001"))
         assert plan.count("FileScan") == 1, job.__name__
+
+
+def _before_first_shuffle(df):
+    return _plan(df).rsplit("Exchange", 1)[1]
+
+
+def test_customer_summaries_are_not_summed_up_before_lines_are_dealt_out(spark, data_root):
+    lines = jobs.clean(spark, f"{data_root}/sf0.001")
+    for name in ("customers", "customer_countries"):
+        assert "Aggregate" not in _before_first_shuffle(runs.summaries(lines)[name]), name

@@ -113,3 +113,15 @@ def test_insights(edge_raw):
 def test_peak_hours_ties_by_hour_nulls_last(edge_raw):
     rows = temporal.peak_hours(cleaning.clean_lines(edge_raw)).collect()
     assert [(r.hour, r.order_count) for r in rows] == [(10, 3), (12, 3), (0, 1), (23, 1), (None, 1)]
+
+
+def test_monthly_rows_add_up_to_the_customers_figures(edge_raw):
+    more = [("2001", "20002", "BLUE MUG", 2, dt.datetime(2024, m, 5), 25.0, 2, c) for m in (1, 2, 3) for c in ("Norway", None)]
+    lines = cleaning.clean_lines(edge_raw.union(edge_raw.sparkSession.createDataFrame(more, edge_raw.schema)))
+    months = customers.customer_month_rows(lines)
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    assert rows(customers.customers_from_months(months)) == rows(customers.customer_rows(lines))
+    assert rows(customers.customer_countries_from_months(months)) == rows(customers.customer_country_rows(lines))
