@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger import __version__
+from shopledger.functions.calendar import calendar_parts
+from shopledger.functions.money import amount_dec
 from shopledger.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -156,11 +158,14 @@ def write_processed(lines: DataFrame, path: str, partition_by: tuple[str, ...] =
     """Store the clean table as a new version under ``path``; returns its
     folder.  Partitioned by year and month so later period filters prune whole
     folders.  Late lines scatter months over all tasks, so the lines are
-    rebalanced by month first: small months are gathered, large ones split."""
+    rebalanced by month first: small months are gathered, large ones split.
+    What follows from other columns is worked out again after that, not moved."""
     target = new_version(path)
-    lines = lines.select(*CLEAN_COLUMNS)
     if partition_by:
-        lines = lines.hint("rebalance", *(F.col(c) for c in partition_by))
+        derived = {"line_amount": amount_dec().cast("double")} | calendar_parts()
+        moved = [c for c in CLEAN_COLUMNS if c not in derived or c in partition_by]
+        lines = lines.select(*moved).hint("rebalance", *(F.col(c) for c in partition_by)).withColumns(derived)
+    lines = lines.select(*CLEAN_COLUMNS)
     lines.write.partitionBy(*partition_by).parquet(target)
     return target
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shopledger.operators import approx, customers, products, temporal
 from shopledger.plans import jobs, runs
+from shopledger.sources import storage
 
 
 def test_approx_kpis_within_tolerance(spark, data_root):
@@ -77,3 +78,10 @@ def test_customer_summaries_are_not_summed_up_before_lines_are_dealt_out(spark,
     lines = jobs.clean(spark, f"{data_root}/sf0.001")
     for name in ("customers", "customer_countries"):
         assert "Aggregate" not in _before_first_shuffle(runs.summaries(lines)[name]), name
+
+
+def test_clean_table_moves_only_what_cannot_be_derived(spark, data_root, scratch):
+    lines = jobs.clean(spark, f"{data_root}/sf0.001")
+    derived = ("line_amount", "day_of_week", "hour", "invoice_date", "day_name")
+    stored = storage.read_processed_version(spark, storage.write_processed(lines.drop(*derived), scratch))
+    assert stored.count() == lines.count() and stored.exceptAll(lines).isEmpty()
