@@ -200,7 +200,7 @@ def write_report(results: dict[str, DataFrame], path: str) -> DataFrame:
 
 def staged_results(lines: DataFrame, work_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
     """The fourteen main results from summary tables stored in ``work_dir``."""
-    return results_from(stored(summaries(lines), f"{work_dir}/stage"), settings)
+    return results_from(stored_summaries(lines, f"{work_dir}/stage"), settings)
 
 
 def full_analysis_run(

@@ -85,3 +85,16 @@ def test_clean_table_moves_only_what_cannot_be_derived(spark, data_root, scratch
     derived = ("line_amount", "day_of_week", "hour", "invoice_date", "day_name")
     stored = storage.read_processed_version(spark, storage.write_processed(lines.drop(*derived), scratch))
     assert stored.count() == lines.count() and stored.exceptAll(lines).isEmpty()
+
+
+def test_staged_results_take_customers_from_stored_months(spark, data_root, scratch, monkeypatch):
+    read, store = {}, runs.stored
+
+    def noting(tables, path, reuse=False):
+        read.update({name: df.inputFiles() for name, df in tables.items()})
+        return store(tables, path, reuse)
+
+    monkeypatch.setattr(runs, "stored", noting)
+    runs.staged_results(jobs.clean(spark, f"{data_root}/sf0.001"), scratch)
+    for name in ("customers", "customer_countries"):
+        assert read[name] and all("customer_months" in f for f in read[name]), name
