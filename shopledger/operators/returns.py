@@ -37,9 +37,10 @@ def returns_summary(raw: DataFrame) -> DataFrame:
 def repeated_lines(raw: DataFrame) -> DataFrame:
     """One row: all lines, distinct lines (identical in all eight columns,
     NULLs equal), groups that occur more than once, the extra copies and
-    their value.  Groups on the whole row; partial aggregation in every task
-    folds a heavily repeated line before the shuffle."""
-    groups = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    their value.  Groups on the whole row.  Hardly any line is repeated, so the
+    lines are dealt out by invoice first: no task keeps all lines of its input
+    file in memory, and lines of one invoice, alike in most columns, compress well."""
+    groups = raw.select(*RAW_COLUMNS).repartition("invoice_no", "invoice_ts").groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     extra = F.col("copies") - F.lit(1)
     return groups.agg(
         F.coalesce(F.sum("copies"), F.lit(0).cast("bigint")).alias("total_rows"),

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from shopledger.operators import approx, customers, products, temporal
+from shopledger.operators import approx, customers, products, returns, temporal
 from shopledger.plans import jobs, runs
 from shopledger.sources import storage
 
@@ -98,3 +98,8 @@ def test_staged_results_take_customers_from_stored_months(spark, data_root, scra
     runs.staged_results(jobs.clean(spark, f"{data_root}/sf0.001"), scratch)
     for name in ("customers", "customer_countries"):
         assert read[name] and all("customer_months" in f for f in read[name]), name
+
+
+def test_repeated_lines_are_not_grouped_before_lines_are_dealt_out(spark, data_root):
+    groups = returns.repeated_lines(jobs.raw_lines(spark, f"{data_root}/sf0.001"))
+    assert "Aggregate" not in _before_first_shuffle(groups)
