@@ -9,6 +9,7 @@ from shopledger.operators.cleaning import CLEAN_LINES_SQL
 
 MIN_SUPPORT, MIN_CONFIDENCE = 0.01, 0.2
 PROPOSALS = 5
+LINES_PER_TASK = 500_000
 
 
 def baskets(lines: DataFrame) -> DataFrame:
@@ -50,14 +51,22 @@ def product_associations(held: DataFrame, min_support: float = MIN_SUPPORT, min_
 def product_recommendations(lines: DataFrame, rules: DataFrame, n: int = PROPOSALS) -> DataFrame:
     """Up to ``n`` products per customer that go with what they bought, by the
     best confidence of the ``rules`` (:func:`product_associations`) that
-    propose them.  Bought products and codes without a digit (charges) are left out."""
-    bought = lines.select("customer_id", "stock_code").dropna().distinct()
+    propose them.  Bought products and codes without a digit (charges) are left out.
+
+    One purchase may bring many proposals, so tasks are sized by lines.  Every
+    product also proposes itself, without confidence, which marks what a customer
+    has.  The rules of a product are at most its mean companions on an invoice
+    divided by their least confidence, few enough to send to every task."""
+    held = lines.select("customer_id", "stock_code").dropna()
+    tasks = held.count() // LINES_PER_TASK + 1
+    bought = held.repartition(tasks, "customer_id", "stock_code").distinct().repartition(tasks, "customer_id")
     proposing = rules.filter(F.col("other_code").rlike("[0-9]")).select("stock_code", "other_code", "confidence")
+    itself = proposing.select(F.col("other_code").alias("stock_code"), "other_code", F.lit(None).cast("double").alias("confidence")).distinct()
     proposed = (
-        bought.join(proposing, "stock_code")
+        bought.join(F.broadcast(proposing.unionByName(itself)), "stock_code")
         .groupBy("customer_id", F.col("other_code").alias("stock_code"))
-        .agg(F.max("confidence").alias("score"))
-        .join(bought, ["customer_id", "stock_code"], "left_anti")
+        .agg(F.max("confidence").alias("score"), F.bool_or(F.col("confidence").isNull()).alias("owned"))
+        .filter(~F.col("owned"))
     )
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
     return proposed.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n).select("customer_id", "rank", "stock_code", "score")

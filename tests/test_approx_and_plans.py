@@ -1,10 +1,11 @@
 """Approximate figures against exact counts, and the shape of key plans."""
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
-from shopledger.operators import approx, customers, products, returns, temporal
+from shopledger.operators import approx, baskets, customers, products, returns, temporal
 from shopledger.plans import jobs, runs
 from shopledger.sources import storage
 
@@ -103,3 +104,12 @@ def test_staged_results_take_customers_from_stored_months(spark, data_root, scra
 def test_repeated_lines_are_not_grouped_before_lines_are_dealt_out(spark, data_root):
     groups = returns.repeated_lines(jobs.raw_lines(spark, f"{data_root}/sf0.001"))
     assert "Aggregate" not in _before_first_shuffle(groups)
+
+
+def test_recommendations_size_tasks_by_lines(spark, data_root, monkeypatch):
+    monkeypatch.setattr(baskets, "LINES_PER_TASK", 100)
+    lines = jobs.clean(spark, f"{data_root}/sf0.001")
+    rules = baskets.product_associations(baskets.baskets(lines))
+    tasks = lines.dropna(subset=["stock_code"]).count() // 100 + 1
+    plan = _plan(baskets.product_recommendations(lines, rules))
+    assert re.search(rf"hashpartitioning\(customer_id#\d+L, {tasks}\)", plan)
