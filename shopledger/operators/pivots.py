@@ -1,5 +1,8 @@
 """Sales by every combination of country, category and month, subtotals included."""
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +19,35 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     country, category and month.  The ``by_`` columns tell a subtotal from a row of
     missing values.
 
-    Lines are summed up per customer within the finest level first.  Only
-    these sums are then repeated for each subset.
+    Lines are summed up per customer within the finest level first.  These sums
+    are dealt out by customer, so that each task counts its own customers, one
+    subset at a time.
     """
     finest = lines.groupBy("country", category("stock_code").alias("category"), year_month().alias("year_month"), "customer_id").agg(
         F.sum(amount_dec()).alias("revenue"), F.sum(F.col("quantity").cast("bigint")).alias("units"), F.count(F.lit(1)).alias("lines")
     )
+    by_customer = finest.repartition("customer_id")
+    subsets = [kept for n in range(len(DIMENSIONS) + 1) for kept in combinations(DIMENSIONS.values(), n)]
+    return reduce(DataFrame.unionByName, [_subtotals(by_customer, kept) for kept in subsets])
+
+
+def _subtotals(finest: DataFrame, kept: tuple[str, ...]) -> DataFrame:
+    """The rows of :func:`sales_cube` that are split by the dimensions ``kept``."""
+    sums = [F.sum(c).alias(c) for c in ("revenue", "units", "lines")]
     return (
-        finest.cube(*DIMENSIONS.values())
-        .agg(
-            *((F.grouping(c) == 0).alias(by) for by, c in DIMENSIONS.items()),
-            F.sum("revenue").cast("double").alias("total_revenue"),
-            F.sum("units").alias("total_quantity"),
-            F.sum("lines").alias("order_count"),
-            F.count_distinct("customer_id").alias("unique_customers"),
+        finest.groupBy(*kept, "customer_id")
+        .agg(*sums)
+        .groupBy(*kept)
+        .agg(*sums, F.count("customer_id").alias("unique_customers"))
+        .filter("lines > 0")
+        .select(
+            *(F.lit(c in kept).alias(by) for by, c in DIMENSIONS.items()),
+            *(F.col(c) if c in kept else F.lit(None).cast("string").alias(c) for c in DIMENSIONS.values()),
+            F.col("revenue").cast("double").alias("total_revenue"),
+            F.col("units").alias("total_quantity"),
+            F.col("lines").alias("order_count"),
+            "unique_customers",
         )
-        .filter("order_count > 0")
-        .select(*DIMENSIONS, *DIMENSIONS.values(), "total_revenue", "total_quantity", "order_count", "unique_customers")
     )
 
 

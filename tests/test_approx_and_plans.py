@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from shopledger.operators import approx, baskets, customers, products, returns, temporal
+from shopledger.operators import approx, baskets, customers, pivots, products, returns, temporal
 from shopledger.plans import jobs, runs
 from shopledger.sources import storage
 
@@ -113,3 +113,8 @@ def test_recommendations_size_tasks_by_lines(spark, data_root, monkeypatch):
     tasks = lines.dropna(subset=["stock_code"]).count() // 100 + 1
     plan = _plan(baskets.product_recommendations(lines, rules))
     assert re.search(rf"hashpartitioning\(customer_id#\d+L, {tasks}\)", plan)
+
+
+def test_cube_does_not_repeat_customers_for_every_subset(spark, data_root):
+    plan = _plan(pivots.sales_cube(jobs.clean(spark, f"{data_root}/sf0.001")))
+    assert "Expand" not in plan
