@@ -56,6 +56,21 @@ def test_sequences_equal_those_of_all_orders(spark):
     assert max(map(len, expected)) > 2
 
 
+def test_only_sequences_that_can_grow_are_followed(spark):
+    bought = [(c, code, START + dt.timedelta(day)) for c in range(20) for day, code in enumerate("ABC" if c < 10 else "XY")]
+    lines = spark.createDataFrame([(*r, dt.datetime.combine(r[2], dt.time())) for r in bought], "customer_id long, stock_code string, invoice_date date, invoice_ts timestamp_ntz")
+    rows = {}
+
+    def store(df, name):
+        stored = _store(df, name)
+        rows[name] = stored.count()
+        return stored
+
+    found = sequences.purchase_sequences(store(sequences.purchase_dates(lines), "dates"), store, min_support=0.3)
+    assert {"".join(r.sequence): r.customer_count for r in found.collect()} == dict.fromkeys(["AB", "AC", "BC", "XY", "ABC"], 10)
+    assert {name: n for name, n in rows.items() if name.startswith("followers")} == {"followers_of_2": 10}
+
+
 def _days(change=lambda day, revenue: revenue):
     """Two made-up years of daily revenue with weekdays, a summer peak, growth and noise."""
     pick = random.Random(3)
