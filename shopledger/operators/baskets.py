Product pairs: shuffle frequent purchases once

Symptom: product_recommendations and product_associations joined purchases with the frequent products twice, once for each side of a pair.
Evidence: two stages of the plan did the same sort-merge join and each shuffled 4.9 million purchases; before them, all 9.1 million were shuffled by product.
Fix: frequent products, whose number the least support bounds, go to every task; both sides of the pair join have the same columns, so Spark shuffles them once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1908 -> 1598 s, shuffle 5.80 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 3.66 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 10146 -> 7926 s, shuffle 38.72 -> 20.82 GB, spill 3.41 -> 3.52 GB, read 22.07 -> 22.07 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1488 -> 1264 s, shuffle 5.08 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.51 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -24,17 +24,18 @@ def product_associations(held: DataFrame, min_support: float = MIN_SUPPORT, min_
     A pair is never more frequent than its products, so only frequent products
     are paired.  Of those there are at most the mean products per invoice
     divided by ``min_support``, whatever the number of invoices, which also
-    bounds the pairs of one invoice.
+    bounds the pairs of one invoice and makes them few enough to send to every
+    task.  Both sides of a pair have the same columns, so they share one shuffle.
     """
     invoices = held.agg(F.count_distinct("invoice_no")).scalar()
     support, confidence = (F.lit(Decimal(str(x))) for x in (min_support, min_confidence))
     products = held.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= support * invoices)
-    frequent = held.join(products, "stock_code")
-    other = frequent.select("invoice_no", F.col("stock_code").alias("other_code"), F.col("n").alias("other_n"))
+    frequent = held.join(F.broadcast(products), "stock_code")
     pairs = (
-        frequent.join(other, "invoice_no")
-        .filter(F.col("stock_code") != F.col("other_code"))
-        .groupBy("stock_code", "other_code", "n", "other_n")
+        frequent.alias("one")
+        .join(frequent.alias("other"), "invoice_no")
+        .filter(F.col("one.stock_code") != F.col("other.stock_code"))
+        .groupBy("one.stock_code", F.col("other.stock_code").alias("other_code"), "one.n", F.col("other.n").alias("other_n"))
         .agg(F.count(F.lit(1)).alias("invoice_count"))
     )
     both = F.col("invoice_count")

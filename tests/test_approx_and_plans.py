@@ -118,3 +118,23 @@ def test_recommendations_size_tasks_by_lines(spark, data_root, monkeypatch):
 def test_cube_does_not_repeat_customers_for_every_subset(spark, data_root):
     plan = _plan(pivots.sales_cube(jobs.clean(spark, f"{data_root}/sf0.001")))
     assert "Expand" not in plan
+
+
+def test_both_products_of_a_pair_share_one_shuffle(spark, data_root, scratch):
+    version = storage.write_table(baskets.baskets(jobs.clean(spark, f"{data_root}/sf0.001")), scratch)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rules = baskets.product_associations(spark.read.parquet(version))
+        assert rules.collect()
+        assert re.search(r"ReusedExchange .*hashpartitioning\(invoice_no", _plan(rules))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_associations_skip_missing_invoices_and_count_repeated_lines_once(spark):
+    rows = [("1", "A"), ("1", "A"), ("1", "B"), ("2", "A"), ("2", "B"), ("3", "A"), (None, "A"), (None, "B"), ("4", None)]
+    held = baskets.baskets(spark.createDataFrame(rows, "invoice_no string, stock_code string"))
+    found = {(r.stock_code, r.other_code): (r.invoice_count, r.support, r.confidence, r.lift) for r in baskets.product_associations(held).collect()}
+    third = 2 / 3
+    assert found == {("A", "B"): (2, third, third, 1.0), ("B", "A"): (2, third, 1.0, 1.0)}
+    assert baskets.product_associations(held.limit(0)).count() == 0
