Product recommendations: leave out lines no rule names before they move

Symptom: product_recommendations shuffled every purchase twice, though only products named in a rule can propose or rule out anything.
Evidence: 9.8 million purchases were shuffled by customer and product and 6.5 million by customer; 2.1 million of the latter met a rule.
Fix: lines are filtered by the products that the rules name, a list small enough to send to every task, before the first shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1908 -> 1598 s, shuffle 5.80 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 3.66 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 10146 -> 7926 s, shuffle 38.72 -> 20.82 GB, spill 3.41 -> 3.52 GB, read 22.07 -> 22.07 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1488 -> 1264 s, shuffle 5.08 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.51 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -57,14 +57,18 @@ def product_recommendations(lines: DataFrame, rules: DataFrame, n: int = PROPOSA
     One purchase may bring many proposals, so tasks are sized by lines.  Every
     product also proposes itself, without confidence, which marks what a customer
     has.  The rules of a product are at most its mean companions on an invoice
-    divided by their least confidence, few enough to send to every task."""
+    divided by their least confidence, few enough to send to every task.  Lines
+    of products that no rule names count for nothing and are left out before
+    any line moves."""
     held = lines.select("customer_id", "stock_code").dropna()
     tasks = held.count() // LINES_PER_TASK + 1
-    bought = held.repartition(tasks, "customer_id", "stock_code").distinct().repartition(tasks, "customer_id")
     proposing = rules.filter(F.col("other_code").rlike("[0-9]")).select("stock_code", "other_code", "confidence")
     itself = proposing.select(F.col("other_code").alias("stock_code"), "other_code", F.lit(None).cast("double").alias("confidence")).distinct()
+    offers = proposing.unionByName(itself)
+    counting = held.join(F.broadcast(offers.select("stock_code")), "stock_code", "left_semi")
+    bought = counting.repartition(tasks, "customer_id", "stock_code").distinct().repartition(tasks, "customer_id")
     proposed = (
-        bought.join(F.broadcast(proposing.unionByName(itself)), "stock_code")
+        bought.join(F.broadcast(offers), "stock_code")
         .groupBy("customer_id", F.col("other_code").alias("stock_code"))
         .agg(F.max("confidence").alias("score"), F.bool_or(F.col("confidence").isNull()).alias("owned"))
         .filter(~F.col("owned"))

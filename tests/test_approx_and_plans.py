@@ -138,3 +138,15 @@ def test_associations_skip_missing_invoices_and_count_repeated_lines_once(spark)
     third = 2 / 3
     assert found == {("A", "B"): (2, third, third, 1.0), ("B", "A"): (2, third, 1.0, 1.0)}
     assert baskets.product_associations(held.limit(0)).count() == 0
+
+
+def test_recommendations_move_only_products_that_rules_name(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "LINES_PER_TASK", 4)
+    lines = [(1, "A1"), (1, "A1"), (1, "X9"), (2, "A1"), (2, "B2"), (3, "X9"), (4, None), (None, "A1"), (5, "FEE"), (5, "C3")]
+    rules = [("A1", "B2", 0.5), ("A1", "C3", 0.5), ("A1", "FEE", 0.9), ("C3", "B2", 0.25), ("FEE", "B2", 0.75), (None, "B2", 1.0)]
+    found = baskets.product_recommendations(
+        spark.createDataFrame(lines, "customer_id long, stock_code string"),
+        spark.createDataFrame(rules, "stock_code string, other_code string, confidence double"),
+    )
+    assert re.search(r"hashpartitioning\(customer_id#\d+L, stock_code#\d+, 3\).*LeftSemi", _plan(found), re.DOTALL)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, "B2", 0.5), (1, 2, "C3", 0.5), (2, 1, "C3", 0.5), (5, 1, "B2", 0.75)]
