@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from shopledger.functions.parsing import TYPED_PARSERS
 from shopledger.schema import EXPORT_SCHEMA
 from shopledger.sources.conform import conform_export_rows, export_value_errors
 
@@ -51,3 +52,25 @@ def test_value_errors_per_column(spark):
     assert (errs["customer_id"].missing_count, errs["customer_id"].invalid_count) == (2, 2)
     assert errs["invoice_ts"].invalid_count == 3 and errs["invoice_ts"].min_invalid == "2025-02-30 10:00:00"
     assert errs["country"].min_invalid is None
+
+
+def test_typed_parts_are_read_without_more_regular_expressions(spark):
+    texts = {
+        "quantity": {"12": 12, " -3.0 ": -3, "7.00": 7, "-0": 0, "007": 7, "7.000": None, "7.": None, "+7": None, "2147483648": None, None: None},
+        "customer_id": {"100202": 100202, "100202.0": 100202, "0012": 12, "1.00": None, "-1": None, "9223372036854775808": None, "": None},
+        "invoice_ts": {
+            " 2024-02-29 23:59:58 ": dt.datetime(2024, 2, 29, 23, 59, 58),
+            "0001-01-01 00:00:00": dt.datetime(1, 1, 1),
+            "2025-02-29 10:00:00": None,
+            "2025-01-01 24:00:00": None,
+            "2025-01-01 10:00:60": None,
+            "2025-1-01 10:00:00": None,
+            "2025-01-01T10:00:00": None,
+            "": None,
+        },
+    }
+    for name, expected in texts.items():
+        rows = spark.createDataFrame([(t,) for t in expected], "given string")
+        typed = rows.select("given", TYPED_PARSERS[name]("given").alias("value"))
+        assert {r.given: r.value for r in typed.collect()} == expected, name
+        assert "regexp_extract" not in typed._jdf.queryExecution().executedPlan().toString(), name
